@@ -55,9 +55,12 @@ def signal_rows(bars: DataFrame, key: str = "symbol", order: str = "ts") -> Data
     return ind.withColumns({"change_pct": change_pct(), **support_resistance(20, order, key)})
 
 
-def summarize(bars: DataFrame, key: str = "symbol", order: str = "ts", rounded: bool = True) -> DataFrame:
+def summarize(bars: DataFrame, key: str = "symbol", order: str = "ts", rounded: bool = True,
+              with_range: bool = False) -> DataFrame:
     """One row per symbol about its last bar: labels, RSI, change, levels, averages, MACD.
 
+    With ``with_range`` it also returns the period's highest and lowest close
+    (``period_high``, ``period_low``) from the same aggregate.
     Labels use unrounded values. With ``rounded`` the figures are then rounded
     half to even on their exact binary value (MACD and its signal to 3 decimals,
     change_pct as ``rint(x * 100) / 100``, the rest to 2).
@@ -69,6 +72,8 @@ def summarize(bars: DataFrame, key: str = "symbol", order: str = "ts", rounded:
     agg = rows.groupBy(key).agg(
         F.max_by(F.struct(order, *last_fields), order).alias("last"),
         F.array_sort(F.collect_list(F.struct(order, "close"))).alias("points"),
+        F.max("close").alias("period_high"),
+        F.min("close").alias("period_low"),
     )
     fold = ema_fold("points")
     s = agg.select(
@@ -78,6 +83,7 @@ def summarize(bars: DataFrame, key: str = "symbol", order: str = "ts", rounded:
         *[F.col(f"last.{c}").alias(c) for c in last_fields[1:]],
         (fold["f"] - fold["s"]).alias("macd"),
         fold["g"].alias("macd_signal"),
+        "period_high", "period_low",
     )
     s = s.withColumns({
         "trend": trend_label("price", "sma20", "sma50", "sma200"),
@@ -90,5 +96,8 @@ def summarize(bars: DataFrame, key: str = "symbol", order: str = "ts", rounded:
             "macd": round_display("macd", 3),
             "macd_signal": round_display("macd_signal", 3),
             "change_pct": round_scaled("change_pct"),
+            "period_high": round_display("period_high", 2),
+            "period_low": round_display("period_low", 2),
         })
-    return s.select(key, order, *SUMMARY_FIELDS)
+    extra = ["period_high", "period_low"] if with_range else []
+    return s.select(key, order, *SUMMARY_FIELDS, *extra)
