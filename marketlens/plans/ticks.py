@@ -14,31 +14,10 @@ from pyspark.sql import functions as F
 from marketlens.functions.periods import interval_bucket
 from marketlens.operators.ema import add_ema
 from marketlens.operators.windows import add_core_indicators
+from marketlens.operators.ticks import tick_bars, unique_ticks
 from marketlens.sources import tables
 
 
-def unique_ticks(ticks: DataFrame) -> DataFrame:
-    """One row per seq (deliveries of one seq are identical)."""
-    return ticks.dropDuplicates(["seq"])
-
-
-def tick_bars(ticks: DataFrame, bucket) -> DataFrame:
-    """OHLCV and trade count per (symbol, bucket) from priced, de-duplicated ticks.
-
-    Open and close are the prices of the smallest and largest (ts, seq).
-    """
-    t = unique_ticks(ticks).filter(F.col("price").isNotNull()).withColumn("bucket", bucket)
-    order = F.struct("ts", "seq")
-    return t.groupBy("symbol", "bucket").agg(
-        F.min_by("price", order).alias("open"),
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-        F.max_by("price", order).alias("close"),
-        F.sum("size").alias("volume"),
-        F.count(F.lit(1)).alias("trades"),
-    )
-
-
 def resample_ticks_to_bars(spark: SparkSession, base: str, interval: str = "5m") -> DataFrame:
     """Five-minute OHLCV bars per symbol from trade ticks."""
     ticks = tables.trade_ticks(spark, base)
