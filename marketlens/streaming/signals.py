@@ -120,13 +120,21 @@ def _summary(xs, e12, e26, sig):
             "trend": trend, "momentum": "bullish" if macd > sig else "bearish", "rsi_signal": zone}
 
 
-def _batches_in_order(pdf: pd.DataFrame) -> Iterator[pd.DataFrame]:
-    """Per load date in order: latest load per ts, NaN as NULL, no NULL closes, by ts."""
+def _in_apply_order(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Rows in the order they are applied: by load date, then ts.
+
+    Within a load date only the latest load of each ts counts, NaN reads as NULL
+    and rows without a close are skipped.
+    """
     pdf = pdf.assign(load_date=pd.to_datetime(pdf["loaded_at"], utc=True).dt.floor("D"))
-    for _, day in pdf.groupby("load_date", sort=True):
-        best = day.sort_values(["ts", "load_seq"]).groupby("ts", sort=True).tail(1)
-        best = best[best["close"].notna()]
-        yield best.sort_values("ts")
+    pdf = pdf.sort_values(["load_date", "ts", "load_seq"], kind="stable")
+    best = pdf.drop_duplicates(["load_date", "ts"], keep="last")
+    return best[best["close"].notna()]
+
+
+def _utc(ts) -> pd.Timestamp:
+    t = pd.Timestamp(ts)
+    return t.tz_localize("UTC") if t.tzinfo is None else t.tz_convert("UTC")
 
 
 def _step(emit: str):
@@ -139,40 +147,36 @@ def _step(emit: str):
             closes = list(closes or [])
         else:
             closes, e12, e26, sig, last_ts, applied, trig = [], None, None, None, None, 0, None
-        last = pd.Timestamp(last_ts).tz_localize("UTC") if last_ts is not None and pd.Timestamp(last_ts).tzinfo is None \
-            else (pd.Timestamp(last_ts) if last_ts is not None else None)
+        last = _utc(last_ts) if last_ts is not None else None
         rows = []
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        for batch in _batches_in_order(pdf):
-            for ts, close in zip(batch["ts"], batch["close"]):
-                t = pd.Timestamp(ts)
-                t = t.tz_localize("UTC") if t.tzinfo is None else t
-                if last is not None and t <= last:
-                    continue
-                x = float(close)
-                if applied == 0:
-                    e12, e26, sig = x, x, x - x
-                else:
-                    e12 = e12 + a12 * (x - e12)
-                    e26 = e26 + a26 * (x - e26)
-                    sig = sig + a9 * ((e12 - e26) - sig)
-                closes = (closes + [x])[-HISTORY:]
-                applied += 1
-                last = t
-                if emit == "signals":
-                    s = _summary(closes, e12, e26, sig)
-                    rows.append({"symbol": symbol, "ts": t, "close": x, "bars_applied": applied, **s})
-                else:
-                    s20 = _mean_last(closes, 20)
-                    now = s20 is not None and x > s20
-                    if trig is not None and now != trig:
-                        rows.append({"symbol": symbol, "ts": t, "direction": "up" if now else "down",
-                                     "close": x, "sma20": s20})
-                    trig = now
+        ordered = _in_apply_order(pd.concat(list(pdfs), ignore_index=True))
+        for ts, close in zip(ordered["ts"], ordered["close"]):
+            t = _utc(ts)
+            if last is not None and t <= last:
+                continue
+            x = float(close)
+            if applied == 0:
+                e12, e26, sig = x, x, x - x
+            else:
+                e12 = e12 + a12 * (x - e12)
+                e26 = e26 + a26 * (x - e26)
+                sig = sig + a9 * ((e12 - e26) - sig)
+            closes = (closes + [x])[-HISTORY:]
+            applied += 1
+            last = t
+            if emit == "signals":
+                rows.append({"symbol": symbol, "ts": t, "close": x, "bars_applied": applied,
+                             **_summary(closes, e12, e26, sig)})
+            else:
+                s20 = _mean_last(closes, 20)
+                now = s20 is not None and x > s20
+                if trig is not None and now != trig:
+                    rows.append({"symbol": symbol, "ts": t, "direction": "up" if now else "down",
+                                 "close": x, "sma20": s20})
+                trig = now
         state.update((closes, e12, e26, sig, last.to_pydatetime() if last is not None else None, applied, trig))
         schema = SIGNALS if emit == "signals" else ALERTS
-        out = pd.DataFrame(rows, columns=[f.name for f in schema.fields])
-        yield out
+        yield pd.DataFrame(rows, columns=[f.name for f in schema.fields])
 
     return step
 
