@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BY_SYMBOL = Window.partitionBy("symbol").orderBy("ts")
 
 
 def trailing(n: int, order: str = "ts", key: str = "symbol"):
@@ -35,6 +34,19 @@ def full_mean(c, n: int, order: str = "ts", key: str = "symbol") -> Column:
     return full(F.avg, c, trailing(n, order, key), n)
 
 
+# Prices are decimal quantities; summing them as decimals makes a moving
+# average exact before its one rounding to double, so a flat series averages
+# to exactly its price and comparisons such as close > sma20 have no ties
+# broken by summation order.
+PRICE_DECIMAL = "decimal(24,10)"
+
+
+def price_mean(c, n: int, order: str = "ts", key: str = "symbol") -> Column:
+    """Exact mean of the last n prices (NULL before bar n or with a missing price)."""
+    x = F.col(c) if isinstance(c, str) else c
+    return full(F.avg, x.cast(PRICE_DECIMAL), trailing(n, order, key), n).cast("double")
+
+
 def with_prev_close(bars: DataFrame, order: str = "ts", key: str = "symbol") -> DataFrame:
     """Add ``prev_close``: the close of the previous bar of the same symbol."""
     w = Window.partitionBy(key).orderBy(order)
@@ -75,7 +87,7 @@ def add_core_indicators(bars: DataFrame, order: str = "ts", key: str = "symbol",
     Expects one row per (key, order) with a non-NULL close.
     """
     df = with_prev_close(bars, order, key)
-    cols = {f"sma{n}": full_mean("close", n, order, key) for n in smas}
+    cols = {f"sma{n}": price_mean("close", n, order, key) for n in smas}
     cols["rsi"] = rsi_from_deltas("prev_close", 14, order, key)
     sd = full(F.stddev_samp, "close", trailing(20, order, key), 20)
     cols["bb_sd"] = sd

@@ -17,9 +17,11 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(app: str = "marketlens", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, ANSI, AQE on, no UI."""
+                  shuffle_partitions: int | None = None, conf: dict | None = None) -> SparkSession:
+    """A session with the settings the jobs assume: UTC, AQE on, no UI."""
     builder = SparkSession.builder.appName(app)
+    for k, v in (conf or {}).items():
+        builder = builder.config(k, v)
     if master:
         builder = builder.master(master)
     builder = (
@@ -54,7 +56,6 @@ def work_root(spark: SparkSession) -> str:
                 f"{CHECKPOINT_KEY} is not set; name a shared folder for job outputs"
             )
         root = tempfile.mkdtemp(prefix="marketlens-")
-        spark.conf.set(CHECKPOINT_KEY, root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -14,8 +14,8 @@ applied time, the bar count and the last trigger. ``groupBy(symbol)
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -69,12 +69,11 @@ ALERTS = StructType([
 
 
 def _mean_last(xs, n):
+    """Exact mean of the last n prices, as decimals, rounded once to float."""
     if len(xs) < n:
         return None
-    total = 0.0
-    for v in xs[-n:]:
-        total += v
-    return total / n
+    total = sum(Decimal(repr(v)) for v in xs[-n:])
+    return float(total / n)
 
 
 def _rsi(xs):
