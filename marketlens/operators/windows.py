@@ -34,17 +34,28 @@ def full_mean(c, n: int, order: str = "ts", key: str = "symbol") -> Column:
     return full(F.avg, c, trailing(n, order, key), n)
 
 
-# Prices are decimal quantities; summing them as decimals makes a moving
-# average exact before its one rounding to double, so a flat series averages
-# to exactly its price and comparisons such as close > sma20 have no ties
-# broken by summation order.
-PRICE_DECIMAL = "decimal(24,10)"
+# Prices are decimal quantities. Moving averages of prices are taken from exact
+# decimal prefix sums: the sum of the last n prices is the difference of two
+# running sums, exact at any window length and O(1) per row, then divided once
+# in double. A flat series thus averages to exactly its price, and comparisons
+# such as close > sma20 are never decided by summation order.
+PRICE_DECIMAL = "decimal(18,8)"
 
 
-def price_mean(c, n: int, order: str = "ts", key: str = "symbol") -> Column:
-    """Exact mean of the last n prices (NULL before bar n or with a missing price)."""
-    x = F.col(c) if isinstance(c, str) else c
-    return full(F.avg, x.cast(PRICE_DECIMAL), trailing(n, order, key), n).cast("double")
+def with_price_means(df: DataFrame, value: str, windows: dict, order: str = "ts",
+                     key: str = "symbol") -> DataFrame:
+    """Add one exact n-bar mean of ``value`` per ``{name: n}``; NULL unless all n are present."""
+    w = Window.partitionBy(key).orderBy(order)
+    run = w.rowsBetween(Window.unboundedPreceding, 0)
+    x = F.col(value).cast(PRICE_DECIMAL)
+    tmp = {"_ps": F.sum(x).over(run), "_pc": F.count(x).over(run)}
+    out = df.withColumns(tmp)
+    means = {}
+    for name, n in windows.items():
+        total = F.col("_ps") - F.coalesce(F.lag("_ps", n).over(w), F.lit(0))
+        count = F.col("_pc") - F.coalesce(F.lag("_pc", n).over(w), F.lit(0))
+        means[name] = F.when(count == n, total.cast("double") / n)
+    return out.withColumns(means).drop("_ps", "_pc")
 
 
 def with_prev_close(bars: DataFrame, order: str = "ts", key: str = "symbol") -> DataFrame:
@@ -87,7 +98,8 @@ def add_core_indicators(bars: DataFrame, order: str = "ts", key: str = "symbol",
     Expects one row per (key, order) with a non-NULL close.
     """
     df = with_prev_close(bars, order, key)
-    cols = {f"sma{n}": price_mean("close", n, order, key) for n in smas}
+    df = with_price_means(df, "close", {f"sma{n}": n for n in smas}, order, key)
+    cols = {}
     cols["rsi"] = rsi_from_deltas("prev_close", 14, order, key)
     sd = full(F.stddev_samp, "close", trailing(20, order, key), 20)
     cols["bb_sd"] = sd

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from marketlens.functions.scalar import momentum_label, rsi_zone
 from marketlens.operators import events as ev
 from marketlens.operators.ema import add_ema
-from marketlens.operators.windows import full, full_mean, price_mean, rsi_from_deltas, trailing, with_prev_close
+from marketlens.operators.windows import full, rsi_from_deltas, trailing, with_price_means, with_prev_close
 from marketlens.plans.inputs import clean_daily
 
 
 def _trigger_frame(spark, base):
     bars = clean_daily(spark, base).select("symbol", "ts", "close")
-    sma20 = price_mean("close", 20)
-    return bars.withColumn("sma20", sma20).withColumn(
+    return with_price_means(bars, "close", {"sma20": 20}).withColumn(
         "trigger", F.coalesce(F.col("close") > F.col("sma20"), F.lit(False)))
 
 
@@ -29,7 +28,7 @@ def trigger_crossovers(spark: SparkSession, base: str) -> DataFrame:
 def ma_cross_events(spark: SparkSession, base: str) -> DataFrame:
     """Golden and death crosses of the 50-bar mean over the 200-bar mean."""
     bars = clean_daily(spark, base).select("symbol", "ts", "close")
-    bars = bars.withColumns({"sma50": price_mean("close", 50), "sma200": price_mean("close", 200)})
+    bars = with_price_means(bars, "close", {"sma50": 50, "sma200": 200})
     return ev.crosses(bars, "sma50", "sma200").select("symbol", "ts", "cross", "sma50", "sma200")
 
 
@@ -74,7 +73,7 @@ def bollinger_squeeze(spark: SparkSession, base: str) -> DataFrame:
     """Bars whose Bollinger band width is the narrowest of the last 120 bars (ties count)."""
     bars = clean_daily(spark, base).select("symbol", "ts", "close")
     sd = full(F.stddev_samp, "close", trailing(20), 20)
-    bars = bars.withColumns({"mid": price_mean("close", 20), "sd": sd})
+    bars = with_price_means(bars.withColumn("sd", sd), "close", {"mid": 20})
     upper, lower = F.col("mid") + 2 * F.col("sd"), F.col("mid") - 2 * F.col("sd")
     width = F.when(F.col("mid").isNotNull() & (F.col("mid") != 0), (upper - lower) / F.col("mid"))
     bars = bars.withColumn("width", width)

@@ -9,7 +9,7 @@ from marketlens.operators import indicators as ind
 from marketlens.operators import risk
 from marketlens.operators.bars import last_n_bars
 from marketlens.operators.clean import latest_loads
-from marketlens.operators.windows import change_pct, price_mean, with_prev_close
+from marketlens.operators.windows import change_pct, with_prev_close, with_price_means
 from marketlens.plans.fundamentals import load_company_fundamentals
 from marketlens.plans.inputs import clean_daily, period_daily
 from marketlens.sources import lists, tables
@@ -38,7 +38,7 @@ def top_movers_daily(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
 def market_breadth_daily(spark: SparkSession, base: str) -> DataFrame:
     """Advancers, decliners and the share of stocks above their 200-bar mean, per date."""
     bars = with_prev_close(clean_daily(spark, base).select("symbol", "ts", "close"))
-    bars = bars.withColumn("sma200", price_mean("close", 200))
+    bars = with_price_means(bars, "close", {"sma200": 200})
     c, p, s = F.col("close"), F.col("prev_close"), F.col("sma200")
     g = bars.groupBy("ts").agg(
         F.count(F.lit(1)).alias("symbols"),

@@ -39,6 +39,7 @@ from marketlens.schemas import DAILY_BARS
 ship_with_tasks(__name__)
 
 HISTORY = 200
+EIGHT = Decimal("1e-8")
 
 STATE = StructType([
     StructField("closes", ArrayType(DoubleType()), True),
@@ -72,8 +73,8 @@ def _mean_last(xs, n):
     """Exact mean of the last n prices, as decimals, rounded once to float."""
     if len(xs) < n:
         return None
-    total = sum(Decimal(repr(v)) for v in xs[-n:])
-    return float(total / n)
+    total = sum(Decimal(repr(v)).quantize(EIGHT) for v in xs[-n:])
+    return float(total) / n
 
 
 def _rsi(xs):
