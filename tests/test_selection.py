@@ -25,5 +25,6 @@ def test_holdout_ic_finds_planted_signal(spark):
     r = ic.first()
     assert r.holdout_days == 30
     assert r.holdout_ic > 0.8
-    coef = dict(zip(sel.FEATURES, model.coefficients.toArray()))
-    assert abs(coef["mom20"] - 0.02) < 0.003 and abs(coef["gap50"] + 0.01) < 0.003
+    exact, _, _ = sel.fit_and_check(df, cut, reg=0.0)
+    coef = dict(zip(sel.FEATURES, exact.coefficients.toArray()))
+    assert abs(coef["mom20"] - 0.02) < 0.001 and abs(coef["gap50"] + 0.01) < 0.001
