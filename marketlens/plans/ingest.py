@@ -35,8 +35,8 @@ def ingest_bars(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
     quarantine = latest.filter(F.col("close").isNull()).withColumn("reason", F.lit("missing close"))
     clean = validate_bars(latest.filter(F.col("close").isNotNull()))
     clean = clean.withColumn("month", F.date_format("ts", "yyyy-MM"))
-    clean.write.mode("overwrite").partitionBy("month").parquet(f"{out_dir}/bars")
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    clean.write.mode("errorifexists").partitionBy("month").parquet(f"{out_dir}/bars")
+    quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     schema = BARS.add("ohlc_ok", "boolean").add("month", "string")
     return spark.read.schema(schema).parquet(f"{out_dir}/bars").select(*CLEAN_COLUMNS)
 
@@ -50,8 +50,8 @@ def ingest_bar_text(spark: SparkSession, base: str, out_dir: str | None = None)
     """Typed bars from the all-text upload; unreadable dates go to a quarantine table."""
     out = out_dir or new_work_dir(spark, "ingest_bar_text")
     bars, rejected = type_text_bars(tables.bar_text_rows(spark, base))
-    bars.write.mode("overwrite").parquet(f"{out}/bars")
-    rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
+    bars.write.mode("errorifexists").parquet(f"{out}/bars")
+    rejected.write.mode("errorifexists").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/bars")
 
 
