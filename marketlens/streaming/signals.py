@@ -15,7 +15,7 @@ applied time, the bar count and the last trigger. ``groupBy(symbol)
 from __future__ import annotations
 
 from collections.abc import Iterator
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +40,7 @@ ship_with_tasks(__name__)
 
 HISTORY = 200
 EIGHT = Decimal("1e-8")
+UNIT = 10 ** 8
 
 STATE = StructType([
     StructField("closes", ArrayType(DoubleType()), True),
@@ -69,12 +70,16 @@ ALERTS = StructType([
 ])
 
 
-def _mean_last(xs, n):
-    """Exact mean of the last n prices, as decimals, rounded once to float."""
-    if len(xs) < n:
+def _units(x: float) -> int:
+    """A price in exact units of 1e-8, rounded half up as Spark casts it to decimal(18,8)."""
+    return int(Decimal(repr(x)).quantize(EIGHT, rounding=ROUND_HALF_UP).scaleb(8))
+
+
+def _mean_last(units, n):
+    """Exact mean of the last n prices: an exact integer sum, correctly rounded, divided by n."""
+    if len(units) < n:
         return None
-    total = sum(Decimal(repr(v)).quantize(EIGHT) for v in xs[-n:])
-    return float(total) / n
+    return (sum(units[-n:]) / UNIT) / n
 
 
 def _rsi(xs):
@@ -100,11 +105,11 @@ def _lt(a, b):
     return a is not None and b is not None and a < b
 
 
-def _summary(xs, e12, e26, sig):
+def _summary(xs, units, e12, e26, sig):
     price = xs[-1]
     prev = xs[-2] if len(xs) > 1 else None
     change = (price - prev) / prev * 100 if prev else 0.0
-    s20, s50, s200 = _mean_last(xs, 20), _mean_last(xs, 50), _mean_last(xs, 200)
+    s20, s50, s200 = _mean_last(units, 20), _mean_last(units, 50), _mean_last(units, 200)
     rsi = _rsi(xs)
     macd = e12 - e26
     if _gt(price, s20) and _gt(price, s50) and _gt(price, s200):
@@ -148,6 +153,7 @@ def _step(emit: str):
         else:
             closes, e12, e26, sig, last_ts, applied, trig = [], None, None, None, None, 0, None
         last = _utc(last_ts) if last_ts is not None else None
+        units = [_units(v) for v in closes]
         rows = []
         ordered = _in_apply_order(pd.concat(list(pdfs), ignore_index=True))
         for ts, close in zip(ordered["ts"], ordered["close"]):
@@ -162,13 +168,14 @@ def _step(emit: str):
                 e26 = e26 + a26 * (x - e26)
                 sig = sig + a9 * ((e12 - e26) - sig)
             closes = (closes + [x])[-HISTORY:]
+            units = (units + [_units(x)])[-HISTORY:]
             applied += 1
             last = t
             if emit == "signals":
                 rows.append({"symbol": symbol, "ts": t, "close": x, "bars_applied": applied,
-                             **_summary(closes, e12, e26, sig)})
+                             **_summary(closes, units, e12, e26, sig)})
             else:
-                s20 = _mean_last(closes, 20)
+                s20 = _mean_last(units, 20)
                 now = s20 is not None and x > s20
                 if trig is not None and now != trig:
                     rows.append({"symbol": symbol, "ts": t, "direction": "up" if now else "down",
