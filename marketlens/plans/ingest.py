@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType
 
 from marketlens.operators.clean import latest_loads, require_columns, with_nan_as_null
 from marketlens.operators.text_bars import type_text_bars
-from marketlens.schemas import BARS, DAILY_BARS, OHLCV
+from marketlens.schemas import BARS, DAILY_BARS, OHLCV, extended
 from marketlens.session import new_work_dir
 from marketlens.sources import tables
 
@@ -37,7 +38,7 @@ def ingest_bars(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
     clean = clean.withColumn("month", F.date_format("ts", "yyyy-MM"))
     clean.write.mode("errorifexists").partitionBy("month").parquet(f"{out_dir}/bars")
     quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    schema = BARS.add("ohlc_ok", "boolean").add("month", "string")
+    schema = extended(BARS, ("ohlc_ok", BooleanType()), ("month", StringType()))
     return spark.read.schema(schema).parquet(f"{out_dir}/bars").select(*CLEAN_COLUMNS)
 
 

@@ -94,3 +94,8 @@ BARS = _schema(
 
 OHLCV = ("open", "high", "low", "close", "volume")
 PRICES = ("open", "high", "low", "close")
+
+
+def extended(schema: StructType, *fields) -> StructType:
+    """A new schema: ``schema`` plus ``(name, type)`` fields; the original is left unchanged."""
+    return StructType(list(schema.fields) + [StructField(n, t, True) for n, t in fields])

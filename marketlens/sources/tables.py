@@ -47,3 +47,29 @@ def bar_text_rows(spark: SparkSession, base: str) -> DataFrame:
 
 def analysis_requests(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "analysis_requests")
+
+
+def read_bars(spark: SparkSession, path: str, fmt: str = "parquet", seq_col: str | None = None) -> DataFrame:
+    """Load OHLCV bars as delivered (no price adjustment) from Parquet, CSV or JSON.
+
+    Fails, naming the columns found, unless symbol, ts and the five OHLCV
+    columns are present (names compare without case). With ``seq_col`` the row
+    with the largest sequence value wins for each (symbol, ts).
+    """
+    from marketlens.operators.clean import latest_loads, require_columns
+    from pyspark.sql.types import LongType
+
+    from marketlens.schemas import BARS, OHLCV, extended
+
+    reader = spark.read.format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", "true")
+    require_columns(reader.load(path), ("symbol", "ts") + OHLCV)
+    schema = BARS if seq_col is None else extended(BARS, (seq_col, LongType()))
+    bars = spark.read.format(fmt).schema(schema)
+    if fmt == "csv":
+        bars = bars.option("header", "true")
+    df = bars.load(path)
+    if seq_col is not None:
+        df = latest_loads(df, columns=OHLCV, order=seq_col)
+    return df.select("symbol", "ts", *OHLCV)
