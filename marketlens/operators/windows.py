@@ -36,10 +36,11 @@ def full_mean(c, n: int, order: str = "ts", key: str = "symbol") -> Column:
 
 # Prices are decimal quantities. Moving averages of prices are taken from exact
 # decimal prefix sums: the sum of the last n prices is the difference of two
-# running sums, exact at any window length and O(1) per row, then divided once
-# in double. A flat series thus averages to exactly its price, and comparisons
+# running sums, exact at any window length and O(1) per row; the quotient is
+# taken in decimal and rounded once to the nearest double. A flat series thus averages to exactly its price, and comparisons
 # such as close > sma20 are never decided by summation order.
 PRICE_DECIMAL = "decimal(18,8)"
+WIDE_DECIMAL = "decimal(38,18)"
 
 
 def with_price_means(df: DataFrame, value: str, windows: dict, order: str = "ts",
@@ -54,7 +55,7 @@ def with_price_means(df: DataFrame, value: str, windows: dict, order: str = "ts"
     for name, n in windows.items():
         total = F.col("_ps") - F.coalesce(F.lag("_ps", n).over(w), F.lit(0))
         count = F.col("_pc") - F.coalesce(F.lag("_pc", n).over(w), F.lit(0))
-        means[name] = F.when(count == n, total.cast("double") / n)
+        means[name] = F.when(count == n, (total.cast(WIDE_DECIMAL) / F.lit(n)).cast("double"))
     return out.withColumns(means).drop("_ps", "_pc")
 
 

@@ -233,3 +233,223 @@ SELECT d.symbol, r.rows, r.rows - count(*) AS duplicate_rows, count(*) AS ticks,
 FROM d JOIN raw r ON d.symbol = r.symbol
 GROUP BY d.symbol, r.rows
 """
+
+# The EMA recurrence as a recursive statement: y1 = x1, yt = yt-1 + a (xt - yt-1).
+EMA_SERIES_SQL = f"""
+WITH RECURSIVE {CLEAN_BARS},
+b AS (SELECT symbol, ts, close, row_number() OVER (PARTITION BY symbol ORDER BY ts) AS n FROM bars),
+e(symbol, n, ts, close, ema12, ema26) AS (
+  SELECT symbol, n, ts, close, close, close FROM b WHERE n = 1
+  UNION ALL
+  SELECT b.symbol, b.n, b.ts, b.close,
+         e.ema12 + (CAST(2 AS DOUBLE) / 13) * (b.close - e.ema12),
+         e.ema26 + (CAST(2 AS DOUBLE) / 27) * (b.close - e.ema26)
+  FROM e JOIN b ON b.symbol = e.symbol AND b.n = e.n + 1
+)
+SELECT symbol, ts, close, ema12, ema26 FROM e
+"""
+
+SUMMARIZE_SIGNALS_SQL = f"""
+WITH RECURSIVE {CLEAN_BARS},
+as_of AS (SELECT max(ts) AS a FROM daily_bars),
+kept AS (SELECT bars.* FROM bars, as_of WHERE ts > a - INTERVAL 1 YEAR AND ts <= a),
+b AS (SELECT symbol, ts, close, row_number() OVER (PARTITION BY symbol ORDER BY ts) AS n FROM kept),
+e(symbol, n, f, s, g) AS (
+  SELECT symbol, n, close, close, close - close FROM b WHERE n = 1
+  UNION ALL
+  SELECT b.symbol, b.n,
+         e.f + (CAST(2 AS DOUBLE) / 13) * (b.close - e.f),
+         e.s + (CAST(2 AS DOUBLE) / 27) * (b.close - e.s),
+         e.g + (CAST(2 AS DOUBLE) / 10) * (((e.f + (CAST(2 AS DOUBLE) / 13) * (b.close - e.f))
+                                           - (e.s + (CAST(2 AS DOUBLE) / 27) * (b.close - e.s))) - e.g)
+  FROM e JOIN b ON b.symbol = e.symbol AND b.n = e.n + 1
+),
+p AS (SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY ts) AS prev FROM kept),
+g AS (
+  SELECT *, close - prev AS delta,
+         CASE WHEN prev IS NULL THEN NULL ELSE greatest(close - prev, 0.0) END AS gain,
+         CASE WHEN prev IS NULL THEN NULL ELSE greatest(prev - close, 0.0) END AS loss
+  FROM p
+),
+w AS (
+  SELECT symbol, ts, close, prev,
+         CASE WHEN count(close) OVER w20 = 20 THEN CAST(avg(CAST(close AS DECIMAL(18,8))) OVER w20 AS DOUBLE) END AS sma20,
+         CASE WHEN count(close) OVER w50 = 50 THEN CAST(avg(CAST(close AS DECIMAL(18,8))) OVER w50 AS DOUBLE) END AS sma50,
+         CASE WHEN count(close) OVER w200 = 200 THEN CAST(avg(CAST(close AS DECIMAL(18,8))) OVER w200 AS DOUBLE) END AS sma200,
+         CASE WHEN count(gain) OVER w14 = 14 THEN avg(gain) OVER w14 END AS ag,
+         CASE WHEN count(loss) OVER w14 = 14 THEN avg(loss) OVER w14 END AS al,
+         min(close) OVER w20 AS support, max(close) OVER w20 AS resistance,
+         row_number() OVER (PARTITION BY symbol ORDER BY ts DESC) AS recency,
+         count(*) OVER (PARTITION BY symbol) AS bars
+  FROM g
+  WINDOW w20 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+         w50 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 49 PRECEDING AND CURRENT ROW),
+         w200 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 199 PRECEDING AND CURRENT ROW),
+         w14 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
+),
+l AS (
+  SELECT w.*, e.f - e.s AS macd, e.g AS macd_signal,
+         CASE WHEN ag IS NOT NULL AND al IS NOT NULL AND al <> 0 THEN 100 - 100 / (1 + ag / al) ELSE 50.0 END AS rsi,
+         CASE WHEN prev IS NULL OR prev = 0 THEN 0.0 ELSE (close - prev) / prev * 100 END AS chg
+  FROM w JOIN e ON e.symbol = w.symbol AND e.n = w.bars
+  WHERE recency = 1
+)
+SELECT symbol,
+       CASE WHEN coalesce(close > sma20 AND close > sma50 AND close > sma200, false) THEN 'bullish'
+            WHEN coalesce(close < sma20 AND close < sma50 AND close < sma200, false) THEN 'bearish'
+            ELSE 'mixed' END AS trend,
+       CASE WHEN macd > macd_signal THEN 'bullish' ELSE 'bearish' END AS momentum,
+       CAST(printf('%.2f', rsi) AS DOUBLE) AS rsi,
+       CASE WHEN rsi >= 70 THEN 'overbought' WHEN rsi <= 30 THEN 'oversold' ELSE 'neutral' END AS rsi_signal,
+       round_even(chg * 100, 0) / 100 AS change_pct,
+       CAST(printf('%.2f', support) AS DOUBLE) AS support,
+       CAST(printf('%.2f', resistance) AS DOUBLE) AS resistance,
+       CAST(printf('%.2f', close) AS DOUBLE) AS price,
+       CAST(printf('%.2f', sma20) AS DOUBLE) AS sma20,
+       CAST(printf('%.2f', sma50) AS DOUBLE) AS sma50,
+       CAST(printf('%.2f', sma200) AS DOUBLE) AS sma200,
+       CAST(printf('%.3f', macd) AS DOUBLE) AS macd,
+       CAST(printf('%.3f', macd_signal) AS DOUBLE) AS macd_signal
+FROM l
+"""
+
+PERIOD_RANGE_SQL = f"""
+WITH {CLEAN_BARS},
+as_of AS (SELECT max(ts) AS a FROM daily_bars),
+periods(period) AS (VALUES ('1mo'), ('3mo'), ('6mo'), ('1y'), ('2y'), ('5y'), ('ytd'), ('max')),
+tagged AS (
+  SELECT bars.*, period FROM bars, as_of, periods
+  WHERE ts <= a AND CASE period
+      WHEN '1mo' THEN ts > a - INTERVAL 1 MONTH
+      WHEN '3mo' THEN ts > a - INTERVAL 3 MONTH
+      WHEN '6mo' THEN ts > a - INTERVAL 6 MONTH
+      WHEN '1y' THEN ts > a - INTERVAL 1 YEAR
+      WHEN '2y' THEN ts > a - INTERVAL 2 YEAR
+      WHEN '5y' THEN ts > a - INTERVAL 5 YEAR
+      WHEN 'ytd' THEN ts >= date_trunc('year', a)
+      ELSE true END
+)
+SELECT symbol, period, max(close) AS period_high, min(close) AS period_low, count(*) AS bars,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM tagged GROUP BY symbol, period
+"""
+
+RESAMPLE_DAILY_BARS_SQL = f"""
+WITH {CLEAN_BARS},
+tagged AS (
+  SELECT *, '1wk' AS interval, date_trunc('week', ts) AS bucket FROM bars
+  UNION ALL
+  SELECT *, '1mo' AS interval, date_trunc('month', ts) AS bucket FROM bars
+)
+SELECT symbol, interval, bucket, arg_min_null(open, ts) AS open, max(high) AS high, min(low) AS low,
+       arg_max(close, ts) AS close, sum(volume) AS volume, count(*) AS bars
+FROM tagged GROUP BY symbol, interval, bucket
+"""
+
+RSI_ZONE_CHANGES_SQL = f"""
+WITH {CLEAN_BARS},
+p AS (SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY ts) AS prev FROM bars),
+g AS (
+  SELECT symbol, ts,
+         CASE WHEN prev IS NULL THEN NULL ELSE greatest(close - prev, 0.0) END AS gain,
+         CASE WHEN prev IS NULL THEN NULL ELSE greatest(prev - close, 0.0) END AS loss
+  FROM p
+),
+m AS (
+  SELECT symbol, ts,
+         CASE WHEN count(gain) OVER w = 14 THEN avg(gain) OVER w END AS ag,
+         CASE WHEN count(loss) OVER w = 14 THEN avg(loss) OVER w END AS al
+  FROM g WINDOW w AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
+),
+r AS (
+  SELECT symbol, ts,
+         CASE WHEN ag IS NOT NULL AND al IS NOT NULL AND al <> 0 THEN 100 - 100 / (1 + ag / al) ELSE 50.0 END AS rsi
+  FROM m
+),
+z AS (
+  SELECT *, CASE WHEN rsi >= 70 THEN 'overbought' WHEN rsi <= 30 THEN 'oversold' ELSE 'neutral' END AS zone FROM r
+),
+c AS (SELECT *, lag(zone) OVER (PARTITION BY symbol ORDER BY ts) AS prev_zone FROM z)
+SELECT symbol, ts, prev_zone AS from_zone, zone AS to_zone, rsi FROM c
+WHERE prev_zone IS NOT NULL AND prev_zone <> zone
+"""
+
+MA_CROSS_EVENTS_SQL = f"""
+WITH {CLEAN_BARS},
+s AS (
+  SELECT symbol, ts,
+         CASE WHEN count(close) OVER w50 = 50 THEN CAST(avg(CAST(close AS DECIMAL(18,8))) OVER w50 AS DOUBLE) END AS sma50,
+         CASE WHEN count(close) OVER w200 = 200 THEN CAST(avg(CAST(close AS DECIMAL(18,8))) OVER w200 AS DOUBLE) END AS sma200
+  FROM bars
+  WINDOW w50 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 49 PRECEDING AND CURRENT ROW),
+         w200 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 199 PRECEDING AND CURRENT ROW)
+),
+l AS (SELECT *, lag(sma50) OVER w AS p50, lag(sma200) OVER w AS p200 FROM s
+      WINDOW w AS (PARTITION BY symbol ORDER BY ts))
+SELECT symbol, ts, CASE WHEN sma50 > sma200 THEN 'golden' ELSE 'death' END AS cross, sma50, sma200
+FROM l
+WHERE sma50 IS NOT NULL AND sma200 IS NOT NULL AND p50 IS NOT NULL AND p200 IS NOT NULL
+  AND ((sma50 > sma200 AND p50 <= p200) OR (sma50 < sma200 AND p50 >= p200))
+"""
+
+VOLUME_ANOMALIES_SQL = f"""
+WITH {CLEAN_BARS},
+s AS (
+  SELECT symbol, ts, volume,
+         count(volume) OVER w AS n, avg(volume) OVER w AS mu, stddev_samp(volume) OVER w AS sd
+  FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 50 PRECEDING AND 1 PRECEDING)
+)
+SELECT symbol, ts, volume, mu, (volume - mu) / sd AS z
+FROM s WHERE volume IS NOT NULL AND n = 50 AND sd <> 0 AND (volume - mu) / sd >= 3
+"""
+
+TOP_MOVERS_DAILY_SQL = f"""
+WITH {CLEAN_BARS},
+p AS (SELECT symbol, ts, close, lag(close) OVER (PARTITION BY symbol ORDER BY ts) AS prev FROM bars),
+c AS (SELECT symbol, ts, (close - prev) / prev * 100 AS change_pct FROM p WHERE prev IS NOT NULL AND prev <> 0),
+s AS (SELECT *, CASE WHEN change_pct > 0 THEN 'gainer' ELSE 'loser' END AS side FROM c WHERE change_pct <> 0),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY ts, side
+            ORDER BY CASE WHEN side = 'gainer' THEN -change_pct ELSE change_pct END, symbol) AS rank
+  FROM s
+)
+SELECT ts, side, CAST(rank AS INTEGER) AS rank, symbol, change_pct FROM r WHERE rank <= 10
+"""
+
+NEW_PERIOD_HIGHS_SQL = f"""
+WITH {CLEAN_BARS},
+as_of AS (SELECT max(ts) AS a FROM daily_bars),
+kept AS (SELECT bars.* FROM bars, as_of WHERE ts > a - INTERVAL 1 YEAR AND ts <= a),
+g AS (SELECT symbol, arg_max(close, ts) AS last_close, max(ts) AS last_ts, max(close) AS hi, min(close) AS lo,
+             count(*) AS n FROM kept GROUP BY symbol)
+SELECT symbol, 'high' AS kind, last_ts AS ts, last_close AS close FROM g WHERE n >= 2 AND last_close >= hi
+UNION ALL
+SELECT symbol, 'low' AS kind, last_ts AS ts, last_close AS close FROM g WHERE n >= 2 AND last_close <= lo
+"""
+
+RISK_METRICS_SQL = f"""
+WITH {CLEAN_BARS},
+as_of AS (SELECT max(ts) AS a FROM daily_bars),
+kept AS (SELECT bars.* FROM bars, as_of WHERE ts > a - INTERVAL 1 YEAR AND ts <= a),
+r AS (
+  SELECT symbol, ts, close,
+         CASE WHEN lag(close) OVER w <> 0 THEN close / lag(close) OVER w - 1 END AS r,
+         1 - close / max(close) OVER (PARTITION BY symbol ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS dd
+  FROM kept WINDOW w AS (PARTITION BY symbol ORDER BY ts)
+),
+g AS (SELECT symbol, count(r) AS n, avg(r) AS m, stddev_samp(r) AS sd, max(dd) AS mdd FROM r GROUP BY symbol)
+SELECT symbol, n AS n_returns, m AS mean_return,
+       CASE WHEN n >= 2 THEN sd * sqrt(252) END AS volatility,
+       CASE WHEN n >= 2 AND sd <> 0 THEN m / sd * sqrt(252) END AS sharpe,
+       coalesce(mdd, 0.0) AS max_drawdown
+FROM g
+"""
+
+SECTOR_MEMBERSHIP_OVERLAP_SQL = f"""
+WITH {LIST_BULLETS},
+m AS (SELECT DISTINCT symbol, regexp_extract(path, '^sector/(.+)\\.md$', 1) AS sector_list
+      FROM bullets WHERE regexp_matches(path, '^sector/(.+)\\.md$'))
+SELECT a.sector_list AS sector_a, b.sector_list AS sector_b, count(*) AS shared
+FROM m a JOIN m b ON a.symbol = b.symbol AND a.sector_list < b.sector_list
+GROUP BY 1, 2
+"""

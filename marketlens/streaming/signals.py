@@ -76,10 +76,10 @@ def _units(x: float) -> int:
 
 
 def _mean_last(units, n):
-    """Exact mean of the last n prices: an exact integer sum, correctly rounded, divided by n."""
+    """Exact mean of the last n prices, rounded once to the nearest float."""
     if len(units) < n:
         return None
-    return (sum(units[-n:]) / UNIT) / n
+    return sum(units[-n:]) / (UNIT * n)
 
 
 def _rsi(xs):
