@@ -453,3 +453,199 @@ SELECT a.sector_list AS sector_a, b.sector_list AS sector_b, count(*) AS shared
 FROM m a JOIN m b ON a.symbol = b.symbol AND a.sector_list < b.sector_list
 GROUP BY 1, 2
 """
+
+LATEST_LOADS = """
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol, ts ORDER BY load_seq DESC) AS rn FROM daily_bars
+),
+latest AS (
+  SELECT symbol, ts,
+         CASE WHEN (lower(CAST(open AS VARCHAR)) LIKE '%nan') THEN NULL ELSE open END AS open,
+         CASE WHEN (lower(CAST(high AS VARCHAR)) LIKE '%nan') THEN NULL ELSE high END AS high,
+         CASE WHEN (lower(CAST(low AS VARCHAR)) LIKE '%nan') THEN NULL ELSE low END AS low,
+         CASE WHEN (lower(CAST(close AS VARCHAR)) LIKE '%nan') THEN NULL ELSE close END AS close,
+         volume, exchange, load_seq, loaded_at
+  FROM ranked WHERE rn = 1
+)"""
+
+INGEST_DAILY_BARS_SQL = f"""
+WITH {LATEST_LOADS}
+SELECT symbol, ts, open, high, low, close, volume,
+       coalesce(open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+                AND low <= least(open, close) AND high >= greatest(open, close), false) AS ohlc_ok
+FROM latest WHERE close IS NOT NULL
+"""
+
+UPSERT_DAILY_BARS_SQL = f"""
+WITH {LATEST_LOADS}
+SELECT symbol, ts, open, high, low, close, volume, exchange, load_seq, loaded_at FROM latest
+"""
+
+STREAM_LATEST_QUOTES_SQL = """
+WITH u AS (SELECT DISTINCT * FROM trade_ticks)
+SELECT symbol,
+       arg_max(ts, (ts, seq)) FILTER (WHERE price IS NOT NULL) AS last_ts,
+       arg_max(seq, (ts, seq)) FILTER (WHERE price IS NOT NULL) AS last_seq,
+       arg_max(price, (ts, seq)) FILTER (WHERE price IS NOT NULL) AS last_price,
+       count(*) AS trades, sum(size) AS volume
+FROM u GROUP BY symbol
+"""
+
+STREAM_INTRADAY_VWAP_SQL = """
+WITH u AS (SELECT DISTINCT * FROM trade_ticks WHERE price IS NOT NULL AND size <> 0)
+SELECT symbol, CAST(timezone('UTC', ts) AS DATE) AS session, sum(price * size) / sum(size) AS vwap,
+       sum(size) AS volume, count(*) AS trades, min(ts) AS first_ts, max(ts) AS last_ts
+FROM u GROUP BY 1, 2
+"""
+
+STREAM_CLEAN_TICKS_SQL = """
+WITH u AS (SELECT DISTINCT * FROM trade_ticks WHERE price IS NOT NULL AND size > 0)
+SELECT symbol, ts, seq, price, size, recv_ts,
+       CAST(floor((epoch_us(recv_ts) - epoch_us(ts)) / 1000) AS BIGINT) AS delay_ms
+FROM u
+"""
+
+STREAM_TICK_BARS_SQL = """
+WITH u AS (SELECT DISTINCT * FROM trade_ticks WHERE price IS NOT NULL),
+b AS (SELECT *, to_timestamp(floor(epoch(ts) / 60) * 60) AS bucket FROM u)
+SELECT symbol, bucket, arg_min(price, seq) AS open, max(price) AS high, min(price) AS low,
+       arg_max(price, seq) AS close, sum(size) AS volume, count(*) AS trades
+FROM b GROUP BY symbol, bucket
+"""
+
+# A JSON value's kind, read as the provider's record: NULL when absent.
+LOAD_COMPANY_FUNDAMENTALS_SQL = """
+WITH latest AS (
+  SELECT symbol, max(fetched_at) AS fetched_at, arg_max(info_json, fetched_at) AS j FROM company_info GROUP BY symbol
+),
+v AS (
+  SELECT *, coalesce(json_valid(j) AND starts_with(ltrim(j), '{') AND ends_with(rtrim(j), '}'), false) AS ok FROM latest
+)
+SELECT symbol, fetched_at,
+  CASE WHEN ok AND json_type(j, '$.marketCap') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(j, '$.marketCap') AS BIGINT)
+       WHEN ok AND json_type(j, '$.marketCap') = 'DOUBLE' AND CAST(json_extract(j, '$.marketCap') AS DOUBLE)
+            = floor(CAST(json_extract(j, '$.marketCap') AS DOUBLE)) THEN CAST(CAST(json_extract(j, '$.marketCap') AS DOUBLE) AS BIGINT)
+  END AS market_cap,
+  CASE WHEN ok AND json_type(j, '$.trailingPE') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$.trailingPE') AS DOUBLE) END AS pe_ratio,
+  CASE WHEN ok AND json_type(j, '$.priceToBook') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$.priceToBook') AS DOUBLE) END AS pb_ratio,
+  CASE WHEN ok AND json_type(j, '$.returnOnEquity') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$.returnOnEquity') AS DOUBLE) END AS roe,
+  CASE WHEN ok AND json_type(j, '$.returnOnAssets') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$.returnOnAssets') AS DOUBLE) END AS roa,
+  CASE WHEN ok AND json_type(j, '$.trailingEps') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$.trailingEps') AS DOUBLE) END AS eps,
+  CASE WHEN ok AND json_type(j, '$.bookValue') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$.bookValue') AS DOUBLE) END AS book_value,
+  CASE WHEN ok AND json_type(j, '$.debtToEquity') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$.debtToEquity') AS DOUBLE) END AS debt_to_equity,
+  CASE WHEN ok AND json_type(j, '$.currentRatio') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$.currentRatio') AS DOUBLE) END AS current_ratio,
+  CASE WHEN ok AND json_type(j, '$.dividendYield') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$.dividendYield') AS DOUBLE) END AS dividend_yield,
+  CASE WHEN ok AND json_type(j, '$.profitMargins') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$.profitMargins') AS DOUBLE) END AS profit_margin,
+  CASE WHEN ok AND json_type(j, '$.operatingMargins') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$.operatingMargins') AS DOUBLE) END AS operating_margin,
+  CASE WHEN ok AND json_type(j, '$.fiftyTwoWeekHigh') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$.fiftyTwoWeekHigh') AS DOUBLE) END AS fifty_two_week_high,
+  CASE WHEN ok AND json_type(j, '$.fiftyTwoWeekLow') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$.fiftyTwoWeekLow') AS DOUBLE) END AS fifty_two_week_low,
+  CASE WHEN NOT ok THEN NULL WHEN json_type(j, '$.longName') IS NULL THEN upper(symbol)
+       WHEN json_type(j, '$.longName') = 'VARCHAR' THEN json_extract_string(j, '$.longName') END AS company_name,
+  CASE WHEN ok AND json_type(j, '$.sector') = 'VARCHAR' THEN json_extract_string(j, '$.sector') END AS sector,
+  CASE WHEN ok AND json_type(j, '$.industry') = 'VARCHAR' THEN json_extract_string(j, '$.industry') END AS industry,
+  CASE WHEN NOT ok THEN 'info record is not a valid JSON object' END AS error
+FROM v
+"""
+
+UNIVERSE_COVERAGE_REPORT_SQL = f"""
+WITH {LIST_BULLETS}, {LATEST_LOADS},
+listed AS (SELECT DISTINCT symbol FROM bullets WHERE regexp_matches(path, '^symbols-(.+)\\.md$')),
+sectors AS (SELECT symbol, count(DISTINCT regexp_extract(path, '^sector/(.+)\\.md$', 1)) AS n
+            FROM bullets WHERE regexp_matches(path, '^sector/(.+)\\.md$') GROUP BY symbol),
+bars AS (SELECT symbol, count(close) AS bar_count FROM latest GROUP BY symbol),
+info AS (SELECT symbol, bool_or(coalesce(json_valid(info_json) AND starts_with(ltrim(info_json), '{{')
+                                         AND ends_with(rtrim(info_json), '}}'), false)) AS ok
+         FROM company_info GROUP BY symbol),
+everyone AS (SELECT symbol FROM listed UNION SELECT symbol FROM bars)
+SELECT e.symbol, e.symbol IN (SELECT symbol FROM listed) AS listed,
+       coalesce(b.bar_count, 0) AS bar_count, coalesce(i.ok, false) AS has_info, coalesce(s.n, 0) AS sector_count
+FROM everyone e LEFT JOIN bars b USING (symbol) LEFT JOIN info i USING (symbol) LEFT JOIN sectors s USING (symbol)
+"""
+
+BAR_QUALITY_REPORT_SQL = """
+WITH raw AS (SELECT symbol, count(*) AS rows FROM daily_bars GROUP BY symbol),
+dist AS (SELECT symbol, count(*) AS d FROM (SELECT DISTINCT * FROM daily_bars) GROUP BY symbol),
+keyed AS (
+  SELECT symbol, ts, count(DISTINCT load_seq) AS loads,
+         arg_max(open, load_seq) AS open, arg_max(high, load_seq) AS high, arg_max(low, load_seq) AS low,
+         arg_max(close, load_seq) AS close, arg_max_null(volume, load_seq) AS volume,
+         arg_max(loaded_at, load_seq) AS loaded_at
+  FROM daily_bars GROUP BY symbol, ts
+),
+flags AS (
+  SELECT *,
+    close IS NULL OR (lower(CAST(close AS VARCHAR)) LIKE '%nan') AS missing_close,
+    coalesce(close = 0 AND NOT (lower(CAST(close AS VARCHAR)) LIKE '%nan'), false) AS zero_close,
+    coalesce((lower(CAST(open AS VARCHAR)) LIKE '%nan') OR (lower(CAST(high AS VARCHAR)) LIKE '%nan')
+          OR (lower(CAST(low AS VARCHAR)) LIKE '%nan') OR (lower(CAST(close AS VARCHAR)) LIKE '%nan'), false) AS nan_prices,
+    coalesce(high < low AND NOT (lower(CAST(high AS VARCHAR)) LIKE '%nan') AND NOT (lower(CAST(low AS VARCHAR)) LIKE '%nan'), false) AS inverted,
+    volume IS NULL AS missing_volume,
+    loaded_at > ts + INTERVAL 3 DAY AS late
+  FROM keyed
+),
+rep AS (
+  SELECT symbol, count(*) FILTER (WHERE loads > 1) AS corrected_keys, count(*) AS bars,
+         count(*) FILTER (WHERE missing_close) AS missing_close, count(*) FILTER (WHERE zero_close) AS zero_close,
+         count(*) FILTER (WHERE nan_prices) AS nan_prices, count(*) FILTER (WHERE inverted) AS inverted,
+         count(*) FILTER (WHERE missing_volume) AS missing_volume, count(*) FILTER (WHERE late) AS late_loads,
+         min(ts) AS first_ts, max(ts) AS last_ts
+  FROM flags GROUP BY symbol
+),
+calendar AS (SELECT DISTINCT ts FROM daily_bars),
+gaps AS (
+  SELECT r.symbol, count(*) AS gaps FROM rep r JOIN calendar c ON c.ts > r.first_ts AND c.ts < r.last_ts
+  WHERE NOT EXISTS (SELECT 1 FROM keyed k WHERE k.symbol = r.symbol AND k.ts = c.ts)
+  GROUP BY r.symbol
+)
+SELECT rep.symbol, raw.rows, raw.rows - dist.d AS repeated_rows, corrected_keys, bars, missing_close, zero_close,
+       nan_prices, inverted, missing_volume, late_loads, first_ts, last_ts, coalesce(gaps.gaps, 0) AS gaps
+FROM rep JOIN raw USING (symbol) JOIN dist USING (symbol) LEFT JOIN gaps USING (symbol)
+"""
+
+BETA_TO_MARKET_SQL = f"""
+WITH {CLEAN_BARS},
+as_of AS (SELECT max(ts) AS a FROM daily_bars),
+kept AS (SELECT bars.* FROM bars, as_of WHERE ts > a - INTERVAL 1 YEAR AND ts <= a),
+r AS (SELECT symbol, ts, CASE WHEN lag(close) OVER w <> 0 THEN close / lag(close) OVER w - 1 END AS r
+      FROM kept WINDOW w AS (PARTITION BY symbol ORDER BY ts)),
+rr AS (SELECT * FROM r WHERE r IS NOT NULL),
+m AS (SELECT ts, avg(r) AS m FROM rr GROUP BY ts),
+j AS (SELECT rr.symbol, rr.r, m.m FROM rr JOIN m USING (ts))
+SELECT symbol, CASE WHEN var_samp(m) <> 0 THEN covar_samp(r, m) / var_samp(m) END AS beta,
+       corr(r, m) AS corr, count(*) AS n
+FROM j GROUP BY symbol HAVING count(*) >= 20
+"""
+
+TREND_SLOPE_SQL = f"""
+WITH {CLEAN_BARS},
+r AS (SELECT symbol, close, row_number() OVER (PARTITION BY symbol ORDER BY ts DESC) AS recency FROM bars),
+t AS (SELECT symbol, close, 51 - recency AS x FROM r WHERE recency <= 50),
+g AS (SELECT symbol, count(*) AS n, min(close) AS lo,
+             regr_slope(ln(CASE WHEN close > 0 THEN close END), x) AS slope,
+             corr(x, ln(CASE WHEN close > 0 THEN close END)) AS rho FROM t GROUP BY symbol)
+SELECT symbol, slope, slope * 252 AS annual_slope, rho * rho AS r2 FROM g WHERE n = 50 AND lo > 0
+"""
+
+RETURN_ANOMALIES_SQL = f"""
+WITH {CLEAN_BARS},
+p AS (SELECT symbol, ts, CASE WHEN lag(close) OVER w <> 0 THEN close / lag(close) OVER w - 1 END AS r
+      FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY ts)),
+s AS (SELECT *, count(r) OVER w AS n, avg(r) OVER w AS mu, stddev_samp(r) OVER w AS sd
+      FROM p WINDOW w AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 60 PRECEDING AND 1 PRECEDING))
+SELECT symbol, ts, r, (r - mu) / sd AS z FROM s
+WHERE r IS NOT NULL AND n = 60 AND sd <> 0 AND abs((r - mu) / sd) >= 4
+"""
+
+BOLLINGER_SQUEEZE_SQL = f"""
+WITH {CLEAN_BARS},
+b AS (
+  SELECT symbol, ts,
+         CASE WHEN count(close) OVER w = 20 THEN CAST(avg(CAST(close AS DECIMAL(18,8))) OVER w AS DOUBLE) END AS mid,
+         CASE WHEN count(close) OVER w = 20 THEN stddev_samp(close) OVER w END AS sd
+  FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+),
+wd AS (SELECT symbol, ts, CASE WHEN mid <> 0 THEN ((mid + 2 * sd) - (mid - 2 * sd)) / mid END AS width FROM b),
+m AS (SELECT *, count(width) OVER w AS n, min(width) OVER w AS lo
+      FROM wd WINDOW w AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 119 PRECEDING AND CURRENT ROW))
+SELECT symbol, ts, width FROM m WHERE width IS NOT NULL AND n = 120 AND width <= lo
+"""

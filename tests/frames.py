@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import duckdb
@@ -28,6 +29,8 @@ def _norm(v):
     if isinstance(v, pd.Timestamp):
         t = v.tz_convert("UTC").tz_localize(None) if v.tzinfo is not None else v
         return t.to_pydatetime()
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     if hasattr(v, "item"):
         return v.item()
     return v
