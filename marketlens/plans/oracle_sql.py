@@ -249,8 +249,9 @@ e(symbol, n, ts, close, ema12, ema26) AS (
 SELECT symbol, ts, close, ema12, ema26 FROM e
 """
 
-SUMMARIZE_SIGNALS_SQL = f"""
-WITH RECURSIVE {CLEAN_BARS},
+# The 1y summary as common table expressions ending in ``summary``: unrounded
+# figures and labels of each symbol's last kept bar.
+SUMMARY_1Y = f"""{CLEAN_BARS},
 as_of AS (SELECT max(ts) AS a FROM daily_bars),
 kept AS (SELECT bars.* FROM bars, as_of WHERE ts > a - INTERVAL 1 YEAR AND ts <= a),
 b AS (SELECT symbol, ts, close, row_number() OVER (PARTITION BY symbol ORDER BY ts) AS n FROM kept),
@@ -266,7 +267,7 @@ e(symbol, n, f, s, g) AS (
 ),
 p AS (SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY ts) AS prev FROM kept),
 g AS (
-  SELECT *, close - prev AS delta,
+  SELECT *,
          CASE WHEN prev IS NULL THEN NULL ELSE greatest(close - prev, 0.0) END AS gain,
          CASE WHEN prev IS NULL THEN NULL ELSE greatest(prev - close, 0.0) END AS loss
   FROM p
@@ -293,24 +294,69 @@ l AS (
          CASE WHEN prev IS NULL OR prev = 0 THEN 0.0 ELSE (close - prev) / prev * 100 END AS chg
   FROM w JOIN e ON e.symbol = w.symbol AND e.n = w.bars
   WHERE recency = 1
-)
+),
+summary AS (
+  SELECT symbol, close AS price, sma20, sma50, sma200, rsi, chg AS change_pct, support, resistance, macd, macd_signal,
+         CASE WHEN coalesce(close > sma20 AND close > sma50 AND close > sma200, false) THEN 'bullish'
+              WHEN coalesce(close < sma20 AND close < sma50 AND close < sma200, false) THEN 'bearish'
+              ELSE 'mixed' END AS trend,
+         CASE WHEN macd > macd_signal THEN 'bullish' ELSE 'bearish' END AS momentum,
+         CASE WHEN rsi >= 70 THEN 'overbought' WHEN rsi <= 30 THEN 'oversold' ELSE 'neutral' END AS rsi_signal
+  FROM l
+),
+rounded AS (
+  SELECT symbol, trend, momentum, rsi_signal,
+         CAST(printf('%.2f', rsi) AS DOUBLE) AS rsi,
+         round_even(change_pct * 100, 0) / 100 AS change_pct,
+         CAST(printf('%.2f', support) AS DOUBLE) AS support,
+         CAST(printf('%.2f', resistance) AS DOUBLE) AS resistance,
+         CAST(printf('%.2f', price) AS DOUBLE) AS price,
+         CAST(printf('%.2f', sma20) AS DOUBLE) AS sma20,
+         CAST(printf('%.2f', sma50) AS DOUBLE) AS sma50,
+         CAST(printf('%.2f', sma200) AS DOUBLE) AS sma200,
+         CAST(printf('%.3f', macd) AS DOUBLE) AS macd,
+         CAST(printf('%.3f', macd_signal) AS DOUBLE) AS macd_signal
+  FROM summary
+)"""
+
+SUMMARIZE_SIGNALS_SQL = f"""
+WITH RECURSIVE {SUMMARY_1Y}
+SELECT symbol, trend, momentum, rsi, rsi_signal, change_pct, support, resistance, price,
+       sma20, sma50, sma200, macd, macd_signal
+FROM rounded
+"""
+
+SECTOR_MEMBERS = LIST_BULLETS + """,
+members AS (SELECT DISTINCT symbol, regexp_extract(path, '^sector/(.+)\\.md$', 1) AS sector_list
+            FROM bullets WHERE regexp_matches(path, '^sector/(.+)\\.md$'))"""
+
+ATTACH_SECTORS_SQL = f"""
+WITH RECURSIVE {SUMMARY_1Y}, {SECTOR_MEMBERS}
+SELECT r.symbol, m.sector_list, r.trend, r.rsi_signal, r.price, r.change_pct
+FROM rounded r LEFT JOIN members m ON m.symbol = r.symbol
+"""
+
+SECTOR_SIGNAL_BREADTH_SQL = f"""
+WITH RECURSIVE {SUMMARY_1Y}, {SECTOR_MEMBERS}
+SELECT m.sector_list, count(DISTINCT m.symbol) AS members, count(r.symbol) AS summarised,
+       count(*) FILTER (WHERE r.trend = 'bullish') AS bullish,
+       count(*) FILTER (WHERE r.trend = 'bearish') AS bearish,
+       count(*) FILTER (WHERE r.trend = 'mixed') AS mixed,
+       count(*) FILTER (WHERE r.rsi_signal = 'overbought') AS overbought,
+       count(*) FILTER (WHERE r.rsi_signal = 'oversold') AS oversold,
+       count(*) FILTER (WHERE r.momentum = 'bullish') AS momentum_bullish,
+       avg(r.change_pct) AS avg_change_pct
+FROM members m LEFT JOIN rounded r ON r.symbol = m.symbol
+GROUP BY m.sector_list
+"""
+
+TECHNICAL_SCREENER_SQL = f"""
+WITH RECURSIVE {SUMMARY_1Y}
 SELECT symbol,
-       CASE WHEN coalesce(close > sma20 AND close > sma50 AND close > sma200, false) THEN 'bullish'
-            WHEN coalesce(close < sma20 AND close < sma50 AND close < sma200, false) THEN 'bearish'
-            ELSE 'mixed' END AS trend,
-       CASE WHEN macd > macd_signal THEN 'bullish' ELSE 'bearish' END AS momentum,
-       CAST(printf('%.2f', rsi) AS DOUBLE) AS rsi,
-       CASE WHEN rsi >= 70 THEN 'overbought' WHEN rsi <= 30 THEN 'oversold' ELSE 'neutral' END AS rsi_signal,
-       round_even(chg * 100, 0) / 100 AS change_pct,
-       CAST(printf('%.2f', support) AS DOUBLE) AS support,
-       CAST(printf('%.2f', resistance) AS DOUBLE) AS resistance,
-       CAST(printf('%.2f', close) AS DOUBLE) AS price,
-       CAST(printf('%.2f', sma20) AS DOUBLE) AS sma20,
-       CAST(printf('%.2f', sma50) AS DOUBLE) AS sma50,
-       CAST(printf('%.2f', sma200) AS DOUBLE) AS sma200,
-       CAST(printf('%.3f', macd) AS DOUBLE) AS macd,
-       CAST(printf('%.3f', macd_signal) AS DOUBLE) AS macd_signal
-FROM l
+       CASE WHEN rsi <= 30 AND price > sma200 THEN 'oversold_uptrend' ELSE 'overbought_downtrend' END AS screen,
+       rsi, price, sma200
+FROM summary
+WHERE (rsi <= 30 AND price > sma200) OR (rsi >= 70 AND price < sma200)
 """
 
 PERIOD_RANGE_SQL = f"""
@@ -649,3 +695,129 @@ m AS (SELECT *, count(width) OVER w AS n, min(width) OVER w AS lo
       FROM wd WINDOW w AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 119 PRECEDING AND CURRENT ROW))
 SELECT symbol, ts, width FROM m WHERE width IS NOT NULL AND n = 120 AND width <= lo
 """
+
+FUNDAMENTALS_SCREEN_SQL = f"""
+WITH RECURSIVE {SUMMARY_1Y},
+funds AS ({LOAD_COMPANY_FUNDAMENTALS_SQL})
+SELECT f.symbol, f.company_name, f.pe_ratio, f.roe, f.debt_to_equity, r.trend
+FROM funds f JOIN rounded r ON r.symbol = f.symbol
+WHERE f.pe_ratio > 0 AND f.pe_ratio <= 25 AND f.roe >= 0.15 AND f.debt_to_equity <= 100 AND r.trend = 'bullish'
+"""
+
+VALUATION_RANK_IN_SECTOR_SQL = f"""
+WITH {SECTOR_MEMBERS},
+funds AS ({LOAD_COMPANY_FUNDAMENTALS_SQL}),
+rows AS (SELECT m.sector_list, m.symbol, f.pe_ratio FROM members m JOIN funds f ON f.symbol = m.symbol
+         WHERE f.pe_ratio IS NOT NULL AND f.pe_ratio > 0),
+ranked AS (SELECT *, rank() OVER (PARTITION BY sector_list ORDER BY pe_ratio) AS pe_rank,
+                  count(*) OVER (PARTITION BY sector_list) AS n FROM rows)
+SELECT sector_list, symbol, pe_ratio, pe_rank, n,
+       CASE WHEN n = 1 THEN 0.0 ELSE (pe_rank - 1) / (n - 1) END AS pe_pct
+FROM ranked
+"""
+
+SECTOR_FUNDAMENTALS_MEDIANS_SQL = f"""
+WITH {SECTOR_MEMBERS},
+funds AS ({LOAD_COMPANY_FUNDAMENTALS_SQL})
+SELECT m.sector_list,
+       median(f.pe_ratio) AS median_pe, count(f.pe_ratio) AS pe_n,
+       median(f.roe) AS median_roe, count(f.roe) AS roe_n,
+       median(f.debt_to_equity) AS median_de, count(f.debt_to_equity) AS de_n
+FROM members m LEFT JOIN funds f ON f.symbol = m.symbol
+GROUP BY m.sector_list
+"""
+
+RISK_RANK_IN_SECTOR_SQL = f"""
+WITH {SECTOR_MEMBERS},
+risk AS ({RISK_METRICS_SQL}),
+rows AS (SELECT m.sector_list, m.symbol, r.sharpe, r.volatility FROM members m JOIN risk r ON r.symbol = m.symbol
+         WHERE r.sharpe IS NOT NULL)
+SELECT sector_list, symbol, sharpe, volatility,
+       rank() OVER (PARTITION BY sector_list ORDER BY sharpe DESC) AS sharpe_rank,
+       count(*) OVER (PARTITION BY sector_list) AS n
+FROM rows
+"""
+
+RETURN_CORRELATIONS_SQL = f"""
+WITH {CLEAN_BARS}, {SECTOR_MEMBERS},
+as_of AS (SELECT max(ts) AS a FROM daily_bars),
+kept AS (SELECT bars.* FROM bars, as_of WHERE ts > a - INTERVAL 1 YEAR AND ts <= a),
+r AS (SELECT symbol, ts, CASE WHEN lag(close) OVER w <> 0 THEN close / lag(close) OVER w - 1 END AS r
+      FROM kept WINDOW w AS (PARTITION BY symbol ORDER BY ts)),
+mr AS (SELECT m.sector_list, r.symbol, r.ts, r.r FROM r JOIN members m ON m.symbol = r.symbol WHERE r.r IS NOT NULL)
+SELECT a.sector_list, a.symbol AS symbol_a, b.symbol AS symbol_b,
+       CASE WHEN var_samp(a.r) > 0 AND var_samp(b.r) > 0 THEN corr(a.r, b.r) END AS corr, count(*) AS n
+FROM mr a JOIN mr b ON a.sector_list = b.sector_list AND a.ts = b.ts AND a.symbol < b.symbol
+GROUP BY 1, 2, 3 HAVING count(*) >= 20
+"""
+
+# Every indicator on every clean bar: windows plus the EMA recurrence with its signal line.
+COMPUTE_INDICATORS_SQL = f"""
+WITH RECURSIVE {CLEAN_BARS},
+b AS (SELECT symbol, ts, close, row_number() OVER (PARTITION BY symbol ORDER BY ts) AS n FROM bars),
+e(symbol, n, f, s, g) AS (
+  SELECT symbol, n, close, close, close - close FROM b WHERE n = 1
+  UNION ALL
+  SELECT b.symbol, b.n,
+         e.f + (CAST(2 AS DOUBLE) / 13) * (b.close - e.f),
+         e.s + (CAST(2 AS DOUBLE) / 27) * (b.close - e.s),
+         e.g + (CAST(2 AS DOUBLE) / 10) * (((e.f + (CAST(2 AS DOUBLE) / 13) * (b.close - e.f))
+                                           - (e.s + (CAST(2 AS DOUBLE) / 27) * (b.close - e.s))) - e.g)
+  FROM e JOIN b ON b.symbol = e.symbol AND b.n = e.n + 1
+),
+p AS (SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY ts) AS prev,
+             row_number() OVER (PARTITION BY symbol ORDER BY ts) AS n FROM bars),
+g AS (
+  SELECT *,
+         CASE WHEN prev IS NULL THEN NULL ELSE greatest(close - prev, 0.0) END AS gain,
+         CASE WHEN prev IS NULL THEN NULL ELSE greatest(prev - close, 0.0) END AS loss,
+         greatest(coalesce(high - low, abs(high - prev), abs(low - prev)),
+                  coalesce(abs(high - prev), high - low, abs(low - prev)),
+                  coalesce(abs(low - prev), high - low, abs(high - prev))) AS tr
+  FROM p
+),
+w AS (
+  SELECT symbol, ts, n, open, high, low, close, volume,
+         CASE WHEN count(close) OVER w20 = 20 THEN CAST(avg(CAST(close AS DECIMAL(18,8))) OVER w20 AS DOUBLE) END AS sma20,
+         CASE WHEN count(close) OVER w50 = 50 THEN CAST(avg(CAST(close AS DECIMAL(18,8))) OVER w50 AS DOUBLE) END AS sma50,
+         CASE WHEN count(close) OVER w100 = 100 THEN CAST(avg(CAST(close AS DECIMAL(18,8))) OVER w100 AS DOUBLE) END AS sma100,
+         CASE WHEN count(close) OVER w200 = 200 THEN CAST(avg(CAST(close AS DECIMAL(18,8))) OVER w200 AS DOUBLE) END AS sma200,
+         CASE WHEN count(gain) OVER w14 = 14 THEN avg(gain) OVER w14 END AS ag,
+         CASE WHEN count(loss) OVER w14 = 14 THEN avg(loss) OVER w14 END AS al,
+         CASE WHEN count(close) OVER w20 = 20 THEN stddev_samp(close) OVER w20 END AS sd,
+         CASE WHEN count(tr) OVER w14 = 14 THEN avg(tr) OVER w14 END AS atr,
+         CASE WHEN count(volume) OVER w20 = 20 THEN avg(volume) OVER w20 END AS vol_ma20,
+         CASE WHEN count(volume) OVER w50 = 50 THEN avg(volume) OVER w50 END AS vol_ma50
+  FROM g
+  WINDOW w20 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+         w50 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 49 PRECEDING AND CURRENT ROW),
+         w100 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 99 PRECEDING AND CURRENT ROW),
+         w200 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 199 PRECEDING AND CURRENT ROW),
+         w14 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
+)
+SELECT w.symbol, w.ts, open, high, low, close, volume, sma20, sma50, sma100, sma200,
+       CASE WHEN ag IS NOT NULL AND al IS NOT NULL AND al <> 0 THEN 100 - 100 / (1 + ag / al) ELSE 50.0 END AS rsi,
+       e.f - e.s AS macd, e.g AS macd_signal, (e.f - e.s) - e.g AS macd_hist,
+       sma20 AS bb_middle, sma20 + 2 * sd AS bb_upper, sma20 - 2 * sd AS bb_lower,
+       atr, vol_ma20, vol_ma50, coalesce(close > sma20, false) AS trigger
+FROM w JOIN e ON e.symbol = w.symbol AND e.n = w.n
+"""
+
+MACD_CROSS_EVENTS_SQL = f"""
+WITH RECURSIVE {CLEAN_BARS},
+b AS (SELECT symbol, ts, close, row_number() OVER (PARTITION BY symbol ORDER BY ts) AS n FROM bars),
+e(symbol, n, ts, f, s, g) AS (
+  SELECT symbol, n, ts, close, close, close - close FROM b WHERE n = 1
+  UNION ALL
+  SELECT b.symbol, b.n, b.ts,
+         e.f + (CAST(2 AS DOUBLE) / 13) * (b.close - e.f),
+         e.s + (CAST(2 AS DOUBLE) / 27) * (b.close - e.s),
+         e.g + (CAST(2 AS DOUBLE) / 10) * (((e.f + (CAST(2 AS DOUBLE) / 13) * (b.close - e.f))
+                                           - (e.s + (CAST(2 AS DOUBLE) / 27) * (b.close - e.s))) - e.g)
+  FROM e JOIN b ON b.symbol = e.symbol AND b.n = e.n + 1
+),
+m AS (SELECT symbol, ts, f - s AS macd, g AS macd_signal,
+             CASE WHEN f - s > g THEN 'bullish' ELSE 'bearish' END AS momentum FROM e),
+c AS (SELECT *, lag(momentum) OVER (PARTITION BY symbol ORDER BY ts) AS prev FROM m)
+SELECT symbol, ts, momentum, macd, macd_signal FROM c WHERE prev IS NOT NULL AND prev <> momentum
+"""
