@@ -821,3 +821,71 @@ m AS (SELECT symbol, ts, f - s AS macd, g AS macd_signal,
 c AS (SELECT *, lag(momentum) OVER (PARTITION BY symbol ORDER BY ts) AS prev FROM m)
 SELECT symbol, ts, momentum, macd, macd_signal FROM c WHERE prev IS NOT NULL AND prev <> momentum
 """
+
+BUILD_CHART_SERIES_SQL = f"""
+WITH {CLEAN_BARS},
+as_of AS (SELECT max(ts) AS a FROM daily_bars),
+kept AS (SELECT bars.* FROM bars, as_of WHERE ts > a - INTERVAL 1 YEAR AND ts <= a),
+w AS (
+  SELECT symbol, ts, close, volume,
+         CASE WHEN count(close) OVER w20 = 20 THEN CAST(avg(CAST(close AS DECIMAL(18,8))) OVER w20 AS DOUBLE) END AS sma20,
+         CASE WHEN count(close) OVER w50 = 50 THEN CAST(avg(CAST(close AS DECIMAL(18,8))) OVER w50 AS DOUBLE) END AS sma50,
+         CASE WHEN count(close) OVER w200 = 200 THEN CAST(avg(CAST(close AS DECIMAL(18,8))) OVER w200 AS DOUBLE) END AS sma200,
+         CASE WHEN count(close) OVER w20 = 20 THEN stddev_samp(close) OVER w20 END AS sd
+  FROM kept
+  WINDOW w20 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+         w50 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 49 PRECEDING AND CURRENT ROW),
+         w200 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 199 PRECEDING AND CURRENT ROW)
+),
+long AS (
+  SELECT symbol, ts, 'price' AS panel, 'close' AS series, close AS value FROM w
+  UNION ALL SELECT symbol, ts, 'price', 'sma20', sma20 FROM w
+  UNION ALL SELECT symbol, ts, 'price', 'sma50', sma50 FROM w
+  UNION ALL SELECT symbol, ts, 'price', 'sma200', sma200 FROM w
+  UNION ALL SELECT symbol, ts, 'price', 'bb_upper', sma20 + 2 * sd FROM w
+  UNION ALL SELECT symbol, ts, 'price', 'bb_lower', sma20 - 2 * sd FROM w
+  UNION ALL SELECT symbol, ts, 'volume', 'volume', CAST(volume AS DOUBLE) FROM w
+)
+SELECT symbol, ts, panel, series, value,
+       replace(replace(symbol, '.', '_'), '/', '_') || '_1y_1d.png' AS chart_name
+FROM long
+"""
+
+INTRADAY_INDICATORS_SQL = f"""
+WITH RECURSIVE
+u AS (SELECT DISTINCT * FROM trade_ticks WHERE price IS NOT NULL),
+bars AS (
+  SELECT symbol, to_timestamp(floor(epoch(ts) / 300) * 300) AS bucket,
+         arg_max(price, seq) AS close
+  FROM u GROUP BY 1, 2
+),
+b AS (SELECT symbol, bucket, close, row_number() OVER (PARTITION BY symbol ORDER BY bucket) AS n FROM bars),
+e(symbol, n, f, s, g) AS (
+  SELECT symbol, n, close, close, close - close FROM b WHERE n = 1
+  UNION ALL
+  SELECT b.symbol, b.n,
+         e.f + (CAST(2 AS DOUBLE) / 13) * (b.close - e.f),
+         e.s + (CAST(2 AS DOUBLE) / 27) * (b.close - e.s),
+         e.g + (CAST(2 AS DOUBLE) / 10) * (((e.f + (CAST(2 AS DOUBLE) / 13) * (b.close - e.f))
+                                           - (e.s + (CAST(2 AS DOUBLE) / 27) * (b.close - e.s))) - e.g)
+  FROM e JOIN b ON b.symbol = e.symbol AND b.n = e.n + 1
+),
+p AS (SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY bucket) AS prev FROM b),
+g AS (SELECT *, CASE WHEN prev IS NULL THEN NULL ELSE greatest(close - prev, 0.0) END AS gain,
+                CASE WHEN prev IS NULL THEN NULL ELSE greatest(prev - close, 0.0) END AS loss FROM p),
+w AS (
+  SELECT symbol, bucket, n, close,
+         CASE WHEN count(close) OVER w20 = 20 THEN CAST(avg(CAST(close AS DECIMAL(18,8))) OVER w20 AS DOUBLE) END AS sma20,
+         CASE WHEN count(close) OVER w20 = 20 THEN stddev_samp(close) OVER w20 END AS sd,
+         CASE WHEN count(gain) OVER w14 = 14 THEN avg(gain) OVER w14 END AS ag,
+         CASE WHEN count(loss) OVER w14 = 14 THEN avg(loss) OVER w14 END AS al
+  FROM g
+  WINDOW w20 AS (PARTITION BY symbol ORDER BY bucket ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+         w14 AS (PARTITION BY symbol ORDER BY bucket ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
+)
+SELECT w.symbol, bucket, close, sma20,
+       CASE WHEN ag IS NOT NULL AND al IS NOT NULL AND al <> 0 THEN 100 - 100 / (1 + ag / al) ELSE 50.0 END AS rsi,
+       e.f - e.s AS macd, e.g AS macd_signal, sma20 + 2 * sd AS bb_upper, sma20 - 2 * sd AS bb_lower,
+       coalesce(close > sma20, false) AS trigger
+FROM w JOIN e ON e.symbol = w.symbol AND e.n = w.n
+"""
