@@ -919,3 +919,91 @@ SELECT sector_list, days, fund_return, benchmark_return, excess_return, volatili
        information_ratio, beta, coalesce(inv / (SELECT sum(inv) FROM iv), 0.0) AS suggested_weight
 FROM iv
 """
+
+SERVE_ANALYSIS_REQUESTS_SQL = f"""
+WITH RECURSIVE {CLEAN_BARS},
+as_of AS (SELECT max(ts) AS a FROM daily_bars),
+req AS (SELECT request_id, any_value(symbol) AS symbol, any_value(period) AS period, any_value(interval) AS interval
+        FROM analysis_requests GROUP BY request_id),
+n AS (SELECT request_id, upper(trim(symbol)) AS symbol_norm, coalesce(period, '1y') AS period, interval FROM req),
+v AS (
+  SELECT *,
+    coalesce(symbol_norm IS NULL OR symbol_norm = '' OR contains(symbol_norm, '/')
+      OR NOT coalesce((regexp_matches(period, '^[0-9]+(d|mo|y)$')
+                       AND TRY_CAST(regexp_extract(period, '^([0-9]+)', 1) AS BIGINT) >= 1) OR period IN ('ytd', 'max'), false)
+      OR NOT coalesce((regexp_matches(interval, '^[0-9]+(m|h)$')
+                       AND TRY_CAST(regexp_extract(interval, '^([0-9]+)', 1) AS BIGINT) >= 1)
+                      OR interval IN ('1d', '1wk', '1mo', '3mo'), false), true) AS bad
+  FROM n
+),
+keys AS (SELECT DISTINCT symbol_norm, period, interval, symbol_norm || '|' || period || '|' || interval AS k
+         FROM v WHERE NOT bad AND interval IN ('1d', '1wk', '1mo', '3mo')),
+kb AS (
+  SELECT keys.k, keys.interval, bars.ts, bars.close
+  FROM keys JOIN bars ON bars.symbol = keys.symbol_norm CROSS JOIN as_of
+  WHERE bars.ts <= a AND CASE
+    WHEN keys.period = 'max' THEN true
+    WHEN keys.period = 'ytd' THEN bars.ts >= date_trunc('year', a)
+    WHEN keys.period LIKE '%mo' THEN bars.ts > a - to_months(CAST(regexp_extract(keys.period, '^([0-9]+)', 1) AS INTEGER))
+    WHEN keys.period LIKE '%y' THEN bars.ts > a - to_years(CAST(regexp_extract(keys.period, '^([0-9]+)', 1) AS INTEGER))
+    ELSE bars.ts > a - to_days(CAST(regexp_extract(keys.period, '^([0-9]+)', 1) AS INTEGER)) END
+),
+rs AS (SELECT k, ts, close, CASE interval WHEN '1d' THEN ts WHEN '1wk' THEN date_trunc('week', ts)
+                                  WHEN '1mo' THEN date_trunc('month', ts) ELSE date_trunc('quarter', ts) END AS bucket
+       FROM kb),
+rb AS (SELECT k, bucket AS ts, arg_max(close, ts) AS close FROM rs GROUP BY k, bucket),
+b AS (SELECT k, ts, close, row_number() OVER (PARTITION BY k ORDER BY ts) AS n FROM rb),
+e(k, n, f, s, g) AS (
+  SELECT k, n, close, close, close - close FROM b WHERE n = 1
+  UNION ALL
+  SELECT b.k, b.n,
+         e.f + (CAST(2 AS DOUBLE) / 13) * (b.close - e.f),
+         e.s + (CAST(2 AS DOUBLE) / 27) * (b.close - e.s),
+         e.g + (CAST(2 AS DOUBLE) / 10) * (((e.f + (CAST(2 AS DOUBLE) / 13) * (b.close - e.f))
+                                           - (e.s + (CAST(2 AS DOUBLE) / 27) * (b.close - e.s))) - e.g)
+  FROM e JOIN b ON b.k = e.k AND b.n = e.n + 1
+),
+p AS (SELECT *, lag(close) OVER (PARTITION BY k ORDER BY ts) AS prev FROM rb),
+g AS (SELECT *, CASE WHEN prev IS NULL THEN NULL ELSE greatest(close - prev, 0.0) END AS gain,
+                CASE WHEN prev IS NULL THEN NULL ELSE greatest(prev - close, 0.0) END AS loss FROM p),
+w AS (
+  SELECT k, ts, close, prev,
+         CASE WHEN count(close) OVER w20 = 20 THEN CAST(avg(CAST(close AS DECIMAL(18,8))) OVER w20 AS DOUBLE) END AS sma20,
+         CASE WHEN count(close) OVER w50 = 50 THEN CAST(avg(CAST(close AS DECIMAL(18,8))) OVER w50 AS DOUBLE) END AS sma50,
+         CASE WHEN count(close) OVER w200 = 200 THEN CAST(avg(CAST(close AS DECIMAL(18,8))) OVER w200 AS DOUBLE) END AS sma200,
+         CASE WHEN count(gain) OVER w14 = 14 THEN avg(gain) OVER w14 END AS ag,
+         CASE WHEN count(loss) OVER w14 = 14 THEN avg(loss) OVER w14 END AS al,
+         row_number() OVER (PARTITION BY k ORDER BY ts DESC) AS recency,
+         count(*) OVER (PARTITION BY k) AS bars
+  FROM g
+  WINDOW w20 AS (PARTITION BY k ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+         w50 AS (PARTITION BY k ORDER BY ts ROWS BETWEEN 49 PRECEDING AND CURRENT ROW),
+         w200 AS (PARTITION BY k ORDER BY ts ROWS BETWEEN 199 PRECEDING AND CURRENT ROW),
+         w14 AS (PARTITION BY k ORDER BY ts ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
+),
+s AS (
+  SELECT w.k, close AS price, sma20, sma50, sma200, e.f - e.s AS macd, e.g AS macd_signal,
+         CASE WHEN ag IS NOT NULL AND al IS NOT NULL AND al <> 0 THEN 100 - 100 / (1 + ag / al) ELSE 50.0 END AS rsi,
+         CASE WHEN prev IS NULL OR prev = 0 THEN 0.0 ELSE (close - prev) / prev * 100 END AS change_pct
+  FROM w JOIN e ON e.k = w.k AND e.n = w.bars WHERE recency = 1
+),
+out AS (
+  SELECT v.request_id, v.symbol_norm, v.period, v.interval,
+         CASE WHEN v.bad THEN 'bad_argument'
+              WHEN v.interval NOT IN ('1d', '1wk', '1mo', '3mo') OR s.k IS NULL THEN 'no_data' ELSE 'ok' END AS status,
+         s.*
+  FROM v LEFT JOIN s ON s.k = v.symbol_norm || '|' || v.period || '|' || v.interval AND NOT v.bad
+)
+SELECT request_id, symbol_norm, period, interval, status,
+       CASE WHEN status = 'ok' THEN
+         CASE WHEN coalesce(price > sma20 AND price > sma50 AND price > sma200, false) THEN 'bullish'
+              WHEN coalesce(price < sma20 AND price < sma50 AND price < sma200, false) THEN 'bearish'
+              ELSE 'mixed' END END AS trend,
+       CASE WHEN status = 'ok' THEN CASE WHEN macd > macd_signal THEN 'bullish' ELSE 'bearish' END END AS momentum,
+       CASE WHEN status = 'ok' THEN
+         CASE WHEN rsi >= 70 THEN 'overbought' WHEN rsi <= 30 THEN 'oversold' ELSE 'neutral' END END AS rsi_signal,
+       CASE WHEN status = 'ok' THEN rsi END AS rsi,
+       CASE WHEN status = 'ok' THEN price END AS price,
+       CASE WHEN status = 'ok' THEN change_pct END AS change_pct
+FROM out
+"""
