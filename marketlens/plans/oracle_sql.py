@@ -1007,3 +1007,36 @@ SELECT request_id, symbol_norm, period, interval, status,
        CASE WHEN status = 'ok' THEN change_pct END AS change_pct
 FROM out
 """
+
+INGEST_BAR_TEXT_SQL = r"""
+WITH lines AS (SELECT DISTINCT symbol, date, open, high, low, close, volume, source_file FROM bar_text_rows),
+t AS (
+  SELECT *,
+    regexp_replace(date, '^\s+|\s+$', '', 'g') AS d,
+    regexp_replace(open, '^\s+|\s+$', '', 'g') AS o,
+    regexp_replace(high, '^\s+|\s+$', '', 'g') AS h,
+    regexp_replace(low, '^\s+|\s+$', '', 'g') AS l,
+    regexp_replace(close, '^\s+|\s+$', '', 'g') AS c,
+    regexp_replace(volume, '^\s+|\s+$', '', 'g') AS v
+  FROM lines
+),
+p AS (
+  SELECT symbol, source_file, date, open, high, low, close, volume,
+    CASE WHEN regexp_matches(d, '^([0-9]{4}-[0-9]{2}-[0-9]{2})([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?\s*(Z|[+-][0-9]{2}:?[0-9]{2})?)?$')
+         THEN CAST(TRY_CAST(substr(d, 1, 10) AS DATE) AS TIMESTAMP) END AS ts,
+    CASE WHEN regexp_matches(o, '^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') THEN TRY_CAST(o AS DOUBLE) END AS o2,
+    CASE WHEN regexp_matches(h, '^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') THEN TRY_CAST(h AS DOUBLE) END AS h2,
+    CASE WHEN regexp_matches(l, '^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') THEN TRY_CAST(l AS DOUBLE) END AS l2,
+    CASE WHEN regexp_matches(c, '^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') THEN TRY_CAST(c AS DOUBLE) END AS c2,
+    CASE WHEN regexp_matches(v, '^-?[0-9]+(\.0*)?$') THEN TRY_CAST(regexp_extract(v, '^(-?[0-9]+)', 1) AS BIGINT) END AS v2
+  FROM t
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol, ts ORDER BY
+      coalesce(date, '') DESC, coalesce(open, '') DESC, coalesce(high, '') DESC, coalesce(low, '') DESC,
+      coalesce(close, '') DESC, coalesce(volume, '') DESC, coalesce(source_file, '') DESC) AS rn
+  FROM p WHERE ts IS NOT NULL
+)
+SELECT symbol, ts, o2 AS open, h2 AS high, l2 AS low, c2 AS close, v2 AS volume, source_file
+FROM ranked WHERE rn = 1
+"""
