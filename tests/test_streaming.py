@@ -80,3 +80,20 @@ def test_quotes_stream_equals_batch(spark, tiny):
     exp = exp.select("symbol", F.col("l.ts").alias("last_ts"), F.col("l.seq").alias("last_seq"),
                      F.col("l.price").alias("last_price"), "trades", "volume")
     assert sorted(got.collect()) == sorted(exp.collect())
+
+
+def test_late_tick_for_emitted_bar_is_dropped(spark):
+    # made-up ticks: the second file brings a far newer tick, then a late one
+    land = tempfile.mkdtemp()
+    base = dt.datetime(2024, 12, 2, 4, 0)
+    first = [("L.NS", base + dt.timedelta(seconds=5), 1, 10.0, 5, base + dt.timedelta(seconds=6)),
+             ("L.NS", base + dt.timedelta(minutes=30), 2, 11.0, 5, base + dt.timedelta(minutes=30))]
+    late = [("L.NS", base + dt.timedelta(seconds=30), 3, 99.0, 7, base + dt.timedelta(minutes=31))]
+    schema = "symbol string, ts timestamp, seq long, price double, size long, recv_ts timestamp"
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(f"{land}/part=0")
+    out = tempfile.mkdtemp()
+    ticks.run_tick_bars(spark, land, out, "*.parquet", drain=False)
+    spark.createDataFrame(late, schema).coalesce(1).write.parquet(f"{land}/part=1")
+    bars = {r.bucket: r for r in ticks.run_tick_bars(spark, land, out, "*.parquet").collect()}
+    first_bar = bars[base]
+    assert (first_bar.open, first_bar.high, first_bar.close, first_bar.trades) == (10.0, 10.0, 10.0, 1)
