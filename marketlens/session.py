@@ -18,7 +18,13 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 def build_session(app: str = "marketlens", master: str | None = None,
                   shuffle_partitions: int | None = None, conf: dict | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE on, no UI."""
+    """A session with the settings the jobs assume: UTC, AQE on, no UI.
+
+    On a cluster, give ``shuffle_partitions`` a generous value (several times
+    the executor cores); AQE then coalesces shuffle partitions towards 128 MB,
+    splits skewed join partitions, and broadcasts a join side only when its
+    runtime size is under 32 MB.
+    """
     builder = SparkSession.builder.appName(app)
     for k, v in (conf or {}).items():
         builder = builder.config(k, v)
@@ -29,6 +35,8 @@ def build_session(app: str = "marketlens", master: str | None = None,
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
+        .config("spark.sql.autoBroadcastJoinThreshold", "32m")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
