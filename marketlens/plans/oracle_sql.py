@@ -372,7 +372,7 @@ tagged AS (
       WHEN '1y' THEN ts > a - INTERVAL 1 YEAR
       WHEN '2y' THEN ts > a - INTERVAL 2 YEAR
       WHEN '5y' THEN ts > a - INTERVAL 5 YEAR
-      WHEN 'ytd' THEN ts >= date_trunc('year', a)
+      WHEN 'ytd' THEN timezone('UTC', ts) >= date_trunc('year', timezone('UTC', a))
       ELSE true END
 )
 SELECT symbol, period, max(close) AS period_high, min(close) AS period_low, count(*) AS bars,
@@ -383,9 +383,9 @@ FROM tagged GROUP BY symbol, period
 RESAMPLE_DAILY_BARS_SQL = f"""
 WITH {CLEAN_BARS},
 tagged AS (
-  SELECT *, '1wk' AS interval, date_trunc('week', ts) AS bucket FROM bars
+  SELECT *, '1wk' AS interval, date_trunc('week', timezone('UTC', ts)) AS bucket FROM bars
   UNION ALL
-  SELECT *, '1mo' AS interval, date_trunc('month', ts) AS bucket FROM bars
+  SELECT *, '1mo' AS interval, date_trunc('month', timezone('UTC', ts)) AS bucket FROM bars
 )
 SELECT symbol, interval, bucket, arg_min_null(open, ts) AS open, max(high) AS high, min(low) AS low,
        arg_max(close, ts) AS close, sum(volume) AS volume, count(*) AS bars
@@ -943,13 +943,15 @@ kb AS (
   FROM keys JOIN bars ON bars.symbol = keys.symbol_norm CROSS JOIN as_of
   WHERE bars.ts <= a AND CASE
     WHEN keys.period = 'max' THEN true
-    WHEN keys.period = 'ytd' THEN bars.ts >= date_trunc('year', a)
+    WHEN keys.period = 'ytd' THEN timezone('UTC', bars.ts) >= date_trunc('year', timezone('UTC', a))
     WHEN keys.period LIKE '%mo' THEN bars.ts > a - to_months(CAST(regexp_extract(keys.period, '^([0-9]+)', 1) AS INTEGER))
     WHEN keys.period LIKE '%y' THEN bars.ts > a - to_years(CAST(regexp_extract(keys.period, '^([0-9]+)', 1) AS INTEGER))
     ELSE bars.ts > a - to_days(CAST(regexp_extract(keys.period, '^([0-9]+)', 1) AS INTEGER)) END
 ),
-rs AS (SELECT k, ts, close, CASE interval WHEN '1d' THEN ts WHEN '1wk' THEN date_trunc('week', ts)
-                                  WHEN '1mo' THEN date_trunc('month', ts) ELSE date_trunc('quarter', ts) END AS bucket
+rs AS (SELECT k, ts, close, CASE interval WHEN '1d' THEN timezone('UTC', ts)
+                                  WHEN '1wk' THEN date_trunc('week', timezone('UTC', ts))
+                                  WHEN '1mo' THEN date_trunc('month', timezone('UTC', ts))
+                                  ELSE date_trunc('quarter', timezone('UTC', ts)) END AS bucket
        FROM kb),
 rb AS (SELECT k, bucket AS ts, arg_max(close, ts) AS close FROM rs GROUP BY k, bucket),
 b AS (SELECT k, ts, close, row_number() OVER (PARTITION BY k ORDER BY ts) AS n FROM rb),

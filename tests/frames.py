@@ -13,7 +13,8 @@ TABLES = ("daily_bars", "trade_ticks", "bar_text_rows", "company_info", "list_li
 
 def duck(base: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # a zone other than UTC, so the statements are shown not to depend on it
+    con.execute("SET TimeZone = 'Asia/Kolkata'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
     return con.execute(sql).fetchdf()
