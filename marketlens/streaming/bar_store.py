@@ -10,7 +10,6 @@ a restart changes nothing. Versions and commits follow ``streaming.tables``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlens.operators.clean import with_nan_as_null
 from marketlens.streaming.signals import read_bar_stream

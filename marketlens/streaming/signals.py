@@ -14,7 +14,6 @@ applied time, the bar count and the last trigger. ``groupBy(symbol)
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd

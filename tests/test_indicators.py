@@ -96,7 +96,6 @@ def test_volume_hole(spark):
 
 
 def test_hair_above(spark):
-    from marketlens.plans.analysis import analysis_frame
     s = summary(spark, [100] * 199 + [100.004])
     assert s.trend == "bullish" and s.price == 100.0 and s.sma200 == 100.0
 
