@@ -1042,3 +1042,76 @@ ranked AS (
 SELECT symbol, ts, o2 AS open, h2 AS high, l2 AS low, c2 AS close, v2 AS volume, source_file
 FROM ranked WHERE rn = 1
 """
+
+# Provider key of each fundamental, in report order, and the ones shown rounded.
+FUNDAMENTAL_KEYS = (
+    ("market_cap", "marketCap"), ("pe_ratio", "trailingPE"), ("pb_ratio", "priceToBook"),
+    ("roe", "returnOnEquity"), ("roa", "returnOnAssets"), ("eps", "trailingEps"),
+    ("book_value", "bookValue"), ("debt_to_equity", "debtToEquity"), ("current_ratio", "currentRatio"),
+    ("dividend_yield", "dividendYield"), ("profit_margin", "profitMargins"),
+    ("operating_margin", "operatingMargins"), ("fifty_two_week_high", "fiftyTwoWeekHigh"),
+    ("fifty_two_week_low", "fiftyTwoWeekLow"), ("company_name", "longName"), ("sector", "sector"),
+    ("industry", "industry"),
+)
+ROUNDED_FIELDS = ("pe_ratio", "pb_ratio", "roe", "roa", "eps", "book_value", "debt_to_equity", "current_ratio",
+                  "dividend_yield", "profit_margin", "operating_margin", "fifty_two_week_high", "fifty_two_week_low")
+
+
+def _shown(field: str, key: str) -> str:
+    """DuckDB text of one fundamental as reports show it."""
+    t = f"json_type(j, '$.{key}')"
+    v = f"CAST(json_extract(j, '$.{key}') AS DOUBLE)"
+    number = (f"printf('%.2f', {v})" if field in ROUNDED_FIELDS else
+              f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(j, '$.{key}') AS VARCHAR) "
+              f"WHEN {v} = floor({v}) AND abs({v}) < 1e16 THEN CAST(CAST({v} AS BIGINT) AS VARCHAR) || '.0' "
+              f"ELSE CAST({v} AS VARCHAR) END")
+    absent = "upper(symbol)" if field == "company_name" else "'N/A'"
+    return (f"CASE WHEN {t} IS NULL THEN {absent} WHEN {t} = 'NULL' THEN 'N/A' "
+            f"WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN {number} "
+            f"WHEN {t} = 'VARCHAR' THEN json_extract_string(j, '$.{key}') "
+            f"ELSE CAST(json_extract(j, '$.{key}') AS VARCHAR) END")
+
+
+FORMAT_FUNDAMENTALS_SQL = f"""
+WITH latest AS (SELECT symbol, arg_max(info_json, fetched_at) AS j FROM company_info GROUP BY symbol),
+v AS (SELECT *, coalesce(json_valid(j) AND starts_with(ltrim(j), '{{') AND ends_with(rtrim(j), '}}'), false) AS ok
+      FROM latest)
+SELECT symbol,
+       CASE WHEN ok THEN MAP([{", ".join(f"'{f}'" for f, _ in FUNDAMENTAL_KEYS)}],
+                             [{", ".join(_shown(f, k) for f, k in FUNDAMENTAL_KEYS)}]) END AS display,
+       CASE WHEN NOT ok THEN 'info record is not a valid JSON object' END AS error
+FROM v
+"""
+
+REPORT_LABELS = (
+    ("Company", "company_name"), ("Sector", "sector"), ("Industry", "industry"), ("Market Cap", "market_cap"),
+    ("P/E Ratio", "pe_ratio"), ("P/B Ratio", "pb_ratio"), ("EPS", "eps"), ("ROE", "roe"), ("ROA", "roa"),
+    ("Debt-to-Equity", "debt_to_equity"), ("Current Ratio", "current_ratio"), ("Dividend Yield", "dividend_yield"),
+    ("Profit Margin", "profit_margin"), ("Operating Margin", "operating_margin"),
+    ("52-Week High", "fifty_two_week_high"), ("52-Week Low", "fifty_two_week_low"),
+)
+_KEY_OF = dict(FUNDAMENTAL_KEYS)
+
+REPORT_METRICS_SQL = f"""
+WITH RECURSIVE {SUMMARY_1Y},
+range AS (SELECT symbol, max(close) AS hi, min(close) AS lo FROM kept GROUP BY symbol),
+tech AS (
+  SELECT r.symbol, r.price, r.rsi, r.macd,
+         CAST(printf('%.2f', g.hi) AS DOUBLE) AS hi, CAST(printf('%.2f', g.lo) AS DOUBLE) AS lo
+  FROM rounded r JOIN range g USING (symbol)
+),
+latest AS (SELECT symbol, arg_max(info_json, fetched_at) AS j FROM company_info GROUP BY symbol),
+info AS (SELECT *, coalesce(json_valid(j) AND starts_with(ltrim(j), '{{') AND ends_with(rtrim(j), '}}'), false) AS ok
+         FROM latest),
+a AS (SELECT t.*, i.j, coalesce(i.ok, false) AS ok FROM tech t LEFT JOIN info i USING (symbol)),
+rows AS (
+  SELECT symbol, 'technical' AS section, 1 AS position, 'Latest Close' AS label, printf('%.2f', price) AS value FROM a
+  UNION ALL SELECT symbol, 'technical', 2, 'RSI (14)', printf('%.2f', rsi) FROM a
+  UNION ALL SELECT symbol, 'technical', 3, 'MACD', printf('%.3f', macd) FROM a
+  UNION ALL SELECT symbol, 'technical', 4, '52-Week High', printf('%.2f', hi) FROM a
+  UNION ALL SELECT symbol, 'technical', 5, '52-Week Low', printf('%.2f', lo) FROM a
+  UNION ALL SELECT symbol, 'fundamental', 1, 'Fundamental data not available', CAST(NULL AS VARCHAR) FROM a WHERE NOT ok
+  {"".join(f"UNION ALL SELECT symbol, 'fundamental', {i + 1}, '{label}', {_shown(field, _KEY_OF[field])} FROM a WHERE ok " for i, (label, field) in enumerate(REPORT_LABELS))}
+)
+SELECT symbol, section, CAST(position AS INTEGER) AS position, label, value FROM rows
+"""
