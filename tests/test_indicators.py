@@ -15,6 +15,7 @@ T0 = dt.datetime(2020, 1, 1)
 
 
 def bars(spark, closes, symbol="T.NS", volume=None):
+    """Made-up daily bars for one symbol: high and low one unit around the close."""
     rows = []
     for i, c in enumerate(closes):
         v = 100 if volume is None else volume[i]

@@ -4,6 +4,7 @@ from marketlens.sources import lists
 
 
 def test_bullets_and_shards(spark):
+    # made-up list lines with odd bullets, padding, case and a carriage return
     lines = spark.createDataFrame([
         ("symbols-A.md", 1, "# Symbols Starting with A"),
         ("symbols-A.md", 2, ""),

@@ -14,6 +14,7 @@ prices = st.lists(st.integers(min_value=20, max_value=4000), min_size=1, max_siz
 
 
 def frame(spark, series, parts=1, shuffle=False):
+    """Made-up bars from generated prices, optionally reversed and repartitioned."""
     rows = []
     for sym, ticks in series.items():
         for i, t in enumerate(ticks):

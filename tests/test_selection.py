@@ -9,6 +9,7 @@ from marketlens.operators import selection as sel
 
 
 def test_holdout_ic_finds_planted_signal(spark):
+    # made-up features with a planted linear signal in the forward return
     rng = random.Random(7)
     rows = []
     t0 = dt.datetime(2023, 1, 2)

@@ -7,6 +7,7 @@ import pytest
 
 from marketlens.sources.tables import read_bars
 
+# made-up bars: a corrected load of one key and a missing volume
 ROWS = [
     ("A&B.NS", dt.datetime(2024, 1, 2), 10.0, 11.0, 9.5, 10.5, 100, 1),
     ("A&B.NS", dt.datetime(2024, 1, 2), 10.0, 11.0, 9.5, 10.75, 120, 2),
