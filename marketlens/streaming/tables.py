@@ -12,20 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _committed(spark: SparkSession, table_dir: str):
+def latest_version(spark: SparkSession, table_dir: str, before: int | None = None):
+    """The newest committed version folder, or None; ``before`` limits the epoch.
+
+    Commit markers are folders ``_commits/epoch=<n>``; the newest one below
+    ``before`` is found with one aggregate, returning a single value.
+    """
     try:
         marks = spark.read.parquet(f"{table_dir}/_commits")
     except Exception:
-        return []
-    return [r.epoch for r in marks.select("epoch").distinct().collect()]
-
-
-def latest_version(spark: SparkSession, table_dir: str, before: int | None = None):
-    """The newest committed version folder, or None; ``before`` limits the epoch."""
-    epochs = [e for e in _committed(spark, table_dir) if before is None or e < before]
-    if not epochs:
         return None
-    return f"{table_dir}/v={max(epochs):012d}"
+    if before is not None:
+        marks = marks.filter(F.col("epoch") < before)
+    newest = marks.agg(F.max("epoch").alias("e")).first().e
+    return None if newest is None else f"{table_dir}/v={int(newest):012d}"
 
 
 def read_latest(spark: SparkSession, table_dir: str, schema=None) -> DataFrame | None:
