@@ -1115,3 +1115,85 @@ rows AS (
 )
 SELECT symbol, section, CAST(position AS INTEGER) AS position, label, value FROM rows
 """
+
+# Bars a load-date-ordered stream applies: per load date the latest load of each
+# ts with a close; applied iff newer than every candidate of an earlier load date
+# (the running maximum of applied bars equals that of candidates).
+APPLIED_BARS = """
+loads AS (
+  SELECT *, CAST(timezone('UTC', loaded_at) AS DATE) AS load_date,
+         row_number() OVER (PARTITION BY symbol, ts, CAST(timezone('UTC', loaded_at) AS DATE)
+                            ORDER BY load_seq DESC) AS rn
+  FROM daily_bars
+),
+cand AS (
+  SELECT symbol, ts, load_date, close FROM loads
+  WHERE rn = 1 AND close IS NOT NULL AND NOT (lower(CAST(close AS VARCHAR)) LIKE '%nan')
+),
+marked AS (
+  SELECT *, max(ts) OVER (PARTITION BY symbol ORDER BY load_date
+                          RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING) AS seen
+  FROM cand
+),
+applied AS (SELECT symbol, ts, close FROM marked WHERE seen IS NULL OR ts > seen)"""
+
+STREAM_SIGNALS_SQL = f"""
+WITH RECURSIVE {APPLIED_BARS},
+b AS (SELECT symbol, ts, close, row_number() OVER (PARTITION BY symbol ORDER BY ts) AS n FROM applied),
+e(symbol, n, f, s, g) AS (
+  SELECT symbol, n, close, close, close - close FROM b WHERE n = 1
+  UNION ALL
+  SELECT b.symbol, b.n,
+         e.f + (CAST(2 AS DOUBLE) / 13) * (b.close - e.f),
+         e.s + (CAST(2 AS DOUBLE) / 27) * (b.close - e.s),
+         e.g + (CAST(2 AS DOUBLE) / 10) * (((e.f + (CAST(2 AS DOUBLE) / 13) * (b.close - e.f))
+                                           - (e.s + (CAST(2 AS DOUBLE) / 27) * (b.close - e.s))) - e.g)
+  FROM e JOIN b ON b.symbol = e.symbol AND b.n = e.n + 1
+),
+p AS (SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY ts) AS prev FROM applied),
+g AS (SELECT *, CASE WHEN prev IS NULL THEN NULL ELSE greatest(close - prev, 0.0) END AS gain,
+                CASE WHEN prev IS NULL THEN NULL ELSE greatest(prev - close, 0.0) END AS loss FROM p),
+w AS (
+  SELECT symbol, ts, close, prev,
+         CASE WHEN count(close) OVER w20 = 20 THEN CAST(avg(CAST(close AS DECIMAL(18,8))) OVER w20 AS DOUBLE) END AS sma20,
+         CASE WHEN count(close) OVER w50 = 50 THEN CAST(avg(CAST(close AS DECIMAL(18,8))) OVER w50 AS DOUBLE) END AS sma50,
+         CASE WHEN count(close) OVER w200 = 200 THEN CAST(avg(CAST(close AS DECIMAL(18,8))) OVER w200 AS DOUBLE) END AS sma200,
+         CASE WHEN count(gain) OVER w14 = 14 THEN avg(gain) OVER w14 END AS ag,
+         CASE WHEN count(loss) OVER w14 = 14 THEN avg(loss) OVER w14 END AS al,
+         min(close) OVER w20 AS support, max(close) OVER w20 AS resistance,
+         row_number() OVER (PARTITION BY symbol ORDER BY ts DESC) AS recency,
+         count(*) OVER (PARTITION BY symbol) AS bars
+  FROM g
+  WINDOW w20 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+         w50 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 49 PRECEDING AND CURRENT ROW),
+         w200 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 199 PRECEDING AND CURRENT ROW),
+         w14 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
+),
+l AS (
+  SELECT w.*, e.f - e.s AS macd, e.g AS macd_signal,
+         CASE WHEN ag IS NOT NULL AND al IS NOT NULL AND al <> 0 THEN 100 - 100 / (1 + ag / al) ELSE 50.0 END AS rsi,
+         CASE WHEN prev IS NULL OR prev = 0 THEN 0.0 ELSE (close - prev) / prev * 100 END AS change_pct
+  FROM w JOIN e ON e.symbol = w.symbol AND e.n = w.bars WHERE recency = 1
+)
+SELECT symbol, ts, close, bars AS bars_applied, rsi, sma20, sma50, sma200, macd, macd_signal, change_pct,
+       support, resistance,
+       CASE WHEN coalesce(close > sma20 AND close > sma50 AND close > sma200, false) THEN 'bullish'
+            WHEN coalesce(close < sma20 AND close < sma50 AND close < sma200, false) THEN 'bearish'
+            ELSE 'mixed' END AS trend,
+       CASE WHEN macd > macd_signal THEN 'bullish' ELSE 'bearish' END AS momentum,
+       CASE WHEN rsi >= 70 THEN 'overbought' WHEN rsi <= 30 THEN 'oversold' ELSE 'neutral' END AS rsi_signal
+FROM l
+"""
+
+STREAM_TRIGGER_ALERTS_SQL = f"""
+WITH {APPLIED_BARS},
+s AS (
+  SELECT symbol, ts, close,
+         CASE WHEN count(close) OVER w = 20 THEN CAST(avg(CAST(close AS DECIMAL(18,8))) OVER w AS DOUBLE) END AS sma20
+  FROM applied WINDOW w AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+),
+t AS (SELECT *, coalesce(close > sma20, false) AS trig FROM s),
+l AS (SELECT *, lag(trig) OVER (PARTITION BY symbol ORDER BY ts) AS prev FROM t)
+SELECT symbol, ts, CASE WHEN trig THEN 'up' ELSE 'down' END AS direction, close, sma20
+FROM l WHERE prev IS NOT NULL AND trig <> prev
+"""
