@@ -130,8 +130,12 @@ def return_correlations(spark: SparkSession, base: str, min_obs: int = 20) -> Da
     return out.filter(F.col("n") >= min_obs).select("sector_list", "symbol_a", "symbol_b", "corr", "n")
 
 
-def approx_volume_quantiles(spark: SparkSession, base: str, accuracy: int = 10000) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of daily volume per symbol; exact count."""
+def approx_volume_quantiles(spark: SparkSession, base: str, accuracy: int = 1000) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of daily volume per symbol; exact count.
+
+    ``accuracy`` 1000 bounds the rank error by 0.1% of the count, inside the
+    1% allowed, while each sketch stays small.
+    """
     vols = latest_loads(tables.daily_bars(spark, base), columns=("volume",)).filter(F.col("volume").isNotNull())
     g = vols.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("n"),
@@ -139,7 +143,7 @@ def approx_volume_quantiles(spark: SparkSession, base: str, accuracy: int = 1000
     return g.select("symbol", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
-def approx_return_quantiles_by_sector(spark: SparkSession, base: str, accuracy: int = 10000) -> DataFrame:
+def approx_return_quantiles_by_sector(spark: SparkSession, base: str, accuracy: int = 1000) -> DataFrame:
     """Approximate 5th percentile and median of pooled daily returns per sector list."""
     r = _returns_1y(spark, base).join(_members(spark, base), "symbol")
     g = r.groupBy("sector_list").agg(

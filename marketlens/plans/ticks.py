@@ -57,14 +57,17 @@ def approx_active_symbols_per_session(spark: SparkSession, base: str, rsd: float
 def tick_quality_report(spark: SparkSession, base: str, late_after_s: int = 60) -> DataFrame:
     """Per symbol: duplicate deliveries, late arrivals, missing prices, empty trades, delays.
 
-    Two aggregates: raw rows per symbol, and the de-duplicated ticks per symbol.
+    One scan: a grouped aggregate by seq collapses the copies of each tick
+    (counting them), then a second aggregate by symbol sums the counts.
     """
     ticks = tables.trade_ticks(spark, base)
-    raw = ticks.groupBy("symbol").agg(F.count(F.lit(1)).alias("rows"))
-    u = unique_ticks(ticks)
+    u = ticks.groupBy("seq").agg(
+        F.count(F.lit(1)).alias("copies"),
+        *[F.any_value(c).alias(c) for c in ("symbol", "ts", "price", "size", "recv_ts")])
     delay_us = F.unix_micros("recv_ts") - F.unix_micros("ts")
     u = u.withColumns({"delay_us": delay_us, "delay_ms": F.floor(delay_us / 1000).cast("long")})
     stats = u.groupBy("symbol").agg(
+        F.sum("copies").alias("rows"),
         F.count(F.lit(1)).alias("ticks"),
         F.count(F.when(F.col("delay_us") > late_after_s * 1_000_000, 1)).alias("late_ticks"),
         F.count(F.when(F.col("price").isNull(), 1)).alias("null_price"),
@@ -73,6 +76,5 @@ def tick_quality_report(spark: SparkSession, base: str, late_after_s: int = 60)
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )
-    out = raw.join(stats, "symbol")
-    return out.select("symbol", "rows", (F.col("rows") - F.col("ticks")).alias("duplicate_rows"),
+    return stats.select("symbol", "rows", (F.col("rows") - F.col("ticks")).alias("duplicate_rows"),
                       "ticks", "late_ticks", "null_price", "zero_size", "max_delay_ms", "first_ts", "last_ts")
