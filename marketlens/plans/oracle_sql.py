@@ -1197,3 +1197,32 @@ l AS (SELECT *, lag(trig) OVER (PARTITION BY symbol ORDER BY ts) AS prev FROM t)
 SELECT symbol, ts, CASE WHEN trig THEN 'up' ELSE 'down' END AS direction, close, sma20
 FROM l WHERE prev IS NOT NULL AND trig <> prev
 """
+
+KEY_INSIGHTS_SQL = f"""
+WITH RECURSIVE {SUMMARY_1Y},
+latest AS (SELECT symbol, arg_max(info_json, fetched_at) AS j FROM company_info GROUP BY symbol),
+info AS (
+  SELECT symbol,
+         coalesce(json_valid(j) AND starts_with(ltrim(j), '{{') AND ends_with(rtrim(j), '}}')
+                  AND json_type(j, '$.trailingPE') IS NOT NULL AND json_type(j, '$.trailingPE') <> 'NULL', false) AS va
+  FROM latest
+),
+x AS (
+  SELECT r.*, coalesce(i.va, false) AS valuation_available,
+         CASE WHEN coalesce(r.price > r.sma200, false) THEN 'above' ELSE 'below' END AS position
+  FROM rounded r LEFT JOIN info i USING (symbol)
+)
+SELECT symbol, trend, momentum, rsi, rsi_signal, position,
+       CASE WHEN position = 'above' THEN 'strength' ELSE 'weakness' END AS outlook,
+       valuation_available, support, resistance,
+       [printf('Technical status: the trend is %s and momentum is %s; an RSI of %s reads %s.',
+               trend, momentum, printf('%.2f', rsi), rsi_signal),
+        printf('Price action: the price is %s its 200-bar average, a sign of %s in the longer-term trend.',
+               position, CASE WHEN position = 'above' THEN 'strength' ELSE 'weakness' END),
+        CASE WHEN valuation_available
+             THEN 'Valuation: a P/E ratio is on record, so the valuation figures support a fundamental view.'
+             ELSE 'Valuation: valuation data is missing or incomplete; consult official filings before relying on it.' END,
+        printf('Risk levels: support lies at %s and resistance at %s; use them to place stops and targets.',
+               printf('%.2f', support), printf('%.2f', resistance))] AS insights
+FROM x
+"""
