@@ -103,6 +103,26 @@ def filter_period(bars: DataFrame, period: str = "1y", as_of=None) -> DataFrame:
     return bars.filter(in_period("ts", as_of_col, F.lit(period)))
 
 
+def period_condition(source: DataFrame, period: str, ts: str = "ts") -> Column:
+    """``ts`` within ``period`` ending at the newest ts of ``source``.
+
+    The two bounds come from one small aggregate over ``source`` (a single row
+    reaches the driver) and are applied as literals, so both reach the Parquet
+    scan as pushed filters and skip row groups and partitions outside the period.
+    """
+    check_period(period)
+    newest = F.max(ts)
+    row = source.agg(newest.alias("hi"), period_start(newest, F.lit(period)).alias("lo")).first()
+    t = F.col(ts)
+    if row is None or row.hi is None:
+        return F.lit(False)
+    cond = t <= F.lit(row.hi)
+    if period == "max":
+        return cond
+    lo = F.lit(row.lo)
+    return cond & ((t >= lo) if period == "ytd" else (t > lo))
+
+
 def interval_bucket(ts, interval: str) -> Column:
     """Start of the interval holding ``ts``: ``window`` below a day, ``date_trunc`` above."""
     if interval in CALENDAR_INTERVALS:

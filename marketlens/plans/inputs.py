@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from marketlens.functions.periods import filter_period, newest_ts
+from marketlens.functions.periods import newest_ts, period_condition
 from marketlens.operators.clean import clean_bars
 from marketlens.sources import tables
 
@@ -20,5 +20,11 @@ def as_of(spark: SparkSession, base: str) -> Column:
 
 
 def period_daily(spark: SparkSession, base: str, period: str = "1y") -> DataFrame:
-    """Clean daily bars of ``period`` ending at the newest ts in daily_bars."""
-    return filter_period(clean_daily(spark, base), period, as_of(spark, base))
+    """Clean daily bars of ``period`` ending at the newest ts in daily_bars.
+
+    The period cut is a filter on the grouping key of the de-duplication, so it
+    runs below it, at the scan.
+    """
+    bounds_source = tables.daily_bars(spark, base)
+    raw = tables.daily_bars(spark, base)
+    return clean_bars(raw.filter(period_condition(bounds_source, period)))
