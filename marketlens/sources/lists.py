@@ -64,3 +64,13 @@ def sector_lists(lines: DataFrame) -> DataFrame:
 def listed_symbols(lines: DataFrame) -> DataFrame:
     """Distinct symbols of the symbol lists, whatever their shard."""
     return symbol_lists(lines).select("symbol").distinct()
+
+
+def read_symbol_lists(spark: SparkSession, root: str) -> DataFrame:
+    """Listed symbols with their shard from the ``symbols-<shard>.md`` files under ``root``."""
+    return symbol_lists(read_list_files(spark, root))
+
+
+def read_sector_lists(spark: SparkSession, root: str) -> DataFrame:
+    """(symbol, sector_list) memberships from the ``sector/<name>.md`` files under ``root``."""
+    return sector_lists(read_list_files(spark, root))

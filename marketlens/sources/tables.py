@@ -73,3 +73,10 @@ def read_bars(spark: SparkSession, path: str, fmt: str = "parquet", seq_col: str
     if seq_col is not None:
         df = latest_loads(df, columns=OHLCV, order=seq_col)
     return df.select("symbol", "ts", *OHLCV)
+
+
+def read_company_info(spark: SparkSession, path: str) -> DataFrame:
+    """Provider info snapshots ``(symbol, fetched_at, info_json)`` from a Parquet dataset."""
+    from marketlens.schemas import COMPANY_INFO
+
+    return spark.read.schema(COMPANY_INFO).parquet(path)

@@ -33,3 +33,17 @@ def test_read_bars_names_missing_columns(spark):
     spark.createDataFrame([("X.NS", 1.0)], "symbol string, close double").write.parquet(path)
     with pytest.raises(ValueError, match="found"):
         read_bars(spark, path)
+
+
+def test_list_files_round_trip(spark):
+    # made-up list files in the layout of the ticker lists
+    root = tempfile.mkdtemp()
+    import os
+    os.makedirs(f"{root}/sector")
+    with open(f"{root}/symbols-A.md", "w") as f:
+        f.write("# Symbols Starting with A\n\nSymbols listed with `.NS` suffix.\n\n- ABC.NS\n* abd.ns \r\n- ABC.NS\n")
+    with open(f"{root}/sector/IT.md", "w") as f:
+        f.write("# It\n\nA note.\n\n- ABC.NS\n- XYZ.NS\n")
+    from marketlens.sources.lists import read_sector_lists, read_symbol_lists
+    assert sorted(tuple(r) for r in read_symbol_lists(spark, root).collect()) == [("ABC.NS", "A"), ("ABD.NS", "A")]
+    assert sorted(tuple(r) for r in read_sector_lists(spark, root).collect()) == [("ABC.NS", "IT"), ("XYZ.NS", "IT")]
