@@ -4,16 +4,20 @@ Each micro-batch of loads is merged into the store keyed by (symbol, ts): an
 incoming row replaces the stored one only if its ``load_seq`` is larger.
 That merge is associative, commutative and idempotent, so the final store does
 not depend on how loads are batched or ordered, and re-applying a batch after
-a restart changes nothing. Versions and commits follow ``streaming.tables``.
+a restart changes nothing. The store is split by month of ``ts``: an epoch
+rewrites only the months its loads touch (copy-on-write, see
+``streaming.tables.upsert_by_part``), so a daily load costs one month, not
+the whole history.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.operators.clean import with_nan_as_null
 from marketlens.streaming.signals import read_bar_stream
-from marketlens.streaming.tables import latest_by, read_latest, upsert_versioned
+from marketlens.streaming.tables import latest_by, read_by_part, upsert_by_part
 
 STORE_COLUMNS = ("symbol", "ts", "open", "high", "low", "close", "volume", "exchange", "load_seq", "loaded_at")
 
@@ -25,11 +29,11 @@ def run_bar_store(spark: SparkSession, source: str, out_dir: str, pattern: str |
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         rows = with_nan_as_null(batch.select(*STORE_COLUMNS))
-        upsert_versioned(rows, epoch_id, f"{out_dir}/store", merge)
+        upsert_by_part(rows, epoch_id, f"{out_dir}/store", merge, "month", F.date_format("ts", "yyyy-MM"))
 
     q = (read_bar_stream(spark, source, pattern, max_files).writeStream.foreachBatch(apply)
          .option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
-    return read_latest(spark, f"{out_dir}/store").select(*STORE_COLUMNS)
+    return read_by_part(spark, f"{out_dir}/store").select(*STORE_COLUMNS)

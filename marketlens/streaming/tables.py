@@ -1,9 +1,11 @@
 """Restartable sinks for streaming jobs.
 
-``upsert_versioned`` merges a micro-batch into a keyed table. Every epoch writes
-a complete new version folder and then a commit marker; readers take the newest
-committed version. A restarted epoch rewrites its own version from the previous
-committed one, so applying a batch twice changes nothing.
+``upsert_versioned`` merges a micro-batch into a small keyed table (quotes, VWAP):
+every epoch writes a complete new version folder and then a commit marker;
+readers take the newest committed version. ``upsert_by_part`` does the same
+copy-on-write per part (month) for large tables, rewriting only touched parts.
+A restarted epoch rebuilds its own version from the previous committed one, so
+applying a batch twice changes nothing, and nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -12,12 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def latest_version(spark: SparkSession, table_dir: str, before: int | None = None):
-    """The newest committed version folder, or None; ``before`` limits the epoch.
-
-    Commit markers are folders ``_commits/epoch=<n>``; the newest one below
-    ``before`` is found with one aggregate, returning a single value.
-    """
+def _latest_epoch(spark: SparkSession, table_dir: str, before: int | None = None):
+    """The newest committed epoch below ``before``, found with one aggregate (one value)."""
     try:
         marks = spark.read.parquet(f"{table_dir}/_commits")
     except Exception:
@@ -25,7 +23,13 @@ def latest_version(spark: SparkSession, table_dir: str, before: int | None = Non
     if before is not None:
         marks = marks.filter(F.col("epoch") < before)
     newest = marks.agg(F.max("epoch").alias("e")).first().e
-    return None if newest is None else f"{table_dir}/v={int(newest):012d}"
+    return None if newest is None else int(newest)
+
+
+def latest_version(spark: SparkSession, table_dir: str, before: int | None = None):
+    """The newest committed version folder, or None; ``before`` limits the epoch."""
+    epoch = _latest_epoch(spark, table_dir, before)
+    return None if epoch is None else f"{table_dir}/v={epoch:012d}"
 
 
 def read_latest(spark: SparkSession, table_dir: str, schema=None) -> DataFrame | None:
@@ -70,3 +74,51 @@ def latest_by(keys, order: str):
         best = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), order).alias("_r"))
         return best.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
     return merge
+
+
+def _manifest(spark: SparkSession, table_dir: str, epoch: int) -> DataFrame:
+    return spark.read.parquet(f"{table_dir}/_manifests/epoch={epoch}")
+
+
+def upsert_by_part(batch: DataFrame, epoch_id: int, table_dir: str, merge, part: str, part_expr) -> None:
+    """Copy-on-write upsert of a table split into parts (for example months).
+
+    Only the parts the batch touches are merged and written, into this epoch's
+    version folder; a manifest of (part, path) rows records where every part
+    lives, new parts here and untouched ones in earlier versions. Nothing is
+    deleted, and a restarted epoch rebuilds the same version from the previous
+    committed manifest.
+    """
+    spark = batch.sparkSession
+    rows = batch.withColumn(part, part_expr)
+    touched = rows.select(part).distinct()
+    prev = _latest_epoch(spark, table_dir, before=epoch_id)
+    current = None
+    kept = None
+    if prev is not None:
+        manifest = _manifest(spark, table_dir, prev)
+        paths = [r.path for r in manifest.join(touched, part, "left_semi").select("path").collect()]
+        if paths:
+            current = spark.read.option("recursiveFileLookup", "true").parquet(*paths)
+        kept = manifest.join(touched, part, "left_anti")
+    out = f"{table_dir}/v={epoch_id:012d}"
+    merged = merge(current.drop(part) if current is not None and part in current.columns else current,
+                   rows.drop(part))
+    merged.withColumn(part, part_expr).write.mode("overwrite").partitionBy(part).parquet(out)
+    fresh = touched.withColumn("path", F.concat(F.lit(f"{out}/{part}="), F.col(part)))
+    entries = fresh if kept is None else kept.unionByName(fresh)
+    entries.write.mode("overwrite").parquet(f"{table_dir}/_manifests/epoch={int(epoch_id)}")
+    mark = spark.createDataFrame([(True,)], "ok boolean")
+    mark.write.mode("overwrite").parquet(f"{table_dir}/_commits/epoch={int(epoch_id)}")
+
+
+def read_by_part(spark: SparkSession, table_dir: str, schema=None) -> DataFrame | None:
+    """The table as of the newest committed manifest (one path per part)."""
+    epoch = _latest_epoch(spark, table_dir)
+    if epoch is None:
+        return None
+    paths = [r.path for r in _manifest(spark, table_dir, epoch).select("path").collect()]
+    reader = spark.read.option("recursiveFileLookup", "true")
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(*paths)
