@@ -58,9 +58,15 @@ def test_bar_store_is_order_free_and_idempotent(spark):
     land = tempfile.mkdtemp()
     d = [T0.date() + dt.timedelta(days=k) for k in (0, 30, 70)]
     _land(loads, land, [(d[1], d[2]), (d[0], d[1])])
-    store = bar_store.run_bar_store(spark, land, tempfile.mkdtemp(), "*.parquet", 1)
+    out = tempfile.mkdtemp()
+    store = bar_store.run_bar_store(spark, land, out, "*.parquet", 1)
     direct = bar_store.latest_by(("symbol", "ts"), "load_seq")(None, loads)
     assert sorted(store.collect()) == sorted(direct.select(*store.columns).collect())
+    # the second load touched January only, so February stays in the first version
+    manifests = spark.read.parquet(f"{out}/store/_manifests")
+    last = manifests.filter(F.col("epoch") == manifests.agg(F.max("epoch")).first()[0])
+    where = {r.month: r.path.split("/v=")[1].split("/")[0] for r in last.collect()}
+    assert set(where) == {"2024-01", "2024-02"} and where["2024-01"] != where["2024-02"]
 
 
 def test_tick_bars_stream_equals_batch(spark, tiny):
