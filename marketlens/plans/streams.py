@@ -6,6 +6,7 @@ and returns the table the stream maintains.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.session import new_work_dir
 from marketlens.streaming import bar_store, signals, ticks
@@ -29,7 +30,8 @@ def stream_latest_quotes(spark: SparkSession, base: str) -> DataFrame:
 def stream_intraday_vwap(spark: SparkSession, base: str) -> DataFrame:
     """Running VWAP, volume and trade count per symbol and session."""
     stream = ticks.vwap_stream(ticks.read_tick_stream(spark, base, TICKS))
-    return ticks.run_upserting(spark, stream, new_work_dir(spark, "stream_intraday_vwap"), ["symbol", "session"])
+    return ticks.run_upserting(spark, stream, new_work_dir(spark, "stream_intraday_vwap"), ["symbol", "session"],
+                               part_expr=F.date_format("session", "yyyy-MM-dd"))
 
 
 def stream_clean_ticks(spark: SparkSession, base: str) -> DataFrame:

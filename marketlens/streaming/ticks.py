@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.ticks import tick_bars
 from marketlens.schemas import TRADE_TICKS
-from marketlens.streaming.tables import read_latest, replace_by_key, upsert_versioned
+from marketlens.streaming.tables import read_by_part, read_latest, replace_by_key, upsert_by_part, upsert_versioned
 
 ARRIVAL_SLACK = "1 hour"
 
@@ -130,17 +130,26 @@ def vwap_stream(ticks: DataFrame) -> DataFrame:
                     "volume", "trades", "first_ts", "last_ts")
 
 
-def run_upserting(spark: SparkSession, stream: DataFrame, out_dir: str, keys) -> DataFrame:
-    """Run an update-mode aggregate to completion, upserting each epoch by ``keys``."""
+def run_upserting(spark: SparkSession, stream: DataFrame, out_dir: str, keys, part_expr=None) -> DataFrame:
+    """Run an update-mode aggregate to completion, upserting each epoch by ``keys``.
+
+    With ``part_expr`` (for example the session day) the table is kept
+    copy-on-write per part, so an epoch rewrites only the parts it updates.
+    """
     merge = replace_by_key(keys)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        upsert_versioned(batch, epoch_id, f"{out_dir}/table", merge)
+        if part_expr is None:
+            upsert_versioned(batch, epoch_id, f"{out_dir}/table", merge)
+        else:
+            upsert_by_part(batch, epoch_id, f"{out_dir}/table", merge, "part", part_expr)
 
     q = (stream.writeStream.outputMode("update").foreachBatch(apply)
          .option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(availableNow=True).start())
     _run(q)
-    return read_latest(spark, f"{out_dir}/table")
+    if part_expr is None:
+        return read_latest(spark, f"{out_dir}/table")
+    return read_by_part(spark, f"{out_dir}/table")
 
 
 def clean_ticks_stream(ticks: DataFrame) -> DataFrame:
