@@ -23,7 +23,9 @@ def build_session(app: str = "marketlens", master: str | None = None,
     On a cluster, give ``shuffle_partitions`` a generous value (several times
     the executor cores); AQE then coalesces shuffle partitions towards 128 MB,
     splits skewed join partitions, and broadcasts a join side only when its
-    runtime size is under 32 MB.
+    runtime size is under 32 MB. Streaming state lives in RocksDB, off the JVM
+    heap, so large de-duplication and aggregation state spills to local disk
+    and is checkpointed incrementally.
     """
     builder = SparkSession.builder.appName(app)
     for k, v in (conf or {}).items():
@@ -37,6 +39,8 @@ def build_session(app: str = "marketlens", master: str | None = None,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
         .config("spark.sql.autoBroadcastJoinThreshold", "32m")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
