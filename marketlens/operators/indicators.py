@@ -39,12 +39,23 @@ SUMMARY_FIELDS = (
 def compute_indicators(bars: DataFrame, key: str = "symbol", order: str = "ts") -> DataFrame:
     """Bars plus the 15 indicator columns, one row per bar.
 
-    Plan: one shuffle by symbol feeds the native windows; the EMA pass reuses
-    that partitioning and only re-sorts.
+    Plan: one shuffle by symbol and one sort feed the native windows; the pandas
+    EMA pass reuses that partitioning (an EMA pass placed first would force a
+    second shuffle for the windows). Only the window results cross into
+    Python; the bands and the trigger are projected after it.
     """
     base = bars.select(key, order, "open", "high", "low", "close", "volume")
-    ind = add_core_indicators(base, order=order, key=key)
-    ind = add_ema(ind, key=key, order=order)
+    windows = add_core_indicators(base, order=order, key=key).select(
+        key, order, "open", "high", "low", "close", "volume",
+        "sma20", "sma50", "sma100", "sma200", "rsi", "bb_sd", "atr", "vol_ma20", "vol_ma50")
+    ind = add_ema(windows, key=key, order=order)
+    mid, sd = F.col("sma20"), F.col("bb_sd")
+    ind = ind.withColumns({
+        "bb_middle": mid,
+        "bb_upper": mid + 2 * sd,
+        "bb_lower": mid - 2 * sd,
+        "trigger": F.coalesce(F.col("close") > mid, F.lit(False)),
+    })
     return ind.select(key, order, "open", "high", "low", "close", "volume", *INDICATOR_COLUMNS)
 
 
