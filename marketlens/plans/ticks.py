@@ -39,10 +39,13 @@ def intraday_indicators(spark: SparkSession, base: str, interval: str = "5m") ->
     not reset and empty buckets are not filled.
     """
     bars = resample_ticks_to_bars(spark, base, interval)
-    ind = add_core_indicators(bars, order="bucket", smas=(20,), volume=False)
-    ind = add_ema(ind, order="bucket")
+    windows = add_core_indicators(bars, order="bucket", smas=(20,), volume=False).select(
+        "symbol", "bucket", "close", "sma20", "rsi", "bb_sd")
+    ind = add_ema(windows, order="bucket")
+    mid, sd = F.col("sma20"), F.col("bb_sd")
     return ind.select("symbol", "bucket", "close", "sma20", "rsi", "macd", "macd_signal",
-                      "bb_upper", "bb_lower", "trigger")
+                      (mid + 2 * sd).alias("bb_upper"), (mid - 2 * sd).alias("bb_lower"),
+                      F.coalesce(F.col("close") > mid, F.lit(False)).alias("trigger"))
 
 
 def approx_active_symbols_per_session(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
