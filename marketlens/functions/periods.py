@@ -30,6 +30,7 @@ def _col(c) -> Column:
 
 
 def is_valid_period(period) -> Column:
+    """True for <n>d, <n>mo, <n>y with n >= 1, ytd and max; false otherwise, NULL included."""
     p = _col(period)
     n = F.regexp_extract(p, PERIOD_PATTERN, 1)
     counted = p.rlike(PERIOD_PATTERN) & (n.try_cast("int") >= 1)
@@ -37,6 +38,7 @@ def is_valid_period(period) -> Column:
 
 
 def is_valid_interval(interval) -> Column:
+    """True for <n>m and <n>h with n >= 1, 1d, 1wk, 1mo and 3mo; false otherwise."""
     i = _col(interval)
     n = F.regexp_extract(i, r"^([0-9]+)(m|h)$", 1)
     intraday = i.rlike(r"^([0-9]+)(m|h)$") & (n.try_cast("int") >= 1)
@@ -44,6 +46,7 @@ def is_valid_interval(interval) -> Column:
 
 
 def is_intraday(interval) -> Column:
+    """True for intervals under a day (<n>m, <n>h)."""
     return _col(interval).rlike(r"^([0-9]+)(m|h)$")
 
 
@@ -76,6 +79,7 @@ def in_period(ts, as_of, period) -> Column:
 
 
 def check_period(period: str) -> str:
+    """Return ``period`` if it is a valid period literal, else raise ``ValueError``."""
     m = re.fullmatch(PERIOD_PATTERN, period or "")
     if period in ("ytd", "max") or (m and int(m.group(1)) >= 1):
         return period

@@ -70,6 +70,7 @@ def long_term_position(price="price", sma200="sma200") -> Column:
 
 
 def position_outlook(position="position") -> Column:
+    """'strength' above the 200-bar average, 'weakness' otherwise."""
     return F.when(_col(position) == "above", "strength").otherwise("weakness")
 
 

@@ -49,6 +49,7 @@ def latest_loads(raw: DataFrame, columns=OHLCV, order: str = "load_seq") -> Data
 
 
 def with_nan_as_null(df: DataFrame, columns=PRICES) -> DataFrame:
+    """NaN prices read as NULL in every price column present."""
     return df.withColumns({c: nan_to_null(c) for c in columns if c in df.columns})
 
 

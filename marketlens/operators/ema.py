@@ -26,6 +26,7 @@ ship_with_tasks(__name__)
 
 
 def alpha(span: int) -> float:
+    """Smoothing factor 2 / (span + 1)."""
     return 2.0 / (span + 1)
 
 

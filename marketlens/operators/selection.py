@@ -65,6 +65,7 @@ def with_fundamentals(features: DataFrame, fundamentals: DataFrame) -> DataFrame
 
 
 def complete(df: DataFrame, cols=FEATURES) -> DataFrame:
+    """Rows with every feature present and not NaN."""
     ok = F.lit(True)
     for c in cols:
         ok = ok & F.col(c).isNotNull() & ~F.isnan(c)

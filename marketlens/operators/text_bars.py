@@ -22,11 +22,13 @@ RAW_COLUMNS = ("symbol", "date", "open", "high", "low", "close", "volume", "sour
 
 
 def parse_decimal(c) -> Column:
+    """A trimmed plain decimal as double; NULL for anything else (commas, letters, NaN, empty)."""
     x = strip_ws(c)
     return F.when(x.rlike(DECIMAL), x.try_cast("double"))
 
 
 def parse_whole(c) -> Column:
+    """A trimmed whole number as long; a fraction of zeros is allowed, any other fraction gives NULL."""
     x = strip_ws(c)
     return F.when(x.rlike(WHOLE), F.regexp_extract(x, r"^(-?[0-9]+)", 1).try_cast("long"))
 

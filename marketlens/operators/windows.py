@@ -31,6 +31,7 @@ def full(agg, c, frame, n: int) -> Column:
 
 
 def full_mean(c, n: int, order: str = "ts", key: str = "symbol") -> Column:
+    """Mean of the last n values, NULL unless all n are present."""
     return full(F.avg, c, trailing(n, order, key), n)
 
 

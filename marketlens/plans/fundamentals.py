@@ -10,6 +10,7 @@ from marketlens.sources import lists, tables
 
 
 def latest_info(spark: SparkSession, base: str) -> DataFrame:
+    """Each symbol's latest provider record."""
     return fu.latest_snapshot(tables.company_info(spark, base))
 
 

@@ -13,6 +13,7 @@ from marketlens.schemas import TABLES
 
 
 def table_path(base: str, name: str) -> str:
+    """Path of input table ``name`` under folder ``base``."""
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
@@ -26,26 +27,32 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def daily_bars(spark: SparkSession, base: str) -> DataFrame:
+    """Daily bar loads, every load of every (symbol, ts)."""
     return read_table(spark, base, "daily_bars")
 
 
 def trade_ticks(spark: SparkSession, base: str) -> DataFrame:
+    """Trade ticks in arrival order, duplicate deliveries included."""
     return read_table(spark, base, "trade_ticks")
 
 
 def company_info(spark: SparkSession, base: str) -> DataFrame:
+    """Provider info snapshots."""
     return read_table(spark, base, "company_info")
 
 
 def list_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Lines of the ticker list files."""
     return read_table(spark, base, "list_lines")
 
 
 def bar_text_rows(spark: SparkSession, base: str) -> DataFrame:
+    """All-text bar uploads."""
     return read_table(spark, base, "bar_text_rows")
 
 
 def analysis_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Logged analysis requests as typed."""
     return read_table(spark, base, "analysis_requests")
 
 

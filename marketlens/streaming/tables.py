@@ -33,6 +33,7 @@ def latest_version(spark: SparkSession, table_dir: str, before: int | None = Non
 
 
 def read_latest(spark: SparkSession, table_dir: str, schema=None) -> DataFrame | None:
+    """The newest committed version of a whole-table upsert, or None."""
     path = latest_version(spark, table_dir)
     if path is None:
         return None
