@@ -27,18 +27,8 @@ def symbol_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sector_membership_overlap(spark: SparkSession, base: str) -> DataFrame:
-    """Symbols shared by each pair of sector lists.
-
-    A self-join on symbol pairs up the lists of one symbol; a symbol sits in a
-    handful of lists, so it yields at most C(lists per symbol, 2) rows, and the
-    pair counts are then aggregated with a map-side combine.
-    """
-    m = load_sector_members(spark, base)
-    a, b = m.alias("a"), m.alias("b")
-    pairs = a.join(b, (F.col("a.symbol") == F.col("b.symbol"))
-                   & (F.col("a.sector_list") < F.col("b.sector_list")))
-    return pairs.groupBy(F.col("a.sector_list").alias("sector_a"),
-                         F.col("b.sector_list").alias("sector_b")).agg(F.count("*").alias("shared"))
+    """Symbols shared by each pair of sector lists."""
+    return lists.list_overlap(load_sector_members(spark, base))
 
 
 def usable_bar_symbols(spark: SparkSession, base: str) -> DataFrame:

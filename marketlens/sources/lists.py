@@ -74,3 +74,22 @@ def read_symbol_lists(spark: SparkSession, root: str) -> DataFrame:
 def read_sector_lists(spark: SparkSession, root: str) -> DataFrame:
     """(symbol, sector_list) memberships from the ``sector/<name>.md`` files under ``root``."""
     return sector_lists(read_list_files(spark, root))
+
+
+def list_overlap(members: DataFrame, item: str = "symbol", group: str = "sector_list") -> DataFrame:
+    """(sector_a, sector_b, shared): items common to each pair of groups, a < b.
+
+    Items are first grouped by their exact set of groups, so the group pairs
+    are generated once per distinct combination (weighted by how many items
+    have it) rather than once per item, and no rows are joined pairwise.
+    """
+    sets = members.groupBy(item).agg(F.array_sort(F.collect_set(group)).alias("lists"))
+    combos = sets.filter(F.size("lists") >= 2).groupBy("lists").agg(F.count(F.lit(1)).alias("n"))
+    last = F.size("lists") - 1
+    pairs = F.flatten(F.transform(
+        F.sequence(F.lit(0), last - 1),
+        lambda i: F.transform(F.sequence(i + 1, last),
+                              lambda j: F.struct(F.col("lists")[i].alias("a"), F.col("lists")[j].alias("b")))))
+    exploded = combos.select("n", F.explode(pairs).alias("p"))
+    return exploded.groupBy(F.col("p.a").alias("sector_a"), F.col("p.b").alias("sector_b")).agg(
+        F.sum("n").alias("shared"))

@@ -23,3 +23,14 @@ def test_bullets_and_shards(spark):
     assert syms == {("ABC.NS", "A"), ("A-1.NS", "A"), ("3M.NS", "0-9")}
     secs = {(r.symbol, r.sector_list) for r in lists.sector_lists(lines).collect()}
     assert secs == {("ABC.NS", "IT"), ("ABC.NS", "real_estate")}
+
+
+def test_list_overlap_counts_each_pair(spark):
+    # made-up memberships: two symbols in the same three lists, one in four
+    rows = [("A.NS", x) for x in ("IT", "power", "renewables")] + \
+           [("B.NS", x) for x in ("IT", "power", "renewables")] + \
+           [("C.NS", x) for x in ("IT", "power", "renewables", "defence")] + [("D.NS", "IT")]
+    m = spark.createDataFrame(rows, "symbol string, sector_list string")
+    got = {(r.sector_a, r.sector_b): r.shared for r in lists.list_overlap(m).collect()}
+    assert got == {("IT", "power"): 3, ("IT", "renewables"): 3, ("power", "renewables"): 3,
+                   ("IT", "defence"): 1, ("defence", "power"): 1, ("defence", "renewables"): 1}
