@@ -13,7 +13,7 @@ from marketlens.operators.bars import last_n_bars
 from marketlens.operators.clean import latest_loads
 from marketlens.operators.windows import change_pct, with_prev_close, with_price_means
 from marketlens.plans.fundamentals import load_company_fundamentals
-from marketlens.plans.inputs import clean_daily, period_daily
+from marketlens.plans.inputs import as_of, clean_daily, period_daily
 from marketlens.sources import lists, tables
 
 
@@ -246,3 +246,27 @@ def fund_benchmark_tracking(spark: SparkSession, base: str) -> DataFrame:
     total = g.select(F.sum("inv_vol")).scalar()
     weight = F.coalesce(F.col("inv_vol") / total, F.lit(0.0))
     return g.withColumn("suggested_weight", weight).drop("inv_vol")
+
+
+def sector_rotation(spark: SparkSession, base: str) -> DataFrame:
+    """Sector lists ranked by equal-weight basket momentum over 1, 3 and 6 months.
+
+    Our definition. Returns of the last six months' bars (each against the
+    previous bar in that window) are averaged per sector list and date into a
+    basket return; momentum over a period is the compounded basket return on
+    the dates ending at the newest ts of daily_bars. rank_3mo orders the lists
+    by 3-month momentum, strongest first (ties share a rank). The ranking holds
+    one row per sector list.
+    """
+    r = risk.with_returns(period_daily(spark, base, "6mo").select("symbol", "ts", "close"))
+    r = r.filter(F.col("r").isNotNull()).select("symbol", "ts", "r")
+    basket = r.join(_members(spark, base), "symbol").groupBy("sector_list", "ts").agg(F.avg("r").alias("rb"))
+    basket = basket.withColumn("as_of", as_of(spark, base))
+
+    def momentum(months: int):
+        inside = F.col("ts") > F.col("as_of") - F.make_ym_interval(F.lit(0), F.lit(months))
+        return (F.product(F.when(inside, 1 + F.col("rb"))) - 1).alias(f"mom_{months}mo")
+
+    g = basket.groupBy("sector_list").agg(F.count(F.lit(1)).alias("days"), momentum(1), momentum(3), momentum(6))
+    ranked = g.withColumn("rank_3mo", F.rank().over(Window.orderBy(F.col("mom_3mo").desc_nulls_last())))
+    return ranked.select("sector_list", "days", "mom_1mo", "mom_3mo", "mom_6mo", F.col("rank_3mo").cast("long"))

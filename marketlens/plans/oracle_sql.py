@@ -1226,3 +1226,23 @@ SELECT symbol, trend, momentum, rsi, rsi_signal, position,
                printf('%.2f', support), printf('%.2f', resistance))] AS insights
 FROM x
 """
+
+SECTOR_ROTATION_SQL = f"""
+WITH {CLEAN_BARS}, {SECTOR_MEMBERS},
+as_of AS (SELECT max(ts) AS a FROM daily_bars),
+kept AS (SELECT bars.* FROM bars, as_of WHERE ts > a - INTERVAL 6 MONTH AND ts <= a),
+r AS (SELECT symbol, ts, CASE WHEN lag(close) OVER w <> 0 THEN close / lag(close) OVER w - 1 END AS r
+      FROM kept WINDOW w AS (PARTITION BY symbol ORDER BY ts)),
+basket AS (SELECT m.sector_list, r.ts, avg(r.r) AS rb FROM r JOIN members m USING (symbol)
+           WHERE r.r IS NOT NULL GROUP BY 1, 2),
+g AS (
+  SELECT sector_list, count(*) AS days,
+         product(CASE WHEN ts > a - INTERVAL 1 MONTH THEN 1 + rb END) - 1 AS mom_1mo,
+         product(CASE WHEN ts > a - INTERVAL 3 MONTH THEN 1 + rb END) - 1 AS mom_3mo,
+         product(CASE WHEN ts > a - INTERVAL 6 MONTH THEN 1 + rb END) - 1 AS mom_6mo
+  FROM basket, as_of GROUP BY sector_list
+)
+SELECT sector_list, days, mom_1mo, mom_3mo, mom_6mo,
+       rank() OVER (ORDER BY mom_3mo DESC NULLS LAST) AS rank_3mo
+FROM g
+"""
