@@ -36,3 +36,9 @@ def test_snapshot_limits_each_symbol_before_the_windows(spark, small, capsys):
 def test_breadth_prunes_columns(spark, small, capsys):
     text = plan(market.market_breadth_daily(spark, small), capsys)
     assert "ReadSchema: struct<symbol:string,ts:timestamp,close:double,load_seq:bigint>" in text
+
+
+def test_period_bounds_reach_the_scan(spark, small, capsys):
+    text = plan(signals.summarize_signals(spark, small), capsys)
+    pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", text)
+    assert any("GreaterThan(ts," in p and "LessThanOrEqual(ts," in p for p in pushed)
