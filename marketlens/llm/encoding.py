@@ -12,8 +12,16 @@ from pyspark.sql import Column, DataFrame, functions as F
 from marketlens.llm.bpe import ByteLevelBpe, PieceCounter
 from marketlens.llm.texts import slices
 
-#: One tokenizer per Python worker and definition, so that what it remembers serves all tasks.
-_encoder, _counter = lru_cache(1)(ByteLevelBpe), lru_cache(1)(PieceCounter)
+
+@lru_cache(1)
+def _encoder(definition: str) -> ByteLevelBpe:
+    """One tokenizer per Python worker, so that the words it remembers serve all tasks."""
+    return ByteLevelBpe(definition)
+
+
+@lru_cache(1)
+def _counter(model: bytes) -> PieceCounter:
+    return PieceCounter(model)
 
 
 def _whole(value: Column | str) -> Column:
