@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from marketlens.llm import contamination, encoding, jaccard, language, suffixes
+from marketlens.llm import contamination, encoding, jaccard, language, quality, suffixes
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -52,3 +52,8 @@ def find_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items that documents hold, word for word or slightly edited."""
     return contamination.find_items(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def judge_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality counts of every document and whether it is kept."""
+    return quality.judge_quality(table(spark, tables_dir, "documents"))
