@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from marketlens.llm import contamination, encoding, jaccard, language, quality, suffixes
+from marketlens.llm import contamination, encoding, jaccard, language, licences, quality, suffixes
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -57,3 +57,8 @@ def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def judge_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts of every document and whether it is kept."""
     return quality.judge_quality(table(spark, tables_dir, "documents"))
+
+
+def scan_document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and notices of every document."""
+    return licences.scan_licences(table(spark, tables_dir, "documents"))
