@@ -14,11 +14,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from marketlens.llm.graph import connected_components, saved
 from marketlens.llm.texts import shingle_spans, slices, span_hashes, words
 
+#: Columns of a set's sketch: for each of 256 classes of shingles, whether the set holds an odd number of them.
+SKETCH = [f"sketch{i}" for i in range(4)]
+
 #: Shingles are counted in this many hashed buckets: a table of this size, not of the corpus's, orders them.
 COUNT_BUCKETS = 1 << 18
 
@@ -40,6 +43,17 @@ def _sets(texts: pa.Array, size: int, counts: np.ndarray | None) -> tuple[np.nda
     return keys[new], np.searchsorted(text[new], np.arange(len(texts) + 1))
 
 
+def _sketches(keys: np.ndarray, n: np.ndarray, least: int) -> list[np.ndarray]:
+    """The sketch columns of sets with ``n`` shingles each; 0 for sets of under ``least``."""
+    large = n >= least
+    number = np.repeat(np.cumsum(large) - 1, n)
+    some = np.repeat(large, n)
+    odd = np.bincount(number[some] * 256 + (keys[some] & np.uint64(255)).astype(np.int64), minlength=256 * int(large.sum())) & 1
+    out = np.zeros((len(n), len(SKETCH)), np.int64)
+    out[large] = np.packbits(odd.astype(bool).reshape(-1, 256), axis=1).view(np.int64)
+    return list(out.T.copy())
+
+
 def _list_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values.astype(np.int64), pa.int64()))
 
@@ -60,6 +74,12 @@ def _shingle_frequencies(docs: DataFrame, size: int) -> np.ndarray:
     return out
 
 
+def _may_match(n1: str, pos1: str, n2: str, pos2: str, percent: int) -> Column:
+    """Sizes and places of a shared shingle that leave enough room for the common part."""
+    return F.expr(f"100 * least({n1}, {n2}) >= {percent} * greatest({n1}, {n2}) and "
+                  f"{100 + percent} * least({n1} - {pos1}, {n2} - {pos2}) >= {percent} * ({n1} + {n2})")
+
+
 def jaccard_components(docs: DataFrame, shingle_words: int = 3, percent: int = 90, id_column: str = "doc_id",
                        text_column: str = "text") -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of at least ``percent`` / 100.
@@ -88,48 +108,55 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 3, percent: int = 9
             long = np.where(n >= smallest, n - (-(-percent * n // 100)) + 1, 0)
             offsets = np.r_[0, np.cumsum(long)]
             prefix = keys[np.repeat(at[:-1] - offsets[:-1], long) + np.arange(offsets[-1])]
-            yield pa.RecordBatch.from_arrays([batch["doc"], pa.array(n, pa.int64()), *(pa.array(s.view(np.int64)) for s in sums),
-                                              _list_array(prefix, offsets)], ["doc", "n", "sum1", "sum2", "prefix"])
+            yield pa.RecordBatch.from_arrays([batch["doc"], pa.array(n, pa.int64()), *(pa.array(s.view(np.int64)) for s in sums), _list_array(prefix, offsets),
+                                              *map(pa.array, _sketches(keys, n, smallest))], ["doc", "n", "sum1", "sum2", "prefix", *SKETCH])
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             yield pa.RecordBatch.from_arrays([batch["doc"], _list_array(*_sets(batch["text"], shingle_words, shared.value))], ["doc", "shingles"])
 
-    seen = saved(docs.mapInArrow(summarise, "doc long, n long, sum1 long, sum2 long, prefix array<long>"), "shingle-sets")
+    seen = saved(docs.mapInArrow(summarise, "doc long, n long, sum1 long, sum2 long, prefix array<long>, " + ", ".join(f"{c} long" for c in SKETCH)), "shingle-sets")
     equal = ["n", "sum1", "sum2"]
     distinct = saved(seen.where("n > 0").groupBy(*equal).agg(F.min("doc").alias("node"), F.count("*").alias("copies")), "distinct-sets")
 
     # Groups: sets of one size and prefix, known by their first member.
-    nodes = (seen.where(f"n >= {smallest}").select(F.col("doc").alias("node"), "n", "prefix", F.xxhash64("prefix").alias("start"))
-             .join(distinct.select("node", "copies"), "node"))
-    nodes = saved(nodes, "nodes")
-    groups = nodes.groupBy("n", "start").agg(F.min("node").alias("group"), F.count("*").alias("size"))
-    members = saved(nodes.select("node", "n", "start").join(groups.where("size > 1"), ["n", "start"]).select("group", "node"), "group-members").where("node <> group")
-    postings = (nodes.join(members.select("node"), "node", "left_anti")
-                .select("node", F.col("n").cast("int").alias("n"), "copies", F.posexplode("prefix").alias("pos", "token")))
+    starts = seen.where(f"n >= {smallest}").select(F.col("doc").alias("node"), "n", F.xxhash64("prefix").alias("start"), *SKETCH)
+    nodes = saved(starts.join(distinct.select("node", "copies"), "node"), "nodes")
+    groups = nodes.groupBy("n", "start").agg(F.min("node").alias("group"), F.count("*").alias("size")).where("size > 1")
+    members = saved(nodes.join(groups, ["n", "start"]).where("node <> group").select("group", "node"), "group-members")
+
+    # Only shingles at the start of two different sets matter; they are found before anything else is moved.
+    postings = seen.select(F.col("doc").alias("node"), F.col("n").cast("int").alias("n"), "sum1", F.posexplode("prefix").alias("pos", "token"))
+    common = postings.groupBy("token").agg(F.min("sum1").alias("low"), F.max("sum1").alias("high")).where("low < high").select("token")
+    met = postings.drop("sum1").join(common, "token")
+    met = saved(met.join(nodes.select("node", "copies").join(members.select("node"), "node", "left_anti"), "node"), "shared-shingles")
 
     # In each list of groups that share a shingle, all are compared with one: the set with the most copies.
     order = F.col("copies") * (1 << 32) + F.pmod(F.xxhash64("node"), F.lit(1 << 32))
-    pivots = (postings.groupBy("token").agg(F.count("*").alias("found"), *(F.max_by(c, order).alias(f"pivot_{c}") for c in ("node", "n", "pos")))
-              .where("found > 1").drop("found"))
-    met = saved(postings.drop("copies").join(pivots, "token"), "shared-shingles")
-    needed = met.select("node").union(members.select("node")).union(members.select("group")).distinct()
-    sets = saved(docs.join(needed, docs["doc"] == needed["node"], "left_semi").mapInArrow(full_sets, "doc long, shingles array<long>"), "compared-sets")
+    pivots = met.groupBy("token").agg(*(F.max_by(c, order).alias(f"pivot_{c}") for c in ("node", "n", "pos")))
+    near = met.join(pivots, "token").where("node <> pivot_node").where(_may_match("n", "pos", "pivot_n", "pivot_pos", percent))
+    near = near.select(F.col("pivot_node").alias("a"), F.col("node").alias("b")).union(members.select(F.col("group").alias("a"), F.col("node").alias("b")))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        """Of the pairs (a, b), those that are similar enough."""
-        left = pairs.distinct().join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("of_b")), "b")
+        """Of the pairs (a, b), those that are similar enough; texts are read again only for pairs whose sketches allow it.
+
+        Each shingle that only one of two sets holds changes one bit between their sketches at most.
+        """
+        pairs = pairs.distinct()
+        for end in ("b", "a"):
+            pairs = pairs.join(nodes.select(F.col("node").alias(end), F.col("n").alias(f"n_{end}"), *(F.col(c).alias(f"{c}_{end}") for c in SKETCH)), end)
+        differ = sum((F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in SKETCH), F.lit(0))
+        pairs = saved(pairs.where((100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).select("a", "b"), "pairs")
+        if pairs.isEmpty():
+            return pairs
+        needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        sets = saved(docs.join(needed, docs["doc"] == needed["node"], "left_semi").mapInArrow(full_sets, "doc long, shingles array<long>"), "compared-sets")
+        left = pairs.join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("of_b")), "b")
         both = left.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("of_a")), "a")
         common = F.size(F.array_intersect("of_a", "of_b"))
         return both.where(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
 
-    def may_match(n1: str, pos1: str, n2: str, pos2: str) -> F.Column:
-        """Sizes and places of a shared shingle that leave enough room for the common part."""
-        return F.expr(f"100 * least({n1}, {n2}) >= {percent} * greatest({n1}, {n2}) and "
-                      f"{100 + percent} * least({n1} - {pos1}, {n2} - {pos2}) >= {percent} * ({n1} + {n2})")
-
-    near = met.where("node <> pivot_node").where(may_match("n", "pos", "pivot_n", "pivot_pos")).select(F.col("pivot_node").alias("a"), F.col("node").alias("b"))
-    links = saved(verified(near.union(members.select(F.col("group").alias("a"), F.col("node").alias("b")))), "links")
+    links = saved(verified(near), "links")
     linked = saved(connected_components(links), "linked")
 
     # The rest: groups opened, and only sets compared that are not linked yet.
@@ -139,7 +166,7 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 3, percent: int = 9
     apart = opened.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("token")
     opened = saved(opened.join(apart, "token"), "not-linked")
     other = opened.select("token", *(F.col(c).alias(f"{c}2") for c in ("pos", "n", "node", "part")))
-    rest = opened.join(other, "token").where("node < node2 and part <> part2").where(may_match("n", "pos", "n2", "pos2"))
+    rest = opened.join(other, "token").where("node < node2 and part <> part2").where(_may_match("n", "pos", "n2", "pos2", percent))
     more = saved(verified(rest.select(F.col("node").alias("a"), F.col("node2").alias("b"))), "links")
     if not more.isEmpty():
         linked = connected_components(links.union(more))
