@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from marketlens.llm import contamination, encoding, jaccard, language, licences, quality, suffixes
+from marketlens.llm import contamination, encoding, jaccard, language, licences, quality, suffixes, wrappers
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -62,3 +62,8 @@ def judge_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence phrases and notices of every document."""
     return licences.scan_licences(table(spark, tables_dir, "documents"))
+
+
+def extract_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return wrappers.extract_main_text(table(spark, tables_dir, "pages"))
