@@ -9,7 +9,7 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i i
              "strong sub sup svg time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements without text of the page.
-SILENT = set("head script style noscript template svg math iframe object canvas audio video select option textarea button".split())
+SILENT = set("head title script style noscript template svg math iframe object canvas audio video select option textarea button".split())
 #: Start tags that end an open element of the same kind, up to the element that may hold several.
 SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 HOLDERS = set("ul ol dl table tbody thead tfoot article section main div aside nav header footer blockquote body form figure details".split())
