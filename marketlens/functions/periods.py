@@ -29,11 +29,16 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _count(number: Column) -> Column:
+    """The count of a period or interval; 999,999,999 for longer numbers, NULL for none."""
+    return F.when(F.length(F.ltrim(number, F.lit("0"))) > 9, F.lit(999_999_999)).otherwise(number.try_cast("int"))
+
+
 def is_valid_period(period) -> Column:
     """True for <n>d, <n>mo, <n>y with n >= 1, ytd and max; false otherwise, NULL included."""
     p = _col(period)
     n = F.regexp_extract(p, PERIOD_PATTERN, 1)
-    counted = p.rlike(PERIOD_PATTERN) & (n.try_cast("int") >= 1)
+    counted = p.rlike(PERIOD_PATTERN) & (_count(n) >= 1)
     return F.coalesce(counted | p.isin("ytd", "max"), F.lit(False))
 
 
@@ -53,16 +58,17 @@ def is_intraday(interval) -> Column:
 def period_start(as_of, period) -> Column:
     """Exclusive lower bound of the period; for ``ytd`` the inclusive 1 January.
 
-    NULL for ``max`` (no bound) and for an invalid period.
+    NULL for ``max`` (no bound) and for an invalid period. A count that reaches
+    back over 2,000 years is cut to that, which leaves out no bar.
     """
     a, p = _col(as_of), _col(period)
-    n = F.regexp_extract(p, PERIOD_PATTERN, 1).try_cast("int")
+    n = _count(F.regexp_extract(p, PERIOD_PATTERN, 1))
     unit = F.regexp_extract(p, PERIOD_PATTERN, 2)
     return (
         F.when(p == "ytd", F.date_trunc("year", a))
-        .when(unit == "d", a - F.make_dt_interval(n))
-        .when(unit == "mo", a - F.make_ym_interval(F.lit(0), n))
-        .when(unit == "y", a - F.make_ym_interval(n, F.lit(0)))
+        .when(unit == "d", a - F.make_dt_interval(F.least(n, F.lit(730_000))))
+        .when(unit == "mo", a - F.make_ym_interval(F.lit(0), F.least(n, F.lit(24_000))))
+        .when(unit == "y", a - F.make_ym_interval(F.least(n, F.lit(2_000)), F.lit(0)))
     )
 
 

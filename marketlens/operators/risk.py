@@ -28,12 +28,12 @@ def risk_figures(bars: DataFrame, key: str = "symbol", order: str = "ts") -> Dat
 
     Volatility and Sharpe use the sample deviation and need 2 returns; Sharpe
     assumes a zero risk-free rate and is NULL for a zero deviation. Drawdown is
-    the largest ``1 - close / running peak``. Windows and the aggregate share one
+    the largest ``1 - close / running peak``, none while the peak is 0. Windows and the aggregate share one
     shuffle by symbol.
     """
     w_run = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     df = with_returns(bars, key, order).withColumn(
-        "dd", 1 - F.col("close") / F.max("close").over(w_run))
+        "peak", F.max("close").over(w_run)).withColumn("dd", F.when(F.col("peak") != 0, 1 - F.col("close") / F.col("peak")))
     g = df.groupBy(key).agg(
         F.count("r").alias("n_returns"),
         F.avg("r").alias("mean_return"),

@@ -40,7 +40,7 @@ def full_mean(c, n: int, order: str = "ts", key: str = "symbol") -> Column:
 # running sums, exact at any window length and O(1) per row; the quotient is
 # taken in decimal and rounded once to the nearest double. A flat series thus averages to exactly its price, and comparisons
 # such as close > sma20 are never decided by summation order.
-PRICE_DECIMAL = "decimal(18,8)"
+PRICE_DECIMAL = "decimal(28,8)"
 WIDE_DECIMAL = "decimal(38,18)"
 
 
@@ -49,14 +49,14 @@ def with_price_means(df: DataFrame, value: str, windows: dict, order: str = "ts"
     """Add one exact n-bar mean of ``value`` per ``{name: n}``; NULL unless all n are present."""
     w = Window.partitionBy(key).orderBy(order)
     run = w.rowsBetween(Window.unboundedPreceding, 0)
-    x = F.col(value).cast(PRICE_DECIMAL)
+    x = F.col(value).try_cast(PRICE_DECIMAL)  # infinite or absurd prices count as missing
     tmp = {"_ps": F.sum(x).over(run), "_pc": F.count(x).over(run)}
     out = df.withColumns(tmp)
     means = {}
     for name, n in windows.items():
         total = F.col("_ps") - F.coalesce(F.lag("_ps", n).over(w), F.lit(0))
         count = F.col("_pc") - F.coalesce(F.lag("_pc", n).over(w), F.lit(0))
-        means[name] = F.when(count == n, (total.cast(WIDE_DECIMAL) / F.lit(n)).cast("double"))
+        means[name] = F.when(count == n, (total.try_cast(WIDE_DECIMAL) / F.lit(n)).cast("double"))
     return out.withColumns(means).drop("_ps", "_pc")
 
 

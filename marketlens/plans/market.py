@@ -75,10 +75,10 @@ def trend_slope(spark: SparkSession, base: str, n: int = 50) -> DataFrame:
                                  "y": F.when(F.col("close") > 0, F.ln("close"))})
     g = recent.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("bars"), F.min("close").alias("min_close"),
-        F.regr_slope("y", "x").alias("slope"), F.corr("x", "y").alias("rho"))
+        F.regr_slope("y", "x").alias("slope"), F.covar_pop("x", "y").alias("cov"), F.var_pop("x").alias("var_x"), F.var_pop("y").alias("var_y"))
     g = g.filter((F.col("bars") == n) & (F.col("min_close") > 0))
     return g.select("symbol", "slope", (F.col("slope") * 252).alias("annual_slope"),
-                    (F.col("rho") * F.col("rho")).alias("r2"))
+                    F.when(F.col("var_y") != 0, F.col("cov") * F.col("cov") / (F.col("var_x") * F.col("var_y"))).alias("r2"))
 
 
 def risk_metrics(spark: SparkSession, base: str) -> DataFrame:
@@ -102,10 +102,10 @@ def beta_to_market(spark: SparkSession, base: str, min_obs: int = 20) -> DataFra
     j = r.join(market, "ts")
     g = j.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("n"), F.covar_samp("r", "m").alias("cov"),
-        F.var_samp("m").alias("var_m"), F.corr("r", "m").alias("corr"))
+        F.var_samp("m").alias("var_m"), F.var_samp("r").alias("var_r"))
     g = g.filter(F.col("n") >= min_obs)
     return g.select("symbol", F.when(F.col("var_m") != 0, F.col("cov") / F.col("var_m")).alias("beta"),
-                    "corr", "n")
+                    F.when((F.col("var_m") != 0) & (F.col("var_r") != 0), F.col("cov") / F.sqrt(F.col("var_m")) / F.sqrt(F.col("var_r"))).alias("corr"), "n")
 
 
 def risk_rank_in_sector(spark: SparkSession, base: str) -> DataFrame:

@@ -8,6 +8,7 @@ pushed filters, so a declared schema costs nothing extra.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.schemas import TABLES
 
@@ -59,27 +60,22 @@ def analysis_requests(spark: SparkSession, base: str) -> DataFrame:
 def read_bars(spark: SparkSession, path: str, fmt: str = "parquet", seq_col: str | None = None) -> DataFrame:
     """Load OHLCV bars as delivered (no price adjustment) from Parquet, CSV or JSON.
 
+    Columns are found by name, in any order and case; others are left out.
     Fails, naming the columns found, unless symbol, ts and the five OHLCV
-    columns are present (names compare without case). With ``seq_col`` the row
-    with the largest sequence value wins for each (symbol, ts).
+    columns are present. With ``seq_col`` the row with the largest sequence
+    value wins for each (symbol, ts).
     """
     from marketlens.operators.clean import latest_loads, require_columns
-    from pyspark.sql.types import LongType
-
-    from marketlens.schemas import BARS, OHLCV, extended
-
-    reader = spark.read.format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", "true")
-    require_columns(reader.load(path), ("symbol", "ts") + OHLCV)
-    schema = BARS if seq_col is None else extended(BARS, (seq_col, LongType()))
-    bars = spark.read.format(fmt).schema(schema)
-    if fmt == "csv":
-        bars = bars.option("header", "true")
-    df = bars.load(path)
-    if seq_col is not None:
-        df = latest_loads(df, columns=OHLCV, order=seq_col)
-    return df.select("symbol", "ts", *OHLCV)
+    from marketlens.schemas import BARS, OHLCV
+
+    raw = spark.read.format(fmt).options(**({"header": "true"} if fmt == "csv" else {})).load(path)
+    require_columns(raw, ("symbol", "ts") + OHLCV)
+    found = {c.lower(): c for c in raw.columns}
+    columns = [F.col(f"`{found[f.name]}`").try_cast(f.dataType).alias(f.name) for f in BARS.fields if f.name in found]
+    if seq_col is None:
+        return raw.select(*columns).select("symbol", "ts", *OHLCV)
+    rows = raw.select(*columns, F.col(f"`{found[seq_col.lower()]}`").try_cast("long").alias(seq_col))
+    return latest_loads(rows, columns=OHLCV, order=seq_col).select("symbol", "ts", *OHLCV)
 
 
 def read_company_info(spark: SparkSession, path: str) -> DataFrame:

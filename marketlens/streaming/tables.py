@@ -10,6 +10,7 @@ applying a batch twice changes nothing, and nothing is ever deleted.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,9 @@ def _latest_epoch(spark: SparkSession, table_dir: str, before: int | None = None
     """The newest committed epoch below ``before``, found with one aggregate (one value)."""
     try:
         marks = spark.read.parquet(f"{table_dir}/_commits")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # anything else must not pass for an empty table
+            raise
         return None
     if before is not None:
         marks = marks.filter(F.col("epoch") < before)

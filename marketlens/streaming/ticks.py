@@ -2,11 +2,10 @@
 
 * ``tick_bar_stream``: one-minute bars, emitted once their bucket end falls the
   allowed lateness behind the newest tick time (watermark on ``ts``); later
-  ticks for a closed bar are dropped. Duplicates are removed on (seq, ts)
-  under the same watermark, so the de-duplication state stays bounded.
-* ``deduplicated``: each seq once. Deliveries of one seq are identical, arrival
-  time included, so a watermark on ``recv_ts`` bounds the de-duplication state
-  without ever dropping a tick for lateness in trade time.
+  ticks for a closed bar are dropped. Duplicates are removed by seq within the
+  bar, under the same watermark, so the de-duplication state stays bounded.
+* ``deduplicated``: each seq once, however late it or a copy of it arrives. The
+  numbers seen stay in the state store, on disk, for as long as the stream lives.
 * Quotes and session VWAP are update-mode aggregates upserted into versioned
   tables; the clean tick table appends one folder per epoch. All of them
   checkpoint, so a restart neither double-counts nor loses ticks.
@@ -21,8 +20,6 @@ from marketlens.operators.ticks import tick_bars
 from marketlens.schemas import TRADE_TICKS
 from marketlens.streaming.tables import read_by_part, read_latest, replace_by_key, upsert_by_part, upsert_versioned
 
-ARRIVAL_SLACK = "1 hour"
-
 
 def stream_reader(spark: SparkSession, schema, folder: str, pattern: str | None = None,
                   max_files: int | None = None):
@@ -41,17 +38,20 @@ def read_tick_stream(spark: SparkSession, folder: str, pattern: str | None = Non
     return stream_reader(spark, TRADE_TICKS, folder, pattern, max_files)
 
 
-def deduplicated(ticks: DataFrame, slack: str = ARRIVAL_SLACK) -> DataFrame:
-    """Each seq once; copies share their arrival time, so state is kept only ``slack`` long."""
-    return ticks.withWatermark("recv_ts", slack).dropDuplicatesWithinWatermark(["seq"])
+def deduplicated(ticks: DataFrame) -> DataFrame:
+    """Each seq once, whenever it arrives."""
+    return ticks.dropDuplicates(["seq"])
 
 
 def tick_bar_stream(ticks: DataFrame, bucket: str = "1 minute", lateness: str = "10 minutes") -> DataFrame:
     """Closed one-minute OHLCV bars per symbol (append mode)."""
-    t = ticks.withWatermark("ts", lateness).dropDuplicates(["seq", "ts"])
+    # The bar's window alone carries the event time, so copies are recognised as long as their bar is open.
+    at = F.timestamp_micros(F.unix_micros("ts")).alias("at")
+    t = ticks.withWatermark("ts", lateness).select("symbol", "seq", "price", "size", at, F.window("ts", bucket).alias("w"))
+    t = t.dropDuplicates(["seq", "w"])
     t = t.filter(F.col("price").isNotNull())
-    order = F.struct("ts", "seq")
-    bars = t.groupBy("symbol", F.window("ts", bucket).alias("w")).agg(
+    order = F.struct("at", "seq")
+    bars = t.groupBy("symbol", "w").agg(
         F.min_by("price", order).alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
@@ -98,7 +98,7 @@ def run_tick_bars(spark: SparkSession, source: str, out_dir: str, pattern: str |
         wm_col = F.lit(wm).cast("timestamp")
         end = F.col("bucket") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(bucket_minutes))
         open_bars = open_bars.filter(end > wm_col)
-    open_bars = open_bars.select(*closed.columns)
+    open_bars = open_bars.select(*closed.columns).join(closed.select("symbol", "bucket"), ["symbol", "bucket"], "left_anti").select(*closed.columns)
     open_bars.write.mode("overwrite").parquet(f"{out_dir}/open_bars")
     return closed.unionByName(spark.read.parquet(f"{out_dir}/open_bars"))
 
