@@ -2,8 +2,8 @@
 
 The EMA is a recurrence, ``y1 = x1``, ``yt = yt-1 + a * (xt - yt-1)`` with
 ``a = 2 / (span + 1)``, started at each series' first bar with no warm-up.
-Spark has no window function for it, so there are two routes, which give the
-same bits because they do the same float operations in the same order:
+Spark has no window function for it, so there are two routes; both keep a flat
+series exactly flat, so its MACD ties with its signal at 0:
 
 * ``add_ema``: every bar. One ``groupBy(key).applyInPandas`` pass after the
   native windows, sharing their shuffle; a group is one symbol's series, which
@@ -31,16 +31,8 @@ def alpha(span: int) -> float:
 
 
 def ema_recurrence(x: np.ndarray, a: float) -> np.ndarray:
-    """``y1 = x1``, ``yt = yt-1 + a * (xt - yt-1)``, in that order of operations."""
-    y = np.empty(len(x), dtype="float64")
-    if len(x) == 0:
-        return y
-    acc = float(x[0])
-    y[0] = acc
-    for i in range(1, len(x)):
-        acc = acc + a * (float(x[i]) - acc)
-        y[i] = acc
-    return y
+    """``y1 = x1``, ``yt = yt-1 + a * (xt - yt-1)``; pandas runs the recurrence in compiled code."""
+    return pd.Series(x, dtype="float64").ewm(alpha=a, adjust=False).mean().to_numpy()
 
 
 def macd_frame(close: np.ndarray, fast: int = 12, slow: int = 26, signal: int = 9) -> dict:

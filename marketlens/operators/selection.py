@@ -2,8 +2,8 @@
 
 Our definition. Features are technical figures known at the bar's close
 (momentum over 20 and 60 bars, RSI, distance from the 50- and 200-bar means,
-20-bar volatility, volume against its 20-bar mean) plus two fundamentals of the
-latest snapshot (P/E and ROE, with presence flags). The label is the return
+20-bar volatility, volume against its 20-bar mean) plus two fundamentals as they
+were known on the bar's date (P/E and ROE, with presence flags). The label is the return
 over the next ``horizon`` bars. A Spark ML linear regression is fitted on bars
 whose label ends before the held-out window, and scored on the held-out bars by
 the mean daily rank correlation (information coefficient) between prediction
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.windows import full, trailing, with_price_means, with_prev_close, rsi_from_deltas
@@ -37,6 +37,7 @@ def bar_features(bars: DataFrame, horizon: int = 20) -> DataFrame:
         "close20": F.lag("close", 20).over(w),
         "close60": F.lag("close", 60).over(w),
         "future": F.lead("close", horizon).over(w),
+        "label_end": F.lead("ts", horizon).over(w),
     })
 
     def ratio(a, b):
@@ -48,14 +49,21 @@ def bar_features(bars: DataFrame, horizon: int = 20) -> DataFrame:
         (F.col("rsi") / 100).alias("rsi"),
         ratio("close", "sma50").alias("gap50"), ratio("close", "sma200").alias("gap200"),
         "vol20", ratio("volume", "vol_mean20").alias("volume_ratio"),
-        ratio("future", "close").alias("label"),
+        ratio("future", "close").alias("label"), "label_end",
     )
 
 
-def with_fundamentals(features: DataFrame, fundamentals: DataFrame) -> DataFrame:
-    """Join P/E and ROE of the latest snapshot (one row per symbol), with presence flags."""
-    f = fundamentals.select("symbol", "pe_ratio", "roe")
-    out = features.join(f, "symbol", "left")
+def with_fundamentals(features: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Add P/E and ROE of the newest snapshot fetched by each bar's ``ts``, with presence flags.
+
+    A later snapshot never changes an earlier bar: its P/E holds a price that
+    was not known yet.
+    """
+    until = F.lead("fetched_at").over(Window.partitionBy("symbol").orderBy("fetched_at"))
+    known = snapshots.dropDuplicates(["symbol", "fetched_at"]).select(
+        F.col("symbol").alias("of"), "fetched_at", until.alias("until"), "pe_ratio", "roe")
+    valid = (F.col("ts") >= F.col("fetched_at")) & (F.col("until").isNull() | (F.col("ts") < F.col("until")))
+    out = features.join(known, (F.col("symbol") == F.col("of")) & valid, "left").drop("of", "fetched_at", "until")
     return out.withColumns({
         "has_pe": F.col("pe_ratio").isNotNull().cast("double"),
         "has_roe": F.col("roe").isNotNull().cast("double"),
@@ -64,12 +72,14 @@ def with_fundamentals(features: DataFrame, fundamentals: DataFrame) -> DataFrame
     }).drop("pe_ratio")
 
 
+def missing_features(cols=FEATURES) -> Column:
+    """The names of the features that are NULL or NaN, comma-joined; empty if none is."""
+    return F.concat_ws(", ", *(F.when(F.col(c).isNull() | F.isnan(c), F.lit(c)) for c in cols))
+
+
 def complete(df: DataFrame, cols=FEATURES) -> DataFrame:
     """Rows with every feature present and not NaN."""
-    ok = F.lit(True)
-    for c in cols:
-        ok = ok & F.col(c).isNotNull() & ~F.isnan(c)
-    return df.filter(ok)
+    return df.filter(missing_features(cols) == "")
 
 
 def fit_and_check(rows: DataFrame, holdout_start, features=FEATURES, reg: float = 0.01):
@@ -88,11 +98,15 @@ def fit_and_check(rows: DataFrame, holdout_start, features=FEATURES, reg: float
 
 
 def information_coefficient(scored: DataFrame) -> DataFrame:
-    """Mean across dates of the rank correlation of prediction and realised return."""
+    """Mean across dates of the rank correlation of prediction and realised return.
+
+    A date has none where all predictions or all returns are equal, as with one stock.
+    """
     by_day = Window.partitionBy("ts")
     ranked = scored.withColumns({
         "rp": F.percent_rank().over(by_day.orderBy("prediction")),
         "rl": F.percent_rank().over(by_day.orderBy("label")),
     })
-    daily = ranked.groupBy("ts").agg(F.corr("rp", "rl").alias("ic"), F.count(F.lit(1)).alias("n"))
-    return daily.filter(F.col("n") >= 5).agg(F.avg("ic").alias("holdout_ic"), F.count("ic").alias("holdout_days"))
+    daily = ranked.groupBy("ts").agg(F.covar_pop("rp", "rl").alias("cov"), (F.stddev_pop("rp") * F.stddev_pop("rl")).alias("spread"))
+    daily = daily.select(F.when(F.col("spread") > 0, F.col("cov") / F.col("spread")).alias("ic"))
+    return daily.agg(F.avg("ic").alias("holdout_ic"), F.count("ic").alias("holdout_days"))

@@ -1215,14 +1215,14 @@ x AS (
 SELECT symbol, trend, momentum, rsi, rsi_signal, position,
        CASE WHEN position = 'above' THEN 'strength' ELSE 'weakness' END AS outlook,
        valuation_available, support, resistance,
-       [printf('Technical status: the trend is %s and momentum is %s; an RSI of %s reads %s.',
+       [printf('Trend %s, momentum %s, RSI %s (%s).',
                trend, momentum, printf('%.2f', rsi), rsi_signal),
-        printf('Price action: the price is %s its 200-bar average, a sign of %s in the longer-term trend.',
+        printf('Trades %s its 200-bar average: long-term %s.',
                position, CASE WHEN position = 'above' THEN 'strength' ELSE 'weakness' END),
         CASE WHEN valuation_available
-             THEN 'Valuation: a P/E ratio is on record, so the valuation figures support a fundamental view.'
-             ELSE 'Valuation: valuation data is missing or incomplete; consult official filings before relying on it.' END,
-        printf('Risk levels: support lies at %s and resistance at %s; use them to place stops and targets.',
+             THEN 'Earnings multiple on file.'
+             ELSE 'No earnings multiple on file, so the price cannot be judged by profit.' END,
+        printf('A close under %s or over %s leaves the recent range.',
                printf('%.2f', support), printf('%.2f', resistance))] AS insights
 FROM x
 """

@@ -7,34 +7,34 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators import selection as sel
-from marketlens.plans.fundamentals import load_company_fundamentals
+from marketlens.operators.fundamentals import extract_fundamentals
 from marketlens.plans.inputs import as_of, clean_daily
 from marketlens.session import work_root
+from marketlens.sources import tables
 
 
 def stock_selection_model(spark: SparkSession, base: str, horizon: int = 20, holdout_months: int = 6) -> DataFrame:
     """Each symbol's latest bar scored by a linear model of technical and fundamental features.
 
-    Columns: symbol, ts, predicted_return, rank (1 = highest), holdout_ic and
-    holdout_days from the held-out check of the final ``holdout_months``.
+    Columns: symbol, ts, predicted_return, rank (1 = highest), missing (the
+    features that the latest bar lacks; such a stock has no prediction and no
+    rank), holdout_ic and holdout_days from the held-out check of the final
+    ``holdout_months``.
     """
-    bars = clean_daily(spark, base)
-    feats = sel.with_fundamentals(sel.bar_features(bars, horizon), load_company_fundamentals(spark, base))
-    w = Window.partitionBy("symbol").orderBy("ts")
-    feats = feats.withColumn("label_end", F.lead("ts", horizon).over(w)).withColumn("as_of", as_of(spark, base))
+    feats = sel.with_fundamentals(sel.bar_features(clean_daily(spark, base), horizon), extract_fundamentals(tables.company_info(spark, base)))
     work_root(spark)
-    feats = feats.checkpoint()
+    rows = feats.withColumn("as_of", as_of(spark, base)).checkpoint()
     start = F.col("as_of") - F.make_ym_interval(F.lit(0), F.lit(holdout_months))
-    rows = feats.withColumn("holdout_start", start)
-    model, ic, _ = sel.fit_and_check(rows, F.col("holdout_start"))
+    model, check, _ = sel.fit_and_check(rows.withColumn("holdout_start", start), F.col("holdout_start"))
     latest = rows.groupBy("symbol").agg(F.max("ts").alias("ts"))
-    last = sel.complete(rows.join(latest, ["symbol", "ts"]))
-    scored = model.transform(VectorAssembler(inputCols=list(sel.FEATURES), outputCol="features").transform(last))
+    last = rows.join(latest, ["symbol", "ts"]).withColumn("missing", sel.missing_features())
+    scored = model.transform(VectorAssembler(inputCols=list(sel.FEATURES), outputCol="features").transform(last.where("missing = ''")))
+    listed = scored.select("symbol", "ts", "missing", "prediction").unionByName(
+        last.where("missing <> ''").select("symbol", "ts", "missing", F.lit(None).cast("double").alias("prediction")))
     # One row per symbol: the ranking holds as many rows as there are stocks.
-    ranked = scored.withColumns({
-        "rank": F.rank().over(Window.orderBy(F.col("prediction").desc(), "symbol")),
-        "holdout_ic": ic.select("holdout_ic").scalar(),
-        "holdout_days": ic.select("holdout_days").scalar(),
+    place = F.rank().over(Window.orderBy(F.col("prediction").desc_nulls_last(), "symbol"))
+    ranked = listed.withColumns({
+        "rank": F.when(F.col("prediction").isNotNull(), place),
+        "check": check.select(F.struct("holdout_ic", "holdout_days")).scalar(),
     })
-    return ranked.select("symbol", "ts", F.col("prediction").alias("predicted_return"), F.col("rank").cast("int"),
-                         "holdout_ic", "holdout_days")
+    return ranked.select("symbol", "ts", F.col("prediction").alias("predicted_return"), F.col("rank").cast("int"), "missing", "check.*")

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.periods import interval_bucket
+from marketlens.operators.bars import resample_by
 from marketlens.operators.ema import add_ema
+from marketlens.operators.indicators import SUMMARY_FIELDS, summarize
 from marketlens.operators.windows import add_core_indicators
 from marketlens.operators.ticks import tick_bars
 from marketlens.sources import tables
@@ -48,6 +50,36 @@ def intraday_indicators(spark: SparkSession, base: str, interval: str = "5m") ->
                       F.coalesce(F.col("close") > mid, F.lit(False)).alias("trigger"))
 
 
+#: Bar lengths of the intraday analysis, in seconds.
+INTRADAY = {"5m": 300, "1h": 3600}
+
+
+def summarize_intervals(bars: DataFrame, intervals: dict[str, int] = INTRADAY) -> DataFrame:
+    """The signal summary of each symbol's last bar, once for every interval.
+
+    ``bars`` are the finest bars needed, by ``bucket``; each interval must be a
+    multiple of theirs. Every bar is dealt to all intervals at once, so the
+    ticks are aggregated only once.
+    """
+    dealt = F.explode(F.array(*(
+        F.struct(F.lit(name).alias("interval"), F.timestamp_seconds(F.floor(F.unix_seconds("bucket") / s) * s).alias("start"))
+        for name, s in intervals.items())))
+    rows = bars.withColumn("dealt", dealt).select(
+        F.struct("symbol", "dealt.interval").alias("series"), "dealt.start",
+        F.col("bucket").alias("ts"), "open", "high", "low", "close", "volume")
+    series = resample_by(rows, "start", key="series").withColumnRenamed("start", "ts")
+    summary = summarize(series, key="series", with_range=True)
+    return summary.select("series.symbol", "series.interval", "ts", *SUMMARY_FIELDS, "period_high", "period_low")
+
+
+def analyze_intraday(spark: SparkSession, base: str) -> DataFrame:
+    """Trend, momentum, RSI and price levels of every symbol on five-minute and hourly bars from ticks.
+
+    A symbol's bars over the whole tick span form one series per interval.
+    """
+    return summarize_intervals(resample_ticks_to_bars(spark, base, "5m"))
+
+
 def approx_active_symbols_per_session(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
     """Per UTC session: exact distinct tick count and an estimate of distinct symbols."""
     ticks = tables.trade_ticks(spark, base).select("symbol", "seq", F.to_date("ts").alias("session"))

@@ -14,6 +14,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Files that one write makes of a part at most.
+FILES_PER_PART = 8
+
 
 def _latest_epoch(spark: SparkSession, table_dir: str, before: int | None = None):
     """The newest committed epoch below ``before``, found with one aggregate (one value)."""
@@ -94,7 +97,7 @@ def upsert_by_part(batch: DataFrame, epoch_id: int, table_dir: str, merge, part:
     committed manifest.
     """
     spark = batch.sparkSession
-    rows = batch.withColumn(part, part_expr)
+    rows = batch.withColumn(part, part_expr).persist()  # read for its parts and again for its rows
     touched = rows.select(part).distinct()
     prev = _latest_epoch(spark, table_dir, before=epoch_id)
     current = None
@@ -108,10 +111,12 @@ def upsert_by_part(batch: DataFrame, epoch_id: int, table_dir: str, merge, part:
     out = f"{table_dir}/v={epoch_id:012d}"
     merged = merge(current.drop(part) if current is not None and part in current.columns else current,
                    rows.drop(part))
-    merged.withColumn(part, part_expr).write.mode("overwrite").partitionBy(part).parquet(out)
+    spread = F.pmod(F.xxhash64(*merged.columns), F.lit(FILES_PER_PART))
+    merged.withColumn(part, part_expr).repartition(part, spread).write.mode("overwrite").partitionBy(part).parquet(out)
     fresh = touched.withColumn("path", F.concat(F.lit(f"{out}/{part}="), F.col(part)))
     entries = fresh if kept is None else kept.unionByName(fresh)
     entries.write.mode("overwrite").parquet(f"{table_dir}/_manifests/epoch={int(epoch_id)}")
+    rows.unpersist()
     mark = spark.createDataFrame([(True,)], "ok boolean")
     mark.write.mode("overwrite").parquet(f"{table_dir}/_commits/epoch={int(epoch_id)}")
 
