@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from marketlens.llm.graph import connected_components, saved
 from marketlens.llm.texts import shingle_spans, slices, span_hashes, words
 
-#: Columns of a set's sketch: for each of 256 classes of shingles, whether the set holds an odd number of them.
+#: Columns of a set's short sketch: for each of 256 classes of shingles, whether the set holds an odd number of them.
+#: Its fine sketch has at least as many classes as the set has shingles.
 SKETCH = [f"sketch{i}" for i in range(4)]
 
 #: Shingles are counted in this many hashed buckets: a table of this size, not of the corpus's, orders them.
@@ -43,15 +44,22 @@ def _sets(texts: pa.Array, size: int, counts: np.ndarray | None) -> tuple[np.nda
     return keys[new], np.searchsorted(text[new], np.arange(len(texts) + 1))
 
 
-def _sketches(keys: np.ndarray, n: np.ndarray, least: int) -> list[np.ndarray]:
-    """The sketch columns of sets with ``n`` shingles each; 0 for sets of under ``least``."""
-    large = n >= least
-    number = np.repeat(np.cumsum(large) - 1, n)
-    some = np.repeat(large, n)
-    odd = np.bincount(number[some] * 256 + (keys[some] & np.uint64(255)).astype(np.int64), minlength=256 * int(large.sum())) & 1
-    out = np.zeros((len(n), len(SKETCH)), np.int64)
-    out[large] = np.packbits(odd.astype(bool).reshape(-1, 256), axis=1).view(np.int64)
-    return list(out.T.copy())
+def _sketches(keys: np.ndarray, n: np.ndarray, longs: np.ndarray) -> np.ndarray:
+    """A sketch of each set with ``n`` shingles: ``longs`` (a power of 2, or 0 for none) values of 64 classes each."""
+    some = np.repeat(longs > 0, n)
+    first = np.r_[0, np.cumsum(longs)] * 64
+    classes = keys[some] & (np.repeat(longs * 64, n)[some] - 1).astype(np.uint64)
+    odd = np.bincount(np.repeat(first[:-1], n)[some] + classes.astype(np.int64), minlength=first[-1]) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def _differ(a: str, b: str) -> Column:
+    """In how many classes two fine sketches differ; one of twice the length is first folded to that of the other."""
+    def folded(x: str, other: str) -> str:
+        half = f"cast(size({x}) / 2 as int)"
+        return f"if(size({x}) > size({other}), zip_with(slice({x}, 1, {half}), slice({x}, {half} + 1, {half}), (u, v) -> u ^ v), {x})"
+
+    return F.expr(f"aggregate(zip_with({folded(a, b)}, {folded(b, a)}, (u, v) -> bit_count(u ^ v)), 0, (total, x) -> total + x)")
 
 
 def _list_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -108,14 +116,18 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 3, percent: int = 9
             long = np.where(n >= smallest, n - (-(-percent * n // 100)) + 1, 0)
             offsets = np.r_[0, np.cumsum(long)]
             prefix = keys[np.repeat(at[:-1] - offsets[:-1], long) + np.arange(offsets[-1])]
+            coarse = np.zeros((len(n), len(SKETCH)), np.int64)
+            coarse[n >= smallest] = _sketches(keys, n, np.where(n >= smallest, len(SKETCH), 0)).reshape(-1, len(SKETCH))
+            longs = np.where(n >= smallest, 1 << np.ceil(np.log2(np.maximum(n, 64) / 64)).astype(np.int64), 0)
             yield pa.RecordBatch.from_arrays([batch["doc"], pa.array(n, pa.int64()), *(pa.array(s.view(np.int64)) for s in sums), _list_array(prefix, offsets),
-                                              *map(pa.array, _sketches(keys, n, smallest))], ["doc", "n", "sum1", "sum2", "prefix", *SKETCH])
+                                              *map(pa.array, coarse.T.copy()), _list_array(_sketches(keys, n, longs), np.r_[0, np.cumsum(longs)])],
+                                             ["doc", "n", "sum1", "sum2", "prefix", *SKETCH, "fine"])
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             yield pa.RecordBatch.from_arrays([batch["doc"], _list_array(*_sets(batch["text"], shingle_words, shared.value))], ["doc", "shingles"])
 
-    seen = saved(docs.mapInArrow(summarise, "doc long, n long, sum1 long, sum2 long, prefix array<long>, " + ", ".join(f"{c} long" for c in SKETCH)), "shingle-sets")
+    seen = saved(docs.mapInArrow(summarise, "doc long, n long, sum1 long, sum2 long, prefix array<long>, " + ", ".join(f"{c} long" for c in SKETCH) + ", fine array<long>"), "shingle-sets")
     equal = ["n", "sum1", "sum2"]
     distinct = saved(seen.where("n > 0").groupBy(*equal).agg(F.min("doc").alias("node"), F.count("*").alias("copies")), "distinct-sets")
 
@@ -141,12 +153,19 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 3, percent: int = 9
         """Of the pairs (a, b), those that are similar enough; texts are read again only for pairs whose sketches allow it.
 
         Each shingle that only one of two sets holds changes one bit between their sketches at most.
+        The short sketches sort out most pairs, those that grow with the sets nearly all of the rest.
         """
+        def allowed(differ: Column) -> Column:
+            return (100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+
         pairs = pairs.distinct()
         for end in ("b", "a"):
             pairs = pairs.join(nodes.select(F.col("node").alias(end), F.col("n").alias(f"n_{end}"), *(F.col(c).alias(f"{c}_{end}") for c in SKETCH)), end)
         differ = sum((F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in SKETCH), F.lit(0))
-        pairs = saved(pairs.where((100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).select("a", "b"), "pairs")
+        pairs = saved(pairs.where(allowed(differ)).select("a", "b", "n_a", "n_b"), "pairs")
+        for end in ("b", "a"):
+            pairs = pairs.join(seen.select(F.col("doc").alias(end), F.col("fine").alias(f"fine_{end}")), end)
+        pairs = saved(pairs.where(allowed(_differ("fine_a", "fine_b"))).select("a", "b"), "pairs")
         if pairs.isEmpty():
             return pairs
         needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
