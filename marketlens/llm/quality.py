@@ -23,8 +23,8 @@ CORE_SHARE, CORE_FACTOR = 0.75, 1.487
 #: Squared distance beyond which a document is an outlier: one in 100,000 under four normal variables.
 FARTHEST = 28.5
 REFITS = 4
-#: Statistics that are compared, and the spread that each is allowed at least.
-SPREAD = {"word_length": 0.08, "symbols": 0.15, "repeated_lines": 0.12, "repeated_words": 0.08}
+#: Statistics that are compared, and the standard deviation assumed where a group's own is smaller, as where nearly all documents have no symbol.
+SPREAD = {"word_length": 0.03, "symbols": 0.05, "repeated_lines": 0.05, "repeated_words": 0.05}
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -91,12 +91,16 @@ def robust_distances(rows: DataFrame, groups: list[str], spread: dict[str, float
     Groups are formed by the columns ``groups``, null being a group of its own.
     The start is the median and the median deviation of each column; ``spread``
     is the least standard deviation assumed of each, so a column that is
-    constant in a group, or a group of one row, does no harm.
+    constant in a group, or a group of one row, does no harm. It takes the place
+    of a smaller one and adds nothing to a larger one.
     """
     names = list(spread)
     keys = [F.col(g).eqNullSafe(F.col(f"of_{g}")) for g in groups]
     grouped = [F.col(g).alias(f"of_{g}") for g in groups]
 
+    def at_least(variance: Column, name: str) -> Column:
+        return F.greatest(variance, F.lit(spread[name] ** 2))
+
     def with_estimate(estimate: DataFrame) -> DataFrame:
         return rows.join(estimate, keys).select(*rows.columns, _distance(names).alias("distance"))
 
@@ -104,7 +108,7 @@ def robust_distances(rows: DataFrame, groups: list[str], spread: dict[str, float
     off = rows.join(middle, keys).groupBy(*(f"of_{g}" for g in groups)).agg(
         *(F.first(f"mean_{n}").alias(f"mean_{n}") for n in names),
         *((1.4826 * F.percentile_approx(F.abs(F.col(n) - F.col(f"mean_{n}")), 0.5, 10_000)).alias(f"off_{n}") for n in names))
-    covariance = [(F.col(f"off_{a}") * F.col(f"off_{a}") + spread[a] ** 2 if a == b else F.lit(0.0)).alias(f"cov_{a}_{b}")
+    covariance = [(at_least(F.col(f"off_{a}") * F.col(f"off_{a}"), a) if a == b else F.lit(0.0)).alias(f"cov_{a}_{b}")
                   for i, a in enumerate(names) for b in names[i:]]
     estimate = saved(off.select(*(f"of_{g}" for g in groups), *(f"mean_{n}" for n in names), *covariance), "estimate")
     for _ in range(REFITS):
@@ -113,7 +117,7 @@ def robust_distances(rows: DataFrame, groups: list[str], spread: dict[str, float
         core = near.join(limits, keys).where("distance <= limit")
         fitted = core.groupBy(*(f"of_{g}" for g in groups)).agg(
             *(F.avg(n).alias(f"mean_{n}") for n in names),
-            *((CORE_FACTOR * F.covar_pop(a, b) + (spread[a] ** 2 if a == b else 0.0)).alias(f"cov_{a}_{b}") for i, a in enumerate(names) for b in names[i:]))
+            *((at_least(CORE_FACTOR * F.var_pop(a), a) if a == b else CORE_FACTOR * F.covar_pop(a, b)).alias(f"cov_{a}_{b}") for i, a in enumerate(names) for b in names[i:]))
         estimate = saved(fitted, "estimate")
     return with_estimate(estimate)
 

@@ -11,6 +11,7 @@ import numpy as np
 
 from marketlens.llm import contamination, encoding, jaccard, language, licences, quality, suffixes, warc, wrappers
 from marketlens.llm.graph import connected_components
+from tests.conftest import data_dir
 
 DOCS = "doc_id long, text string, lang string, source string, n_tokens string, word string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -125,6 +126,23 @@ def test_quality_counts_and_outliers(spark):
     assert kept == {*range(8, 48), 50} and not found[48].base_failed and found[49].base_failed
 
 
+def test_quality_verdict_agrees_with_labels(spark):
+    documents, labels = (spark.read.parquet(f"{data_dir('sf0.1')}/{name}.parquet") for name in ("documents", "labels"))
+    judged = quality.judge_quality(documents).where("not base_failed").join(labels, "doc_id")
+    kept = {(r.quality, r.kept): r["count"] for r in judged.groupBy("quality", "kept").count().collect()}
+    assert kept[0, True] < 0.05 * (kept[0, True] + kept[0, False])
+    assert kept.get((1, False), 0) < 0.005 * kept[1, True]
+
+
+def test_many_repeated_words_alone_reject_a_document(spark):
+    usual = [" ".join(_prose(300 + i, 100)) for i in range(40)]
+    again = _prose(6, 14)
+    text = " ".join([*again, *_prose(7, 72), *again])
+    found = {r.doc_id: r for r in quality.judge_quality(_docs(spark, [*usual, text])).collect()}
+    assert found[40].n_repeat_words == 28 and not found[40].base_failed
+    assert [i for i, r in found.items() if not r.kept] == [40]
+
+
 def test_licence_phrases_and_notices(spark):
     notice = licences.NOTICES["bsd"]
     texts = [*ODD, "Under the MIT License, or CC-BY (cc by).", "xx " * 333 + notice.title() + " yy" * 500, notice[:90]]
