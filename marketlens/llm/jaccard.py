@@ -102,7 +102,7 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 3, percent: int = 9
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(_shingle_frequencies(docs, shingle_words))
-    smallest = -(-100 // (100 - percent))  # smaller sets are similar enough only if they are equal
+    smallest = -(-percent // (100 - percent))  # smaller sets are similar enough only if they are equal
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):

@@ -36,9 +36,21 @@ def test_components_of_chains_and_stars(spark):
     assert found == {**{i: 0 for i in range(21)}, **{i: 100 for i in range(100, 140)}}
 
 
-def _shingles(text):
+def _shingles(text, size=3):
     w = WORD.findall((text or "").translate({i: i + 32 for i in range(65, 91)}))
-    return {tuple(w[i:i + 3]) for i in range(max(1, len(w) - 2))} if w else set()
+    return {tuple(w[i:i + size]) for i in range(max(1, len(w) - size + 1))} if w else set()
+
+
+def _all_pairs(texts, size, percent):
+    """Number of shingles and component of each text, every pair compared."""
+    sets = [_shingles(t, size) for t in texts]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    return {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
 
 
 def test_jaccard_components_equal_all_pairs(spark):
@@ -48,18 +60,19 @@ def test_jaccard_components_equal_all_pairs(spark):
         for k in range(i % 6):
             copy[random.Random(i * 10 + k).randrange(120)] = f"new{i}-{k}"
         texts.append(" ".join(copy))
-    sets = [_shingles(t) for t in texts]
-    group = list(range(len(texts)))
-    for a in range(len(texts)):
-        for b in range(a):
-            if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
-                low, high = sorted((group[a], group[b]))
-                group = [low if g == high else g for g in group]
+    texts += [" ".join(_prose(50, 12)[:n]) for n in (11, 12)]  # 9 shingles within 10
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.jaccard_components(_docs(spark, texts)).collect()}
-    assert found == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
+    expected = _all_pairs(texts, 3, 90)
+    assert found == expected and expected[len(texts) - 1] == (10, len(texts) - 2)
     assert jaccard.jaccard_components(_docs(spark, [])).count() == 0
 
 
+def test_smallest_similar_sets_of_five_words_are_linked(spark):
+    texts = [" ".join(_prose(51, 9)[:n]) for n in (7, 8, 9)]  # 3, 4 and 5 shingles: 3 of 4 is too few, 4 of 5 enough
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.jaccard_components(_docs(spark, texts), shingle_words=5, percent=80).collect()}
+    assert found == _all_pairs(texts, 5, 80) == {0: (3, 0), 1: (4, 1), 2: (5, 1)}
+
+
 def test_repeated_passages_and_their_removal(spark):
     passage, own = _prose(2, 70), [_prose(10 + i, 40) for i in range(4)]
     texts = [*ODD, *(" ".join([*w, *passage, *w[::-1]]) for w in own[:3]), " ".join(own[3] + passage[:40])]
