@@ -74,8 +74,8 @@ def aligned(a: dict, b: dict) -> dict:
     return folded(out) if len({x["name"] for x in inside}) < len(inside) else out
 
 
-def main_slots(wrapper: dict) -> list[str]:
-    """Paths of the wrapper's text slots that belong to the main text: inside an article or main element if the host has any."""
+def main_slots(wrapper: dict) -> tuple[set[str], set[str]]:
+    """Paths of the wrapper's text slots that belong to the main text: those inside an article or main element, and the others."""
     found: list[tuple[str, bool]] = []
     ahead = [(wrapper, "", False)]
     while ahead:
@@ -87,8 +87,13 @@ def main_slots(wrapper: dict) -> list[str]:
         if "text" in node:
             found.append((path, main))
         ahead += [(x, path, main) for x in node["inside"]]
-    inner = any(main for _, main in found)
-    return sorted({path for path, main in found if main or not inner})
+    return {path for path, main in found if main}, {path for path, main in found if not main}
+
+
+def main_text(page: Page, inner: set[str], others: set[str]) -> str:
+    """The page's text in article and main elements, or in the other main slots where the page has none there."""
+    text = [text for path, text in page.blocks if path in inner] or [text for path, text in page.blocks if path in others]
+    return "\n".join(text)
 
 
 def _infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,15 +131,15 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    slots: dict[str, set[str]] = {}
+    slots: dict[str, tuple[set[str], set[str]]] = {}
     for batch in slices(batches, "html"):
         texts = []
         for html, wrapper in zip(batch["html"].to_pylist(), batch["wrapper"].to_pylist()):
             if wrapper not in slots:
                 if len(slots) > 5000:
                     slots.clear()
-                slots[wrapper] = set(main_slots(json.loads(wrapper)) if wrapper else ())
-            texts.append("\n".join(text for path, text in Page(html).blocks if path in slots[wrapper]))
+                slots[wrapper] = main_slots(json.loads(wrapper)) if wrapper else (set(), set())
+            texts.append(main_text(Page(html), *slots[wrapper]))
         yield pa.RecordBatch.from_arrays([batch["id"], batch["url"], pa.array(texts, pa.string())], ["id", "url", "text"])
 
 

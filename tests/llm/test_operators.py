@@ -173,6 +173,13 @@ def test_main_text_by_wrappers(spark):
     assert found == {**{i: f"Head {i}\nOne & two three\nFour five {i}" for i in range(3)}, 8: "", 9: "plain text"}
 
 
+def test_pages_of_one_host_with_and_without_an_article(spark):
+    pages = [(1, "http://h.example/1", "<article><p>In an article</article><div class=box>Beside it</div>"), (2, "http://h.example/2", "<div class=content><p>Another template</div>"),
+             (3, None, "<main>No host</main>"), (4, None, "<p>No host either")]
+    found = {r.page_id: r.text for r in wrappers.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {1: "In an article", 2: "Another template", 3: "No host", 4: "No host either"}
+
+
 def test_derived_records_refer_to_their_source(spark):
     html = b"<title>Hi</title><p>Some <a href='/x'>text</a>"
     rows = [("<urn:uuid:1>", "http://a/", "2024-01-01T00:00:00Z", b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nX-A: b\r\n\r\n" + html),
