@@ -5,12 +5,15 @@ of elements, each of which stands once, is optional or repeats, with slots for
 text. It starts as one page. Each further page is aligned with it: elements
 that only one of them has become optional, runs that recur become one repeated
 group, and texts that differ turn fixed text into a slot. Slots outside the
-menus, headers, adverts and the like are the main text.
+menus, headers, adverts and the like are the main text; text that is the same
+on all pages belongs to the template, whatever its elements are called.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
+from collections import defaultdict
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
@@ -28,12 +31,32 @@ ASIDE = set("nav header footer aside form menu dialog address ad ads advert adve
 MAIN = {"article", "main"}
 #: The most elements in a group that is recognised as repeated.
 GROUP = 4
+#: Different pages that show a text to be fixed where every page has it, and where only some have it: two of many may be copies of one article.
+FIXED, FIXED_OPTIONAL = 2, 3
 #: Partial wrappers of a host are merged in this many parts first.
 PARTS = 32
 
 
+def _digest(texts: list[str]) -> str:
+    return hashlib.blake2b("\n".join(texts).encode("utf-8", "replace"), digest_size=8).hexdigest()
+
+
+def _aside(path: str) -> bool:
+    return any(ASIDE.intersection(name.split(".")) for name in path.split(">"))
+
+
 def page_tree(page: Page) -> dict:
-    """A page's wrapper of its own: nested elements, ``text`` where one holds text."""
+    """A page's wrapper of its own: nested elements, and where one holds text, ``text`` and ``pages``.
+
+    ``text`` is a digest of all that the page has at this path, so a menu of
+    several entries is one text; ``pages`` has a digest of the page without its
+    menus and adverts, so copies of a page count once.
+    """
+    whole = defaultdict(list)
+    for path, text in page.blocks:
+        whole[path].append(text)
+    digests = {path: _digest(texts) for path, texts in whole.items()}
+    pages = [_digest([text for path, text in page.blocks if not _aside(path)])]
     root: dict = {"name": "", "times": "1", "inside": []}
     for path, text in page.blocks:
         at = root
@@ -41,7 +64,7 @@ def page_tree(page: Page) -> dict:
             if not at["inside"] or at["inside"][-1]["name"] != name or "text" in at["inside"][-1] and at["inside"][-1]["name"].split(".")[0] in ("p", "li"):
                 at["inside"].append({"name": name, "times": "1", "inside": []})
             at = at["inside"][-1]
-        at["text"] = text[:100] if at.get("text", text[:100]) == text[:100] else None
+        at["text"], at["pages"] = digests[path], pages
     return folded(root)
 
 
@@ -69,25 +92,37 @@ def aligned(a: dict, b: dict) -> dict:
             inside += [x | {"times": "*" if x["times"] in "+*" else "?"} for x in left[i:i2] + right[j:j2]]
     times = a["times"] if a["times"] == b["times"] else "*" if {"*", "?"} & {a["times"], b["times"]} else "+"
     out = {"name": a["name"], "times": times, "inside": inside}
-    if "text" in a or "text" in b:
-        out["text"] = a["text"] if "text" in a and "text" in b and a["text"] == b["text"] else None
+    if texts := [x for x in (a, b) if "text" in x]:
+        out["text"] = texts[0]["text"] if texts[0]["text"] == texts[-1]["text"] else None
+        out["pages"] = sorted({page for x in texts for page in x["pages"]})[:FIXED_OPTIONAL]
     return folded(out) if len({x["name"] for x in inside}) < len(inside) else out
 
 
 def main_slots(wrapper: dict) -> tuple[set[str], set[str]]:
-    """Paths of the wrapper's text slots that belong to the main text: those inside an article or main element, and the others."""
-    found: list[tuple[str, bool]] = []
-    ahead = [(wrapper, "", False)]
+    """Paths of the wrapper's text slots that belong to the main text: those inside an article or main element, and the others.
+
+    Of the others, places go whose whole text is the same on all pages that have them.
+    """
+    inner: set[str] = set()
+    others: dict[str, list[tuple[dict, bool]]] = defaultdict(list)
+    ahead = [(wrapper, "", False, False)]
     while ahead:
-        node, path, main = ahead.pop()
+        node, path, main, optional = ahead.pop()
         marks = set(node["name"].split("."))
         if marks & ASIDE:
             continue
-        path, main = f"{path}>{node['name']}".strip(">"), main or bool(marks & MAIN)
-        if "text" in node:
-            found.append((path, main))
-        ahead += [(x, path, main) for x in node["inside"]]
-    return {path for path, main in found if main}, {path for path, main in found if not main}
+        path, main, optional = f"{path}>{node['name']}".strip(">"), main or bool(marks & MAIN), optional or node["times"] in "?*"
+        if "text" in node and main:
+            inner.add(path)
+        elif "text" in node:
+            others[path].append((node, optional))
+        ahead += [(x, path, main, optional) for x in node["inside"]]
+
+    def fixed(places: list[tuple[dict, bool]]) -> bool:
+        texts, pages = {node["text"] for node, _ in places}, {page for node, _ in places for page in node["pages"]}
+        return len(texts) == 1 and None not in texts and len(pages) >= (FIXED_OPTIONAL if all(optional for _, optional in places) else FIXED)
+
+    return inner, {path for path, places in others.items() if not fixed(places)}
 
 
 def main_text(page: Page, inner: set[str], others: set[str]) -> str:
@@ -105,7 +140,10 @@ def _infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in slices(batches, "html"):
         for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-            tree = page_tree(Page(html))
+            page = Page(html)
+            if not page.blocks:
+                continue
+            tree = page_tree(page)
             wrappers[host] = aligned(wrappers[host], tree) if host in wrappers else tree
         if len(wrappers) > 5000:
             yield out()
@@ -148,7 +186,8 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column:
 
     Returns one row per row of ``pages``: the id and url columns, ``text`` and
     ``n_chars``. Menus, headers, footers, side bars, notices, adverts, forms,
-    scripts, styles and comments are left out, character references decoded and
+    scripts, styles and comments are left out, and outside article and main
+    elements also what is the same on all pages of a host; character references decoded and
     white space inside a block made one blank. Null or empty pages give an
     empty text. Pages without a readable host share one wrapper.
     """

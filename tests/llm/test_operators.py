@@ -180,6 +180,17 @@ def test_pages_of_one_host_with_and_without_an_article(spark):
     assert found == {1: "In an article", 2: "Another template", 3: "No host", 4: "No host either"}
 
 
+def test_text_that_all_pages_of_a_host_share_is_left_out(spark):
+    same = "The same long notice on every page of this host, " * 3
+    page = ("<div class=site-nav><ul><li><a href=/>Home</a><li><a href=/a>About</a></ul></div><div class=c1><h1>Head {0}</h1><p>" + same + "{0}</p><p>Text {0}</p></div>"
+            "<div class=c2><p>" + same + "</p></div><div class=c3><span class=x>More</span></div>")
+    pages = [(i, f"http://h.example/{i}", page.format(i)) for i in range(4)] + [(8, "http://one.example/", page.format(8)), (9, "http://h.example/9", None)]
+    pages += [(20 + i, f"http://copies.example/{i}", "<div class=ad>Advert %d</div><div class=c1><p>One text</div>" % i) for i in range(3)]
+    found = {r.page_id: r.text for r in wrappers.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert all(found[i] == f"Head {i}\n{same}{i}\nText {i}" for i in range(4)) and found[9] == ""
+    assert found[8].split("\n")[:2] == ["Home", "About"] and {found[20 + i] for i in range(3)} == {"One text"}
+
+
 def test_derived_records_refer_to_their_source(spark):
     html = b"<title>Hi</title><p>Some <a href='/x'>text</a>"
     rows = [("<urn:uuid:1>", "http://a/", "2024-01-01T00:00:00Z", b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nX-A: b\r\n\r\n" + html),
