@@ -1,11 +1,11 @@
-"""Passages that repeat anywhere in a corpus, by a sparse suffix array.
-
-Only suffixes at positions chosen by content enter the array: of every
-``WINDOW`` neighbouring runs of ``CORE`` words, the one with the smallest hash.
-A passage of ``PASSAGE`` words holds such a position wherever it stands, so two
-copies always share one. The chosen suffixes that share their core with another
-are sorted by what follows and compared with their neighbours in that order,
-and each match is extended to the right and to the left.
+"""Passages that repeat anywhere in a corpus, found from suffixes at chosen positions.
+
+Only suffixes at positions chosen by content count: of every ``WINDOW``
+neighbouring runs of ``CORE`` words, the one with the smallest hash. A passage
+of ``PASSAGE`` words holds such a position wherever it stands, so two copies
+always share one. The passages that one position was chosen for make up its
+stretch. Where all suffixes with the same core have the same stretch, all of its
+passages are repeated; elsewhere each passage is looked up by itself.
 """
 
 from __future__ import annotations
@@ -18,90 +18,47 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window, functions as F
 
 from marketlens.llm.graph import saved
-from marketlens.llm.texts import run_hashes, slices, text_bytes, words
+from marketlens.llm.texts import run_hashes, slices, span_hashes, text_bytes, words
 
-#: Words of a passage that counts as repeated, of the core that two copies share, and around it.
+#: Words of a passage that counts as repeated, of the core that two copies share.
 PASSAGE, CORE = 50, 35
 WINDOW = PASSAGE - CORE + 1
-AROUND = PASSAGE - CORE
-#: Neighbours on each side that a suffix is compared with.
-NEIGHBOURS = 4
 
 
-def chosen_positions(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places of the chosen suffixes among the words of all texts, and the hashes of their cores."""
+def chosen_positions(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every place among the words of all texts where a passage can start, the position chosen for it, and the hashes of all cores."""
     cores = run_hashes(hashes, CORE)
     if len(cores) < WINDOW:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), cores
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
     starts = np.flatnonzero(text[:-PASSAGE + 1] == text[PASSAGE - 1:])
-    at = np.unique(sliding_window_view(cores, WINDOW)[starts].argmin(axis=1) + starts)
-    return at, cores[at]
+    return starts, sliding_window_view(cores, WINDOW)[starts].argmin(axis=1) + starts, cores
 
 
-def _binary(rows: np.ndarray) -> pa.Array:
-    """Each row of 16-bit values as bytes that sort like the values."""
-    width = rows.shape[1] * 2
-    data = np.ascontiguousarray(rows).astype(">u2").tobytes()
-    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer((np.arange(len(rows) + 1) * width).astype(np.int32).tobytes()), pa.py_buffer(data)])
-
-
-_SUFFIX = "core long, after binary, before binary, doc long, pos long, first_doc long"
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each chosen position its core, its stretch, and where the first and last passage of the stretch start."""
+    for batch in slices(batches, "text"):
+        found = words(batch["text"])
+        starts, chosen, cores = chosen_positions(found.hashes, found.first)
+        new = np.flatnonzero(np.r_[True, chosen[1:] != chosen[:-1]][:len(chosen)])
+        low, high = starts[new], starts[np.r_[new[1:], len(starts)][:len(new)] - 1]
+        text = np.searchsorted(found.first, low, side="right") - 1
+        stretch = span_hashes(found.hashes, low, high + PASSAGE)
+        yield pa.RecordBatch.from_arrays([pa.array(np.asarray(batch["doc"])[text]), pa.array(low - found.first[text]), pa.array(high - found.first[text]),
+                                          pa.array(cores[chosen[new]].view(np.int64)), pa.array(stretch.view(np.int64))], ["doc", "low", "high", "core", "stretch"])
 
 
-def _around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each chosen suffix with a short hash of every word after its core and, backwards, before it; 0 beyond the text."""
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hash and place of each passage in the stretches given with a text."""
     for batch in slices(batches, "text"):
         found = words(batch["text"])
-        short = np.maximum(found.hashes >> np.uint64(48), 1).astype(np.uint16)
-        rows = batch["suffixes"].flatten()
-        text = np.repeat(np.arange(len(batch)), np.diff(np.asarray(batch["suffixes"].offsets)))
-        pos, core, first_doc = (np.asarray(rows.field(i)) for i in range(3))
-        at, low, high = found.first[text] + pos, found.first[text], found.first[text + 1]
-        right = at[:, None] + CORE + np.arange(AROUND)
-        left = at[:, None] - 1 - np.arange(AROUND)
-        sides = [np.where(inside, short[np.where(inside, index, 0)], 0)
-                 for index, inside in ((right, right < high[:, None]), (left, left >= low[:, None]))]
-        yield pa.RecordBatch.from_arrays([pa.array(core), _binary(sides[0]), _binary(sides[1]), pa.array(np.asarray(batch["doc"])[text]),
-                                          pa.array(pos), pa.array(first_doc)], ["core", "after", "before", "doc", "pos", "first_doc"])
-
-
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Match sorted suffixes with their neighbours; the first and last rows go out as they are, for the next partition's neighbours."""
-    def side(batch: pa.RecordBatch, name: str) -> np.ndarray:
-        data, _ = text_bytes(batch[name].cast(pa.large_binary()).view(pa.large_string()))
-        return data.reshape(len(batch), AROUND, 2).view(">u2")[:, :, 0]
-
-    def matched(batch: pa.RecordBatch) -> pa.RecordBatch:
-        core, after, before, pos = np.asarray(batch["core"]), side(batch, "after"), side(batch, "before"), np.asarray(batch["pos"])
-        left, right = np.full(len(batch), -1), np.full(len(batch), -1)
-        for step in range(1, min(NEIGHBOURS, len(batch) - 1) + 1):
-            i = np.flatnonzero(core[step:] == core[:-step])
-            j = i + step
-            reach = [np.logical_and.accumulate((x[i] == x[j]) & (x[i] > 0), axis=1).sum(axis=1) for x in (before, after)]
-            long = reach[0] + reach[1] + CORE >= PASSAGE
-            for rows in (i[long], j[long]):
-                left[rows], right[rows] = np.maximum(left[rows], reach[0][long]), np.maximum(right[rows], reach[1][long])
-        hit = np.flatnonzero(left >= 0)
-        rows = batch.take(pa.array(hit))
-        return pa.RecordBatch.from_arrays([*rows.columns, pa.array(pos[hit] - left[hit]), pa.array(pos[hit] + CORE + right[hit])], [*rows.schema.names, "start", "end"])
-
-    def edge(batch: pa.RecordBatch) -> pa.RecordBatch:
-        nothing = pa.nulls(len(batch), pa.int64())
-        return pa.RecordBatch.from_arrays([*batch.columns, nothing, nothing], [*batch.schema.names, "start", "end"])
-
-    last = None
-    for batch in batches:
-        if not len(batch):
-            continue
-        if last is None:
-            yield edge(batch.slice(0, NEIGHBOURS))
-            last = batch.slice(0, 0)
-        joined = pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
-        yield matched(joined)
-        last = joined.slice(max(0, len(joined) - NEIGHBOURS))
-    if last is not None:
-        yield edge(last)
+        rows = batch["stretches"].flatten()
+        text = np.repeat(np.arange(len(batch)), np.diff(np.asarray(batch["stretches"].offsets)))
+        low, high = (np.asarray(rows.field(i)) for i in range(2))
+        n = high - low + 1
+        text, start = np.repeat(text, n), np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+        at = found.first[text] + start
+        yield pa.RecordBatch.from_arrays([pa.array(np.asarray(batch["doc"])[text]), pa.array(start), pa.array(span_hashes(found.hashes, at, at + PASSAGE).view(np.int64))], ["doc", "start", "passage"])
 
 
 def _united(spans: DataFrame) -> DataFrame:
@@ -113,22 +70,17 @@ def _united(spans: DataFrame) -> DataFrame:
 
 
 def _repeats(docs: DataFrame) -> DataFrame:
-    """Spans (doc, start, end in words) of repeated passages, with the first document that holds their core."""
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            found = words(batch["text"])
-            at, cores = chosen_positions(found.hashes, found.first)
-            text = np.searchsorted(found.first, at, side="right") - 1
-            yield pa.RecordBatch.from_arrays([pa.array(np.asarray(batch["doc"])[text]), pa.array(at - found.first[text]), pa.array(cores.view(np.int64))], ["doc", "pos", "core"])
+    """Spans (doc, start, end in words) of repeated passages, with the first document that holds them."""
+    chosen = docs.mapInArrow(_stretches, "doc long, low long, high long, core long, stretch long")
+    common = chosen.groupBy("core").agg(F.count("*").alias("n"), F.min("doc").alias("first_doc"), (F.min("stretch") == F.max("stretch")).alias("alike"))
+    shared = saved(chosen.drop("stretch").join(common.where("n > 1").drop("n"), "core"), "shared-stretches")
+    whole = shared.where("alike").select("doc", F.col("low").alias("start"), (F.col("high") + PASSAGE).alias("end"), "first_doc")
 
-    chosen = docs.mapInArrow(choose, "doc long, pos long, core long")
-    common = chosen.groupBy("core").agg(F.count("*").alias("n"), F.min("doc").alias("first_doc")).where("n > 1").drop("n")
-    shared = chosen.join(common, "core").groupBy("doc").agg(F.collect_list(F.struct("pos", "core", "first_doc")).alias("suffixes"))
-    suffixes = saved(docs.join(saved(shared, "shared-suffixes"), "doc").mapInArrow(_around, _SUFFIX), "suffixes")
-    order = ["core", "after", "before", "doc", "pos"]
-    compared = saved(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compare, f"{_SUFFIX}, start long, end long"), "matches")
-    edges = compared.where("start is null").drop("start", "end").coalesce(1).sortWithinPartitions(*order)
-    return compared.union(edges.mapInArrow(_compare, compared.schema)).where("start is not null").select("doc", "start", "end", "first_doc")
+    mixed = shared.where("not alike").groupBy("doc").agg(F.collect_list(F.struct("low", "high")).alias("stretches"))
+    passages = saved(docs.join(mixed, "doc").mapInArrow(_passages, "doc long, start long, passage long"), "passages")
+    again = passages.groupBy("passage").agg(F.count("*").alias("n"), F.min("doc").alias("first_doc")).where("n > 1").drop("n")
+    single = passages.join(again, "passage").select("doc", "start", (F.col("start") + PASSAGE).alias("end"), "first_doc")
+    return saved(whole.union(single), "repeats")
 
 
 def _rows(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -142,9 +94,8 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     Returns one row per maximal stretch of a document covered by repeated
     passages: the id column, ``start_word``, ``end_word`` (exclusive) and
     ``n_words``. Documents without any have no row, nor do null, empty or
-    shorter texts; rows with equal ids count as one document. A passage of
-    ``PASSAGE`` + ``WINDOW`` words is always found; a shorter one can be missed
-    if other copies, which begin inside it, sort between its own.
+    shorter texts; rows with equal ids count as one document. Passages are
+    compared by 64-bit hashes, and every repeated one is found.
     """
     found = _united(_repeats(_rows(docs, id_column, text_column)).select("doc", "start", "end"))
     return found.select(F.col("doc").alias(id_column), F.col("start").alias("start_word"), F.col("end").alias("end_word"), (F.col("end") - F.col("start")).alias("n_words"))

@@ -84,6 +84,21 @@ def test_repeated_passages_and_their_removal(spark):
     assert suffixes.repeated_passages(_docs(spark, [])).count() == 0
 
 
+def _repeated_words(texts):
+    """The places of all words in runs of 50 that stand in the texts twice or more, every run compared."""
+    runs = [(tuple(t[k:k + 50]), i, k) for i, t in enumerate(texts) for k in range(len(t) - 49)]
+    times = Counter(run for run, _, _ in runs)
+    return {(i, k + j) for run, i, k in runs if times[run] > 1 for j in range(50)}
+
+
+def test_passages_are_found_among_many_that_share_their_middle(spark):
+    middle, before, after = _prose(20, 36), _prose(21, 9), _prose(22, 9)
+    texts = [[*_prose(400 + i, 30), *before[9 - i % 10:], *middle, *after[:i // 10], *_prose(600 + i, 30)] for i in range(100)]
+    texts += [[*_prose(800 + i, 20), *before, *middle, *after, *_prose(810 + i, 20)] for i in range(2)]
+    found = suffixes.repeated_passages(_docs(spark, map(" ".join, texts))).collect()
+    assert {(r.doc_id, k) for r in found for k in range(r.start_word, r.end_word)} == _repeated_words(texts)
+
+
 def test_edited_benchmark_items_are_found(spark):
     item = "The quick brown fox jumps over the lazy dog while seven wizards quietly mix potions in the cellar."
     edited = item.replace("quick", "quikc").replace("seven ", "seven  ")
