@@ -99,6 +99,14 @@ def test_passages_are_found_among_many_that_share_their_middle(spark):
     assert {(r.doc_id, k) for r in found for k in range(r.start_word, r.end_word)} == _repeated_words(texts)
 
 
+def test_text_after_and_before_a_repeated_passage_is_not_lost(spark):
+    a, b, c = _prose(30, 60), _prose(31, 40), _prose(32, 40)
+    texts = [[*_prose(33, 20), *a, *_prose(34, 20)], *([*_prose(35 + i, 20), *c, *a, *b, *_prose(40 + i, 20)] for i in range(2))]
+    cut = [r.text.split() for r in suffixes.cut_repeats(_docs(spark, map(" ".join, texts))).orderBy("doc_id").collect()]
+    assert cut[0] == texts[0] and cut[2] == texts[2][:20] + texts[2][-20:]
+    assert cut[1] == [w for w in texts[1] if w not in a]
+
+
 def test_edited_benchmark_items_are_found(spark):
     item = "The quick brown fox jumps over the lazy dog while seven wizards quietly mix potions in the cellar."
     edited = item.replace("quick", "quikc").replace("seven ", "seven  ")
