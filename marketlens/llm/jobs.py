@@ -7,7 +7,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from marketlens.llm import contamination, encoding, jaccard, language, licences, quality, suffixes, wrappers
+from marketlens.llm import alignment, contamination, encoding, jaccard, language, licences, likelihood, quality, suffixes, wrappers
+from marketlens.llm.graph import saved
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -67,3 +68,20 @@ def scan_document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return wrappers.extract_main_text(table(spark, tables_dir, "pages"))
+
+
+def score_document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document, learned from those outside the held-out seventh."""
+    held_out = language.held_out("doc_id", folds=7)
+    scored = likelihood.score_texts(table(spark, tables_dir, "documents"), learn=~held_out)
+    return scored.select("doc_id", (~F.col("learned_from")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def align_document_tokens(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, and how well the corpus supports each link."""
+    model = tokenizer_file("piece_bpe_32k.model", tokenizers).read_bytes()
+    aligned = alignment.align_texts(table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizers).read_text(), model)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    stored = saved(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "links", "times"), "aligned")
+    supported = alignment.link_support(stored, alignment.vocabulary_size(model))
+    return supported.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
