@@ -1,8 +1,8 @@
 """Tokens of two tokenizers aligned by the bytes that they cover.
 
 Both libraries say where in the text a token stands. Those spans are coarse:
-tokens that share a character have the same span, and byte tokens have none of
-their own. There the bytes that each token stands for tell where it ends.
+tokens that share a character of several bytes have the same span or none. There
+the bytes that each token stands for tell where it ends.
 
 A single space between two words starts a new token in either tokenizer, so a
 text is aligned chunk by chunk, and a chunk seen before is remembered.
@@ -10,9 +10,8 @@ text is aligned chunk by chunk, and a chunk seen before is remembered.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -50,51 +49,57 @@ class Aligner:
         self.known: dict[str, int] = {}
         self.groups: list[str] = []
         self.links: list[bytes] = []
-        self.sizes = np.zeros((CHUNKS, 4), np.int64)  # tokens of A and B, groups, 1 if the bytes differ
+        self.sizes = np.zeros((0, 4), np.int64)  # tokens of A and B, groups, 1 if the bytes differ
         self.n_links = 0
 
-    def ends(self, text: bytes, ids: Sequence[int], spans: Sequence[tuple[int, int]], of: list[bytes]) -> list[int] | None:
-        """The byte at which each token ends; None if the tokens do not spell ``text``.
-
-        ``spans`` are places in the text. They hold where every token begins at
-        the end of the one before and is as long as its bytes.
-        """
-        if b"".join([of[i] for i in ids]) != text:
-            return None
-        cuts = [end for _, end in spans]
-        if len(text) == cuts[-1] and all(b - a == len(of[i]) for i, (a, b) in zip(ids, spans)):
-            return cuts
-        return list(accumulate(len(of[i]) for i in ids))
-
     def learn(self, chunks: list[str]) -> None:
-        """Align chunks that were not seen before."""
-        if len(self.known) + len(chunks) > len(self.sizes):
-            self.sizes = np.vstack([self.sizes, np.zeros((len(chunks), 4), np.int64)])
+        """Align chunks that were not seen before, all at once."""
+        raw = [b" " + c.encode() for c in chunks]
         a_side = self.a.encode_batch([" " + c for c in chunks], add_special_tokens=False)
-        b_side = self.b.encode(chunks, return_type="proto", num_threads=1)
-        for chunk, a, b in zip(chunks, a_side, b_side):
-            text, a_ids, b_ids = b" " + chunk.encode(), a.ids, [p.id for p in b.pieces]
-            a_ends = self.ends(text, a_ids, a.offsets, self.a_bytes)
-            # B's spans leave out the space before the text, which its first piece covers.
-            b_ends = self.ends(text, b_ids, [(p.begin + (i > 0), p.end + 1) for i, p in enumerate(b.pieces)], self.b_bytes)
-            at = self.known[chunk] = len(self.groups)
-            if a_ends is None or b_ends is None:
-                self.sizes[at] = 0, 0, 0, 1
-                self.groups.append("")
-                self.links.append(b"")
-                continue
-            links, groups, i, j, first = [], [], 0, 0, (0, 0)
-            while i < len(a_ids):
-                links.append(a_ids[i] * len(self.b_bytes) + b_ids[j])
-                left, right = a_ends[i], b_ends[j]
-                i, j = i + (left <= right), j + (right <= left)
-                if left == right:
-                    groups.append(",".join(map(str, a_ids[first[0]:i])) + "|" + ",".join(map(str, b_ids[first[1]:j])))
-                    first = i, j
-            self.sizes[at] = len(a_ids), len(b_ids), len(groups), 0
-            self.groups.append(";".join(groups))
-            self.links.append(np.array(links, np.int64).tobytes())
-            self.n_links += len(links)
+        b_side = [p.pieces for p in self.b.encode(chunks, return_type="proto", num_threads=1)]
+        a_ids, b_ids = [x.ids for x in a_side], [[p.id for p in x] for x in b_side]
+        spelled = np.array([b"".join([self.a_bytes[i] for i in a]) == text == b"".join([self.b_bytes[i] for i in b]) for text, a, b in zip(raw, a_ids, b_ids)])
+        plain = np.array([c.isascii() for c in chunks])
+        first = np.r_[0, np.cumsum([len(text) for text in raw])]  # where each chunk begins when they stand in a row
+        # B's spans leave out the space before the text.
+        a, n_a, a_ends = self._tokens(a_ids, [end for x in a_side for _, end in x.offsets], self.a_bytes, spelled, plain, first)
+        b, n_b, b_ends = self._tokens(b_ids, [p.end + 1 for x in b_side for p in x], self.b_bytes, spelled, plain, first)
+
+        both = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        a_group, b_group = np.searchsorted(both, a_ends), np.searchsorted(both, b_ends)
+        places = np.empty(len(a) + len(b), object)  # ids of A, then ids of B, group by group
+        a_last, b_last = both[a_group] == a_ends if len(a) else a, both[b_group] == b_ends if len(b) else b
+        places[np.arange(len(a)) + np.searchsorted(b_group, a_group)] = [f"{i}{'|' if last else ','}" for i, last in zip(a.tolist(), a_last.tolist())]
+        places[np.arange(len(b)) + np.searchsorted(a_group, b_group, side="right")] = [f"{i}{';' if last else ','}" for i, last in zip(b.tolist(), b_last.tolist())]
+        parts, at = places.tolist(), np.r_[0, np.cumsum(n_a + n_b)].tolist()
+
+        low = np.searchsorted(b_ends, np.r_[0, a_ends[:-1]], side="right")  # the first and last token of B on each of A
+        n = np.searchsorted(b_ends, a_ends) - low + 1
+        over = np.repeat(low - np.r_[0, np.cumsum(n)[:-1]], n) + np.arange(n.sum()) if len(a) else a
+        links = (np.repeat(a, n) * len(self.b_bytes) + b[over]).tobytes()
+        link_at = (8 * np.r_[0, np.cumsum(n)][np.r_[0, np.cumsum(n_a)]]).tolist()
+
+        done = len(self.groups)
+        self.known.update(zip(chunks, range(done, done + len(chunks))))
+        self.groups += ["".join(parts[i:j])[:-1] for i, j in zip(at, at[1:])]
+        self.links += [links[i:j] for i, j in zip(link_at, link_at[1:])]
+        n_groups = np.diff(np.searchsorted(both, first, side="right"))
+        self.sizes = np.vstack([self.sizes, np.stack([n_a, n_b, n_groups, ~spelled], axis=1)])
+        self.n_links += len(links) // 8
+
+    @staticmethod
+    def _tokens(ids: list[list[int]], span_ends: list[int], of: list[bytes], spelled: np.ndarray, plain: np.ndarray,
+                first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Tokens of the chunks that are spelled by them, their number in each chunk and the byte where each token ends."""
+        n = np.array([len(x) for x in ids])
+        chunk = np.repeat(np.arange(len(ids)), n)
+        flat = [i for x in ids for i in x]
+        sizes = np.array([len(of[i]) for i in flat], np.int64)
+        before = np.r_[0, np.cumsum(sizes)]
+        refined = before[1:] - before[np.r_[0, np.cumsum(n)[:-1]]][chunk]
+        ends = first[chunk] + np.where(plain[chunk], np.array(span_ends, np.int64), refined)
+        kept = spelled[chunk]
+        return np.array(flat, np.int64)[kept], n * spelled, ends[kept]
 
     def align(self, texts: list[str]) -> Iterator[tuple[np.ndarray, str, bytes]]:
         """For each text its tokens of A, of B and groups, the groups as text, and its links."""

@@ -18,8 +18,8 @@ UNDETERMINED = "und"
 
 @lru_cache(1)
 def _alphabet() -> tuple[np.ndarray, np.ndarray]:
-    """For each code point below 0x20000: what it counts as (0 between words), and whether it is a letter."""
-    form, letter = np.zeros(0x20000, np.uint32), np.zeros(0x20000, bool)
+    """For each code point below 0x40000, where letters end: what it counts as (0 between words), and whether it is a letter."""
+    form, letter = np.zeros(0x40000, np.uint32), np.zeros(0x40000, bool)
     for i in range(len(form)):
         kind = unicodedata.category(chr(i))[0]
         letter[i] = kind == "L"
@@ -37,8 +37,8 @@ def grams(texts: pa.Array, buckets: int) -> tuple[list[np.ndarray], np.ndarray,
     form, letter = _alphabet()
     low = points < len(form)
     known = np.where(low, points, 0)
-    letters = np.r_[0, np.cumsum(letter[known] | ~low)][starts]
-    points = np.where(low, form[known], points).astype(np.uint64)
+    letters = np.r_[0, np.cumsum(letter[known])][starts]
+    points = form[known].astype(np.uint64)
     out, code = [], np.zeros(len(points), np.uint64)
     for n in range(1, max(ORDERS) + 1):
         code[:len(points) - n + 1] = code[:len(points) - n + 1] * np.uint64(0x110000) + points[n - 1:]
@@ -86,6 +86,42 @@ def fit_languages(docs: DataFrame, lang_column: str = "lang", text_column: str =
     return languages, np.log(totals / totals.sum(axis=0)).astype(np.float32)
 
 
+def _told(texts: pa.Array, languages: list[str], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Language and probability of each text, by the log-probability ``table`` of a model."""
+    table = np.vstack([table, np.zeros((1, table.shape[1]), np.float32)])  # -1 adds nothing
+    found, starts, letters = grams(texts, len(table) - 1)
+    some = np.flatnonzero((letters > 0) & bool(languages))
+    lang, score = np.full(len(letters), UNDETERMINED, object), np.zeros(len(letters))
+    if len(some):
+        full = np.flatnonzero(np.diff(starts) > 0)
+        sums = np.zeros((len(letters), len(languages)))
+        for k in range(len(languages)):
+            column = table[:, k]
+            sums[full, k] = np.add.reduceat(sum(column[codes] for codes in found), starts[full], dtype=np.float64)
+        sums = sums[some] / len(ORDERS)
+        odds = np.exp(sums - sums.max(axis=1, keepdims=True))
+        lang[some] = np.array(languages, object)[odds.argmax(axis=1)]
+        score[some] = 1 / odds.sum(axis=1)
+    return lang, score
+
+
+def identified(docs: DataFrame, model: tuple[list[str], np.ndarray], text_column: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text has a language that can be told.
+
+    Texts that are null or have no letter go, and every text under a model
+    without languages. Repeated rows stay. Rows are judged where they are read,
+    so no text is shuffled.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text_column):
+            lang, _ = _told(batch[text_column], *shared.value)
+            yield batch.filter(pa.array(lang != UNDETERMINED, pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def predict_language(docs: DataFrame, model: tuple[list[str], np.ndarray], id_column: str = "doc_id",
                      text_column: str = "text") -> DataFrame:
     """The most probable language of every whole text and its probability.
@@ -98,22 +134,8 @@ def predict_language(docs: DataFrame, model: tuple[list[str], np.ndarray], id_co
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        languages, table = shared.value
-        table = np.vstack([table, np.zeros((1, table.shape[1]), np.float32)])  # -1 adds nothing
         for batch in slices(batches, "text"):
-            found, starts, letters = grams(batch["text"], len(table) - 1)
-            some = np.flatnonzero((letters > 0) & bool(languages))
-            lang, score = np.full(len(letters), UNDETERMINED, object), np.zeros(len(letters))
-            if len(some):
-                full = np.flatnonzero(np.diff(starts) > 0)
-                sums = np.zeros((len(letters), len(languages)))
-                for k in range(len(languages)):
-                    column = table[:, k]
-                    sums[full, k] = np.add.reduceat(sum(column[codes] for codes in found), starts[full], dtype=np.float64)
-                sums = sums[some] / len(ORDERS)
-                odds = np.exp(sums - sums.max(axis=1, keepdims=True))
-                lang[some] = np.array(languages, object)[odds.argmax(axis=1)]
-                score[some] = 1 / odds.sum(axis=1)
+            lang, score = _told(batch["text"], *shared.value)
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(lang, pa.string()), pa.array(score)], ["id", "lang_pred", "score"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))

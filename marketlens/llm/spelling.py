@@ -4,6 +4,7 @@ A word and a neighbour share at least half of their letters before or after the
 edit. So every word is walked forwards and backwards, starting at its middle,
 where few ways branch off. The trie is a table of edges with letters on them,
 and a step is a join of all open states with that table.
+Each edge also names the letters that can follow it, so most wrong ways end before they are taken.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from marketlens.llm.graph import saved
 from marketlens.llm.texts import BYTE_VALUES, LOWER, slices, span_hashes, text_bytes
 
 #: Distinct words that a task holds before it hands on their counts.
-HELD = 500_000
+HELD = 100_000
 
 #: The bytes of a-z, and the first byte of the letters U+00C0 to U+00FF, which have two.
 PLAIN, FIRST_OF_TWO = np.isin(np.arange(256), np.arange(97, 123)), 0xC3
@@ -54,7 +55,7 @@ def count_words(docs: DataFrame, text_column: str = "text", shortest: int = 6, l
         def rows() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(total.keys(), pa.string()), pa.array(total.values(), pa.int64())], ["word", "n"])
 
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", limit=500_000):
             data, _, starts, ends = letter_runs(batch["text"])
             points = np.r_[0, np.cumsum((data & 0xC0) != 0x80)]
             long = points[ends] - points[starts] >= shortest
@@ -87,16 +88,17 @@ def _trie(words: DataFrame) -> tuple[DataFrame, DataFrame]:
         "node": F.xxhash64("backwards", F.expr("left(letters, place)")),
         "next": F.expr("substring(letters, place + 1, 1)"), "middle": F.expr("place = length(letters) div 2")})
     same = Window.partitionBy("node")
-    kept = begun.select("*", F.min("next").over(same).alias("low"), F.max("next").over(same).alias("high"), F.max("middle").over(same).alias("start"))
+    kept = begun.select("*", F.min("next").over(same).alias("low"), F.max("next").over(same).alias("high"), F.max("middle").over(same).alias("start"),
+                        F.array_join(F.collect_set("next").over(same), "").alias("follow"))
     kept = kept.where("low <> high or low = '' or start")
-    paths = saved(kept.groupBy("letters", "backwards").agg(F.array_sort(F.collect_list(F.struct("place", "node"))).alias("path")), "paths")
+    paths = saved(kept.groupBy("letters", "backwards").agg(F.array_sort(F.collect_list(F.struct("place", "node", "follow"))).alias("path")), "paths")
     step = F.explode(F.expr("transform(sequence(1, size(path) - 1), i -> struct(path[i - 1] as a, path[i] as b))")).alias("s")
     edges = paths.select("letters", step).select(
         F.col("s.a.node").alias("node"), F.expr("substring(letters, s.a.place + 1, s.b.place - s.a.place)").alias("label"),
-        F.col("s.b.node").alias("child"), (F.col("s.b.place") == size).alias("ends"))
+        F.col("s.b.node").alias("child"), F.col("s.b.follow").alias("follow"), (F.col("s.b.place") == size).alias("ends"))
     middle = F.expr("filter(path, p -> p.place = length(letters) div 2)[0]")
     starts = paths.select("letters", "backwards", middle.alias("m")).select("letters", "backwards", F.col("m.place").alias("place"), F.col("m.node").alias("node"))
-    return edges.groupBy("node", "label", "child").agg(F.max("ends").alias("ends")), starts
+    return edges.groupBy("node", "label", "child", "follow").agg(F.max("ends").alias("ends")), starts
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -105,16 +107,21 @@ def near_words(words: DataFrame) -> DataFrame:
     ``words`` has the column ``word`` with distinct words of three letters or more.
     """
     edges, starts = _trie(words)
-    edges = saved(edges, "edges")
-    states = saved(starts.select("*", F.expr("left(letters, place)").alias("trail"), F.lit(0).alias("edits")), "states")
+    edges = saved(edges.withColumn("first", F.left("label", F.lit(1))), "edges")
+    upcoming = F.expr("substring(letters, place + 1, 1)").alias("first")
+    states = saved(starts.select("*", upcoming, F.expr("left(letters, place)").alias("trail"), F.lit(0).alias("edits")), "states")
     found = []
-    # An edge is passed by as many letters of the word without an edit, or by one more, less or as many with one.
-    moves = F.explode(F.array(*(F.struct(F.lit(more).alias("more"), F.lit(cost).alias("cost")) for more, cost in ((0, 0), (-1, 1), (0, 1), (1, 1)))))
+    # With an edit, an edge is passed by one letter of the word less, as many, or one more.
+    lengths = F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("more")
     while not states.isEmpty():
-        moved = states.join(edges, "node").select("*", moves.alias("m")).withColumn("to", F.expr("place + length(label) + m.more"))
-        moved = moved.where("edits + m.cost <= 1 and to <= length(letters) and levenshtein(substring(letters, place + 1, to - place), label) = m.cost")
-        states = saved(moved.select("letters", "backwards", F.col("to").alias("place"), F.col("child").alias("node"),
-                                    F.concat("trail", "label").alias("trail"), F.expr("edits + m.cost").alias("edits"), "ends").distinct(), "states")
+        same = states.join(edges, ["node", "first"]).withColumns({"to": F.expr("place + length(label)"), "cost": F.lit(0)})
+        same = same.where("substring(letters, place + 1, length(label)) = label")
+        edited = states.where("edits = 0").drop("first").join(edges, "node").select("*", lengths).withColumns({"to": F.expr("place + length(label) + more"), "cost": F.lit(1)})
+        edited = edited.where("to <= length(letters) and if(to = length(letters), ends, instr(follow, substring(letters, to + 1, 1)) > 0)"
+                              " and levenshtein(substring(letters, place + 1, to - place), label) = 1")
+        columns = ["letters", "backwards", F.col("to").alias("place"), F.col("child").alias("node"), F.concat("trail", "label").alias("trail"),
+                   (F.col("edits") + F.col("cost")).alias("edits"), "ends"]
+        states = saved(same.select(*columns).unionByName(edited.select(*columns)).withColumn("first", upcoming), "states")
         found.append(states.where("ends and length(letters) - place + edits = 1").select("letters", "backwards", "trail"))
         states = states.drop("ends").where("edits = 0 or place < length(letters)")
     if not found:
