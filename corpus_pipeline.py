@@ -16,7 +16,7 @@ from marketlens.llm.jobs import table, tokenizer_file
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose language can be told; texts that are null or have no letter go.
+    """Documents whose language can be told; texts that are null or have no letter go, repeated rows stay.
 
     Where there are no labels to learn from, nothing can be told and all
     documents with a text stay.
@@ -24,12 +24,14 @@ def keep_identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     model = language.fit_languages(docs)
     if not model[0]:
         return docs.where("text is not null")
-    told = language.predict_language(docs, model).where(F.col("lang_pred") != language.UNDETERMINED).select(F.col("doc_id").alias("told"))
-    return docs.join(told, docs["doc_id"] == told["told"], "left_semi")
+    return language.identified(docs, model)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, that of the smallest id, of each group linked by a similarity of 0.8 or more on five words."""
+    """One document, that of the smallest id, of each group linked by a similarity of 0.8 or more on five words.
+
+    Rows that repeat an id stay or go together; an empty table gives none.
+    """
     groups = jaccard.jaccard_components(docs, shingle_words=5, percent=80)
     kept = groups.where("component_id = doc_id").select(F.col("doc_id").alias("kept"))
     return docs.join(kept, docs["doc_id"] == kept["kept"], "left_semi")
