@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -206,48 +204,6 @@ def fundamentals_screen(spark: SparkSession, base: str, pe_max: float = 25.0,
     return out.select("symbol", "company_name", "pe_ratio", "roe", "debt_to_equity", "trend")
 
 
-def fund_benchmark_tracking(spark: SparkSession, base: str) -> DataFrame:
-    """Sector-list baskets tracked against the market over the last year, with an allocation.
-
-    Our definition. Each sector list is an equal-weight fund rebalanced daily:
-    its return at ts is the mean return of its members with a return then. The
-    benchmark is the equal-weight return of all symbols at ts. Per fund over the
-    dates it has: compounded fund and benchmark returns, excess return,
-    annualised volatility and tracking error, information ratio, beta, and a
-    suggested weight: inverse volatility among funds with a positive
-    information ratio, normalised to 1 (0 for the others). Every step is a
-    grouped aggregate; the fund and market series have one row per date.
-    """
-    root = math.sqrt(risk.TRADING_DAYS)
-    r = _returns_1y(spark, base)
-    market = r.groupBy("ts").agg(F.avg("r").alias("rb"))
-    funds = r.join(_members(spark, base), "symbol").groupBy("sector_list", "ts").agg(F.avg("r").alias("rf"))
-    j = funds.join(market, "ts").withColumn("x", F.col("rf") - F.col("rb"))
-    g = j.groupBy("sector_list").agg(
-        F.count(F.lit(1)).alias("days"),
-        (F.product(1 + F.col("rf")) - 1).alias("fund_return"),
-        (F.product(1 + F.col("rb")) - 1).alias("benchmark_return"),
-        F.stddev_samp("rf").alias("sd_f"),
-        F.stddev_samp("x").alias("sd_x"),
-        F.avg("x").alias("mean_x"),
-        F.covar_samp("rf", "rb").alias("cov"),
-        F.var_samp("rb").alias("var_b"),
-    )
-    g = g.select(
-        "sector_list", "days", "fund_return", "benchmark_return",
-        (F.col("fund_return") - F.col("benchmark_return")).alias("excess_return"),
-        (F.col("sd_f") * root).alias("volatility"),
-        (F.col("sd_x") * root).alias("tracking_error"),
-        F.when(F.col("sd_x") != 0, F.col("mean_x") / F.col("sd_x") * root).alias("information_ratio"),
-        F.when(F.col("var_b") != 0, F.col("cov") / F.col("var_b")).alias("beta"),
-    )
-    inv = F.when((F.col("information_ratio") > 0) & (F.col("volatility") > 0), 1 / F.col("volatility"))
-    g = g.withColumn("inv_vol", inv)
-    total = g.select(F.sum("inv_vol")).scalar()
-    weight = F.coalesce(F.col("inv_vol") / total, F.lit(0.0))
-    return g.withColumn("suggested_weight", weight).drop("inv_vol")
-
-
 def sector_rotation(spark: SparkSession, base: str) -> DataFrame:
     """Sector lists ranked by equal-weight basket momentum over 1, 3 and 6 months.
 

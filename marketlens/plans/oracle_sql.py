@@ -890,36 +890,6 @@ SELECT w.symbol, bucket, close, sma20,
 FROM w JOIN e ON e.symbol = w.symbol AND e.n = w.n
 """
 
-FUND_BENCHMARK_TRACKING_SQL = f"""
-WITH {CLEAN_BARS}, {SECTOR_MEMBERS},
-as_of AS (SELECT max(ts) AS a FROM daily_bars),
-kept AS (SELECT bars.* FROM bars, as_of WHERE ts > a - INTERVAL 1 YEAR AND ts <= a),
-r AS (SELECT symbol, ts, CASE WHEN lag(close) OVER w <> 0 THEN close / lag(close) OVER w - 1 END AS r
-      FROM kept WINDOW w AS (PARTITION BY symbol ORDER BY ts)),
-rr AS (SELECT * FROM r WHERE r IS NOT NULL),
-mkt AS (SELECT ts, avg(r) AS rb FROM rr GROUP BY ts),
-fund AS (SELECT m.sector_list, rr.ts, avg(rr.r) AS rf FROM rr JOIN members m USING (symbol) GROUP BY 1, 2),
-j AS (SELECT f.sector_list, f.rf, k.rb, f.rf - k.rb AS x FROM fund f JOIN mkt k USING (ts)),
-g AS (
-  SELECT sector_list, count(*) AS days,
-         product(1 + rf) - 1 AS fund_return, product(1 + rb) - 1 AS benchmark_return,
-         stddev_samp(rf) AS sd_f, stddev_samp(x) AS sd_x, avg(x) AS mean_x,
-         covar_samp(rf, rb) AS cov, var_samp(rb) AS var_b
-  FROM j GROUP BY sector_list
-),
-h AS (
-  SELECT sector_list, days, fund_return, benchmark_return, fund_return - benchmark_return AS excess_return,
-         sd_f * sqrt(252) AS volatility, sd_x * sqrt(252) AS tracking_error,
-         CASE WHEN sd_x <> 0 THEN mean_x / sd_x * sqrt(252) END AS information_ratio,
-         CASE WHEN var_b <> 0 THEN cov / var_b END AS beta
-  FROM g
-),
-iv AS (SELECT *, CASE WHEN information_ratio > 0 AND volatility > 0 THEN 1 / volatility END AS inv FROM h)
-SELECT sector_list, days, fund_return, benchmark_return, excess_return, volatility, tracking_error,
-       information_ratio, beta, coalesce(inv / (SELECT sum(inv) FROM iv), 0.0) AS suggested_weight
-FROM iv
-"""
-
 SERVE_ANALYSIS_REQUESTS_SQL = f"""
 WITH RECURSIVE {CLEAN_BARS},
 as_of AS (SELECT max(ts) AS a FROM daily_bars),

@@ -72,6 +72,18 @@ ANALYSIS_REQUESTS = _schema(
     ("output_dir", StringType()),
 )
 
+NEWS_SENTIMENT = _schema(
+    ("item_id", LongType()),
+    ("symbol", StringType()),
+    ("published_at", TimestampType()),
+    ("source", StringType()),
+    ("score", DoubleType()),
+)
+
+FUNDS = _schema(("fund_id", LongType()), ("fund_name", StringType()), ("asset_class", StringType()), ("index_id", LongType()))
+FUND_NAV = _schema(("fund_id", LongType()), ("ts", TimestampType()), ("nav", DoubleType()))
+INDEX_LEVELS = _schema(("index_id", LongType()), ("ts", TimestampType()), ("level", DoubleType()))
+
 TABLES = {
     "daily_bars": DAILY_BARS,
     "trade_ticks": TRADE_TICKS,
@@ -79,6 +91,10 @@ TABLES = {
     "company_info": COMPANY_INFO,
     "list_lines": LIST_LINES,
     "analysis_requests": ANALYSIS_REQUESTS,
+    "news_sentiment": NEWS_SENTIMENT,
+    "funds": FUNDS,
+    "fund_nav": FUND_NAV,
+    "index_levels": INDEX_LEVELS,
 }
 
 # Clean bars: one row per (symbol, ts), the shape every indicator reads.

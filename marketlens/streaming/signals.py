@@ -34,6 +34,7 @@ from pyspark.sql.types import (
 from marketlens import ship_with_tasks
 from marketlens.operators.ema import alpha
 from marketlens.schemas import DAILY_BARS
+from marketlens.streaming.tables import file_stream
 
 ship_with_tasks(__name__)
 
@@ -205,15 +206,10 @@ def alert_stream(stream: DataFrame) -> DataFrame:
         _step("alerts"), ALERTS, STATE, "append", GroupStateTimeout.NoTimeout)
 
 
-def read_bar_stream(spark: SparkSession, folder: str, pattern: str | None = None,
+def read_bar_stream(spark: SparkSession, path: str, pattern: str | None = None,
                     max_files: int | None = None) -> DataFrame:
-    """Daily-bar loads landing in ``folder`` as a stream, with the declared schema."""
-    reader = spark.readStream.schema(DAILY_BARS)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder)
+    """Daily-bar loads of a file or landing in a folder, as a stream with the declared schema."""
+    return file_stream(spark, DAILY_BARS, path, pattern, max_files)
 
 
 def run_to_table(stream: DataFrame, out_dir: str) -> None:

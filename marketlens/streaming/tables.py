@@ -1,133 +1,50 @@
-"""Restartable sinks for streaming jobs.
+"""Tables that streams keep up to date, as plain Parquet folders.
 
-``upsert_versioned`` merges a micro-batch into a small keyed table (quotes, VWAP):
-every epoch writes a complete new version folder and then a commit marker;
-readers take the newest committed version. ``upsert_by_part`` does the same
-copy-on-write per part (month) for large tables, rewriting only touched parts.
-A restarted epoch rebuilds its own version from the previous committed one, so
-applying a batch twice changes nothing, and nothing is ever deleted.
+Every micro-batch writes its rows to a folder of its own, named by its number,
+so a batch that is repeated after a restart writes the same rows again. The
+newest row of each key counts; it is picked when the table is read.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-#: Files that one write makes of a part at most.
-FILES_PER_PART = 8
-
-
-def _latest_epoch(spark: SparkSession, table_dir: str, before: int | None = None):
-    """The newest committed epoch below ``before``, found with one aggregate (one value)."""
-    try:
-        marks = spark.read.parquet(f"{table_dir}/_commits")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":  # anything else must not pass for an empty table
-            raise
-        return None
-    if before is not None:
-        marks = marks.filter(F.col("epoch") < before)
-    newest = marks.agg(F.max("epoch").alias("e")).first().e
-    return None if newest is None else int(newest)
-
-
-def latest_version(spark: SparkSession, table_dir: str, before: int | None = None):
-    """The newest committed version folder, or None; ``before`` limits the epoch."""
-    epoch = _latest_epoch(spark, table_dir, before)
-    return None if epoch is None else f"{table_dir}/v={epoch:012d}"
-
-
-def read_latest(spark: SparkSession, table_dir: str, schema=None) -> DataFrame | None:
-    """The newest committed version of a whole-table upsert, or None."""
-    path = latest_version(spark, table_dir)
-    if path is None:
-        return None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
 
+def file_stream(spark: SparkSession, schema: StructType, path: str, pattern: str | None = None,
+                max_files: int | None = None) -> DataFrame:
+    """The table at ``path``, one Parquet file or a folder of them, as a stream.
 
-def upsert_versioned(batch: DataFrame, epoch_id: int, table_dir: str, merge) -> None:
-    """Write ``merge(current, batch)`` as version ``epoch_id`` and commit it.
-
-    ``merge`` receives the previous committed version (or None) and the batch.
-    The commit list holds one small row per epoch; it is the only data the
-    driver reads back.
+    A run takes all files that are new since its checkpoint as one micro-batch,
+    so rows of one day may be spread over files in any way. ``max_files``
+    limits a micro-batch to so many files, for feeds whose files land in order;
+    ``pattern`` picks files by name.
     """
-    spark = batch.sparkSession
-    prev = latest_version(spark, table_dir, before=epoch_id)
-    current = spark.read.parquet(prev) if prev else None
-    merged = merge(current, batch)
-    merged.write.mode("overwrite").parquet(f"{table_dir}/v={epoch_id:012d}")
-    mark = spark.createDataFrame([(True,)], "ok boolean")
-    mark.write.mode("overwrite").parquet(f"{table_dir}/_commits/epoch={int(epoch_id)}")
-
-
-def replace_by_key(keys):
-    """A merge that lets batch rows replace stored rows with the same key."""
-    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        if current is None:
-            return batch
-        kept = current.join(batch.select(*keys), list(keys), "left_anti")
-        return kept.unionByName(batch)
-    return merge
-
+    reader = spark.readStream.schema(schema)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    path = path.rstrip("/")
+    # Streams take a plain path for a folder only; a pattern may also match a single file.
+    return reader.option("basePath", path.rpartition("/")[0]).parquet(f"{path[:-1]}[{path[-1]}]")
 
-def latest_by(keys, order: str):
-    """A merge that keeps, per key, the row with the largest ``order`` (ties: any copy)."""
-    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        rows = batch if current is None else current.unionByName(batch)
-        cols = [c for c in rows.columns if c not in keys]
-        best = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), order).alias("_r"))
-        return best.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
-    return merge
 
+def write_epoch(batch: DataFrame, epoch_id: int, table_dir: str) -> None:
+    """Store the rows of micro-batch ``epoch_id``."""
+    batch.write.mode("overwrite").parquet(f"{table_dir}/epoch={epoch_id}")
 
-def _manifest(spark: SparkSession, table_dir: str, epoch: int) -> DataFrame:
-    return spark.read.parquet(f"{table_dir}/_manifests/epoch={epoch}")
 
-
-def upsert_by_part(batch: DataFrame, epoch_id: int, table_dir: str, merge, part: str, part_expr) -> None:
-    """Copy-on-write upsert of a table split into parts (for example months).
-
-    Only the parts the batch touches are merged and written, into this epoch's
-    version folder; a manifest of (part, path) rows records where every part
-    lives, new parts here and untouched ones in earlier versions. Nothing is
-    deleted, and a restarted epoch rebuilds the same version from the previous
-    committed manifest.
-    """
-    spark = batch.sparkSession
-    rows = batch.withColumn(part, part_expr).persist()  # read for its parts and again for its rows
-    touched = rows.select(part).distinct()
-    prev = _latest_epoch(spark, table_dir, before=epoch_id)
-    current = None
-    kept = None
-    if prev is not None:
-        manifest = _manifest(spark, table_dir, prev)
-        paths = [r.path for r in manifest.join(touched, part, "left_semi").select("path").collect()]
-        if paths:
-            current = spark.read.option("recursiveFileLookup", "true").parquet(*paths)
-        kept = manifest.join(touched, part, "left_anti")
-    out = f"{table_dir}/v={epoch_id:012d}"
-    merged = merge(current.drop(part) if current is not None and part in current.columns else current,
-                   rows.drop(part))
-    spread = F.pmod(F.xxhash64(*merged.columns), F.lit(FILES_PER_PART))
-    merged.withColumn(part, part_expr).repartition(part, spread).write.mode("overwrite").partitionBy(part).parquet(out)
-    fresh = touched.withColumn("path", F.concat(F.lit(f"{out}/{part}="), F.col(part)))
-    entries = fresh if kept is None else kept.unionByName(fresh)
-    entries.write.mode("overwrite").parquet(f"{table_dir}/_manifests/epoch={int(epoch_id)}")
-    rows.unpersist()
-    mark = spark.createDataFrame([(True,)], "ok boolean")
-    mark.write.mode("overwrite").parquet(f"{table_dir}/_commits/epoch={int(epoch_id)}")
+def newest(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Per key, the row with the largest ``order``."""
+    others = [c for c in rows.columns if c not in keys]
+    best = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), order).alias("_r"))
+    return best.select(*keys, *(F.col(f"_r.{c}").alias(c) for c in others))
 
 
-def read_by_part(spark: SparkSession, table_dir: str, schema=None) -> DataFrame | None:
-    """The table as of the newest committed manifest (one path per part)."""
-    epoch = _latest_epoch(spark, table_dir)
-    if epoch is None:
-        return None
-    paths = [r.path for r in _manifest(spark, table_dir, epoch).select("path").collect()]
-    reader = spark.read.option("recursiveFileLookup", "true")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(*paths)
+def read_epochs(spark: SparkSession, table_dir: str, keys: Sequence[str], order: str = "epoch") -> DataFrame:
+    """The table's current rows: the newest row of each key over all micro-batches."""
+    return newest(spark.read.parquet(table_dir), keys, order).drop("epoch")

@@ -6,8 +6,8 @@
   bar, under the same watermark, so the de-duplication state stays bounded.
 * ``deduplicated``: each seq once, however late it or a copy of it arrives. The
   numbers seen stay in the state store, on disk, for as long as the stream lives.
-* Quotes and session VWAP are update-mode aggregates upserted into versioned
-  tables; the clean tick table appends one folder per epoch. All of them
+* Quotes and session VWAP are update-mode aggregates, the clean tick table an
+  append; each writes one folder per epoch. All of them
   checkpoint, so a restart neither double-counts nor loses ticks.
 """
 
@@ -18,24 +18,13 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.ticks import tick_bars
 from marketlens.schemas import TRADE_TICKS
-from marketlens.streaming.tables import read_by_part, read_latest, replace_by_key, upsert_by_part, upsert_versioned
+from marketlens.streaming.tables import file_stream, read_epochs, write_epoch
 
 
-def stream_reader(spark: SparkSession, schema, folder: str, pattern: str | None = None,
-                  max_files: int | None = None):
-    """A file-stream reader of ``folder``; ``pattern`` picks files (e.g. one table file)."""
-    reader = spark.readStream.schema(schema)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder)
-
-
-def read_tick_stream(spark: SparkSession, folder: str, pattern: str | None = None,
+def read_tick_stream(spark: SparkSession, path: str, pattern: str | None = None,
                      max_files: int | None = None) -> DataFrame:
-    """Trade ticks landing in ``folder`` as a stream, with the declared schema."""
-    return stream_reader(spark, TRADE_TICKS, folder, pattern, max_files)
+    """Trade ticks of a file or landing in a folder, as a stream with the declared schema."""
+    return file_stream(spark, TRADE_TICKS, path, pattern, max_files)
 
 
 def deduplicated(ticks: DataFrame) -> DataFrame:
@@ -49,7 +38,7 @@ def tick_bar_stream(ticks: DataFrame, bucket: str = "1 minute", lateness: str =
     at = F.timestamp_micros(F.unix_micros("ts")).alias("at")
     t = ticks.withWatermark("ts", lateness).select("symbol", "seq", "price", "size", at, F.window("ts", bucket).alias("w"))
     t = t.dropDuplicates(["seq", "w"])
-    t = t.filter(F.col("price").isNotNull())
+    t = t.filter(F.col("price").isNotNull() & ~F.isnan("price"))
     order = F.struct("at", "seq")
     bars = t.groupBy("symbol", "w").agg(
         F.min_by("price", order).alias("open"),
@@ -130,26 +119,15 @@ def vwap_stream(ticks: DataFrame) -> DataFrame:
                     "volume", "trades", "first_ts", "last_ts")
 
 
-def run_upserting(spark: SparkSession, stream: DataFrame, out_dir: str, keys, part_expr=None) -> DataFrame:
-    """Run an update-mode aggregate to completion, upserting each epoch by ``keys``.
-
-    With ``part_expr`` (for example the session day) the table is kept
-    copy-on-write per part, so an epoch rewrites only the parts it updates.
-    """
-    merge = replace_by_key(keys)
-
+def run_upserting(spark: SparkSession, stream: DataFrame, out_dir: str, keys) -> DataFrame:
+    """Run an update-mode aggregate to completion; a later epoch's row replaces earlier ones of its ``keys``."""
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        if part_expr is None:
-            upsert_versioned(batch, epoch_id, f"{out_dir}/table", merge)
-        else:
-            upsert_by_part(batch, epoch_id, f"{out_dir}/table", merge, "part", part_expr)
+        write_epoch(batch, epoch_id, f"{out_dir}/table")
 
     q = (stream.writeStream.outputMode("update").foreachBatch(apply)
          .option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(availableNow=True).start())
     _run(q)
-    if part_expr is None:
-        return read_latest(spark, f"{out_dir}/table")
-    return read_by_part(spark, f"{out_dir}/table")
+    return read_epochs(spark, f"{out_dir}/table", keys)
 
 
 def clean_ticks_stream(ticks: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("daily_bars", "trade_ticks", "bar_text_rows", "company_info", "list_lines", "analysis_requests")
+TABLES = ("daily_bars", "trade_ticks", "bar_text_rows", "company_info", "list_lines", "analysis_requests",
+          "news_sentiment", "funds", "fund_nav", "index_levels")
 
 
 def duck(base: str, sql: str) -> pd.DataFrame:

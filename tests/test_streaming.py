@@ -4,13 +4,15 @@ import datetime as dt
 import math
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators import indicators as ind
 from marketlens.operators.clean import clean_bars
-from marketlens.plans import ticks as tick_jobs
+from marketlens.plans import streams, ticks as tick_jobs
 from marketlens.schemas import DAILY_BARS
 from marketlens.streaming import bar_store, signals, ticks
+from marketlens.streaming.tables import newest, read_epochs, write_epoch
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -60,13 +62,12 @@ def test_bar_store_is_order_free_and_idempotent(spark):
     _land(loads, land, [(d[1], d[2]), (d[0], d[1])])
     out = tempfile.mkdtemp()
     store = bar_store.run_bar_store(spark, land, out, "*.parquet", 1)
-    direct = bar_store.latest_by(("symbol", "ts"), "load_seq")(None, loads)
+    direct = newest(loads, ("symbol", "ts"), "load_seq")
     assert sorted(store.collect()) == sorted(direct.select(*store.columns).collect())
-    # the second load touched January only, so February stays in the first version
-    manifests = spark.read.parquet(f"{out}/store/_manifests")
-    last = manifests.filter(F.col("epoch") == manifests.agg(F.max("epoch")).first()[0])
-    where = {r.month: r.path.split("/v=")[1].split("/")[0] for r in last.collect()}
-    assert set(where) == {"2024-01", "2024-02"} and where["2024-01"] != where["2024-02"]
+    # a batch that is applied again writes the same rows to the same place
+    again = spark.createDataFrame(spark.read.parquet(f"{out}/store/epoch=0").collect(), DAILY_BARS)
+    write_epoch(again, 0, f"{out}/store")
+    assert sorted(read_epochs(spark, f"{out}/store", ("symbol", "ts"), "load_seq").select(*store.columns).collect()) == sorted(direct.select(*store.columns).collect())
 
 
 def test_tick_bars_stream_equals_batch(spark, tiny):
@@ -103,3 +104,51 @@ def test_late_tick_for_emitted_bar_is_dropped(spark):
     bars = {r.bucket: r for r in ticks.run_tick_bars(spark, land, out, "*.parquet").collect()}
     first_bar = bars[base]
     assert (first_bar.open, first_bar.high, first_bar.close, first_bar.trades) == (10.0, 10.0, 10.0, 1)
+
+
+JOBS = [streams.stream_tick_bars, streams.stream_signals, streams.stream_trigger_alerts, streams.stream_latest_quotes,
+        streams.stream_intraday_vwap, streams.stream_clean_ticks, streams.upsert_daily_bars]
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_a_table_of_many_files_gives_the_same_result(spark, tiny, many_files, job):
+    def rows(base):  # the order in which prices are added up may change the last digits of a mean
+        return sorted(str([float(f"{x:.12g}") if isinstance(x, float) else x for x in r]) for r in job(spark, base).collect())
+
+    assert rows(many_files) == rows(tiny)
+
+
+@pytest.fixture(scope="module")
+def many_files(spark, tiny, tmp_path_factory):
+    """The tables as folders whose files hold rows of any date."""
+    base = str(tmp_path_factory.mktemp("tables"))
+    for name in ("trade_ticks", "daily_bars"):
+        spark.read.parquet(f"{tiny}/{name}.parquet").repartition(5, "symbol", "ts").write.parquet(f"{base}/{name}.parquet")
+    return base
+
+
+def test_streams_continue_after_a_stop_between_dates(spark, tiny, tmp_path):
+    """Two runs, the second after later dates have landed, end where one run over everything does."""
+    bars, ticks_ = (spark.read.parquet(f"{tiny}/{name}.parquet") for name in ("daily_bars", "trade_ticks"))
+    runs = {
+        "signals": (bars, "loaded_at", lambda src, out: signals.run_to_table(signals.signal_stream(signals.read_bar_stream(spark, src)), out),
+                    lambda out: signals.latest_signals(spark.read.parquet(f"{out}/rows"))),
+        "alerts": (bars, "loaded_at", lambda src, out: signals.run_to_table(signals.alert_stream(signals.read_bar_stream(spark, src)), out),
+                   lambda out: spark.read.parquet(f"{out}/rows")),
+        "store": (bars, "loaded_at", lambda src, out: bar_store.run_bar_store(spark, src, out), None),
+        "quotes": (ticks_, "recv_ts", lambda src, out: ticks.run_upserting(spark, ticks.quotes_stream(ticks.read_tick_stream(spark, src)), out, ["symbol"]), None),
+        "vwap": (ticks_, "recv_ts", lambda src, out: ticks.run_upserting(
+            spark, ticks.vwap_stream(ticks.read_tick_stream(spark, src)).withColumn("vwap", F.round("vwap", 9)), out, ["symbol", "session"]), None),
+        "clean": (ticks_, "recv_ts", lambda src, out: ticks.run_clean_ticks(spark, src, out), None),
+    }
+    for name, (table, arrived, run, read) in runs.items():
+        cut = table.agg(F.to_date(F.percentile_approx(arrived, 0.6))).first()[0]
+        table.where(F.to_date(arrived) < F.lit(cut)).repartition(3).write.parquet(f"{tmp_path}/{name}/parts")
+        table.repartition(2).write.parquet(f"{tmp_path}/{name}/whole")
+        run(f"{tmp_path}/{name}/parts", f"{tmp_path}/{name}/stopped")
+        table.where(F.to_date(arrived) >= F.lit(cut)).repartition(3).write.mode("append").parquet(f"{tmp_path}/{name}/parts")
+        ends = []
+        for source, out in (("parts", "stopped"), ("whole", "unbroken")):
+            result = run(f"{tmp_path}/{name}/{source}", f"{tmp_path}/{name}/{out}")
+            ends.append(sorted((read(f"{tmp_path}/{name}/{out}") if read else result).collect(), key=str))
+        assert ends[0] == ends[1] and ends[0], name
