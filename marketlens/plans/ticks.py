@@ -8,10 +8,12 @@ over its buckets instead of landing in one task.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.periods import interval_bucket
+from marketlens.operators import long_series
 from marketlens.operators.bars import resample_by
 from marketlens.operators.ema import add_ema
 from marketlens.operators.indicators import SUMMARY_FIELDS, summarize
@@ -34,16 +36,26 @@ def daily_bars_from_ticks(spark: SparkSession, base: str) -> DataFrame:
     return bars.select("symbol", F.col("bucket").alias("ts"), "open", "high", "low", "close", "volume", "trades")
 
 
+def band_indicators(bars: DataFrame, in_blocks_of: int | None = None) -> DataFrame:
+    """SMA20, its deviation, RSI and the moving averages of bars by ``bucket``; long series in blocks of so many bars."""
+    columns = ["symbol", "bucket", "close", "sma20", "rsi", "bb_sd"]
+    if in_blocks_of is None:
+        return add_ema(add_core_indicators(bars, order="bucket", smas=(20,), volume=False).select(*columns), order="bucket")
+    blocks = long_series.in_blocks(bars, in_blocks_of, order="bucket")
+    windows = add_core_indicators(blocks, order="bucket", key=["symbol", "block"], smas=(20,), volume=False).where("not carried")
+    return long_series.add_ema_in_blocks(windows.select(*columns, "block"), order="bucket").drop("block")
+
+
 def intraday_indicators(spark: SparkSession, base: str, interval: str = "5m") -> DataFrame:
     """SMA20, RSI, MACD, its signal and Bollinger bands on five-minute bars from ticks.
 
     Each symbol's bars form one series over the whole tick span; sessions are
-    not reset and empty buckets are not filled.
+    not reset and empty buckets are not filled. A span that can hold more bars than fit one task is worked on in blocks.
     """
     bars = resample_ticks_to_bars(spark, base, interval)
-    windows = add_core_indicators(bars, order="bucket", smas=(20,), volume=False).select(
-        "symbol", "bucket", "close", "sma20", "rsi", "bb_sd")
-    ind = add_ema(windows, order="bucket")
+    span = tables.trade_ticks(spark, base).agg(F.count_distinct(interval_bucket("ts", "1d")).alias("days")).first()
+    most = span.days * 86_400 / pd.Timedelta(interval).total_seconds()
+    ind = band_indicators(bars, in_blocks_of=long_series.BLOCK_BARS if most > long_series.BLOCK_BARS else None)
     mid, sd = F.col("sma20"), F.col("bb_sd")
     return ind.select("symbol", "bucket", "close", "sma20", "rsi", "macd", "macd_signal",
                       (mid + 2 * sd).alias("bb_upper"), (mid - 2 * sd).alias("bb_lower"),
