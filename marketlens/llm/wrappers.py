@@ -21,14 +21,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from marketlens.llm.html import Page
+from marketlens.llm.html import MAIN, Page, leaves_article
 from marketlens.llm.texts import slices
 
-#: Elements, and words in a class, id or role, that mark what isn't the article.
-ASIDE = set("nav header footer aside form menu dialog address ad ads advert advertisement adverts banner sponsored promo sidebar comment comments "
-            "comment-list respond cookie cookies consent notice popup modal newsletter subscribe breadcrumb breadcrumbs navigation navbar menubar "
-            "complementary contentinfo search share social related widget pagination disqus legal copyright".split())
-MAIN = {"article", "main"}
 #: The most elements in a group that is recognised as repeated.
 GROUP = 4
 #: Different pages that show a text to be fixed where every page has it, and where only some have it: two of many may be copies of one article.
@@ -42,7 +37,12 @@ def _digest(texts: list[str]) -> str:
 
 
 def _aside(path: str) -> bool:
-    return any(ASIDE.intersection(name.split(".")) for name in path.split(">"))
+    in_main = False
+    for name in path.split(">"):
+        if leaves_article(name, in_main):
+            return True
+        in_main = in_main or not MAIN.isdisjoint(name.split("."))
+    return False
 
 
 def page_tree(page: Page) -> dict:
@@ -109,7 +109,7 @@ def main_slots(wrapper: dict) -> tuple[set[str], set[str]]:
     while ahead:
         node, path, main, optional = ahead.pop()
         marks = set(node["name"].split("."))
-        if marks & ASIDE:
+        if leaves_article(node["name"], main):
             continue
         path, main, optional = f"{path}>{node['name']}".strip(">"), main or bool(marks & MAIN), optional or node["times"] in "?*"
         if "text" in node and main:

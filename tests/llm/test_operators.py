@@ -196,6 +196,18 @@ def test_main_text_by_wrappers(spark):
     assert found == {**{i: f"Head {i}\nOne & two three\nFour five {i}" for i in range(3)}, 8: "", 9: "plain text"}
 
 
+def test_inline_elements_formulas_and_titles_stay_in_the_text(spark):
+    bodies = {
+        "<article><header><h1>Title</h1></header><p>Body <a class=link href=/>linked</a> and <em id=x>more</em> end</p></article>": "Title\nBody linked and more end",
+        "<article><p>See the <span class=share>share</span> price</p><p>If <math><mi>x</mi><mo>=</mo><mn>1</mn></math> then</article>": "See the share price\nIf x=1 then",
+        "<header>Site</header><article><p>Text</p><div class=comments-area><p>me too</p></div><ul class=related-posts><li>Other</ul></article>": "Text",
+        "<main>" + "<div>" * 70 + "<p>Deep text</p><nav><ul><li>Menu</ul></nav>" + "</div>" * 70 + "</main>": "Deep text",
+    }
+    pages = [(i, f"http://h{i}.example/", html) for i, html in enumerate(bodies)]
+    found = {r.page_id: r.text for r in wrappers.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == dict(enumerate(bodies.values()))
+
+
 def test_pages_of_one_host_with_and_without_an_article(spark):
     pages = [(1, "http://h.example/1", "<article><p>In an article</article><div class=box>Beside it</div>"), (2, "http://h.example/2", "<div class=content><p>Another template</div>"),
              (3, None, "<main>No host</main>"), (4, None, "<p>No host either")]
