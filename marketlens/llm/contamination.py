@@ -14,12 +14,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from marketlens.llm.tallies import tallied
 from marketlens.llm.texts import mix, slices, text_bytes
 
 #: Characters of a q-gram, and the edits allowed as a share of an item's length.
 Q, EDIT_SHARE = 10, 0.06
 #: Characters of benchmark text that one pass over the documents searches for.
 BLOCK_CHARS = 20_000_000
+#: Pairs of equal q-grams that are counted at once.
+PAIRS = 2_000_000
 
 
 def characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -70,19 +73,30 @@ class Items:
         at, grams = qgrams(points, offsets)
         some = self.mask[self._slot(grams)]
         at, grams = at[some], grams[some]
-        low, high = np.searchsorted(self.grams, grams), np.searchsorted(self.grams, grams, side="right")
-        n = high - low
-        index = np.repeat(low - np.r_[0, np.cumsum(n)[:-1]], n) + np.arange(n.sum())
-        at = np.repeat(at, n)
-        text, item = np.searchsorted(offsets, at, side="right") - 1, self.item[index]
-        band = (at - offsets[text] - self.place[index] + self.sizes[item]) // (self.edits[item] + 1)
-        pairs = np.stack([np.tile(text, 2), np.tile(item, 2), np.r_[band, band - 1]])
-        order = np.lexsort(pairs[::-1])
-        pairs = pairs[:, order]
-        new = np.flatnonzero(np.r_[True, (pairs[:, 1:] != pairs[:, :-1]).any(axis=0)][:pairs.shape[1]])
-        counts, pairs = np.diff(np.r_[new, pairs.shape[1]]), pairs[:, new]
-        need = self.sizes[pairs[1]] + 1 - Q - self.edits[pairs[1]] * Q
-        return pairs[:, counts >= need].T
+        low = np.searchsorted(self.grams, grams)
+        n = np.searchsorted(self.grams, grams, side="right") - low
+        ends, longest = np.cumsum(n), int(np.diff(offsets).max(initial=0) + self.sizes.max(initial=0)) + 2
+
+        def portions() -> Iterator[np.ndarray]:
+            """Codes of (text, item, band) for all pairs of equal q-grams, some of the text's at a time."""
+            start = 0
+            while start < len(at):
+                stop = max(start + 1, int(np.searchsorted(ends, ends[start] - n[start] + PAIRS, side="right")))
+                few = n[start:stop]
+                index = np.repeat(low[start:stop] - np.r_[0, np.cumsum(few)[:-1]], few) + np.arange(few.sum())
+                place = np.repeat(at[start:stop], few)
+                text, item = np.searchsorted(offsets, place, side="right") - 1, self.item[index]
+                band = (place - offsets[text] - self.place[index] + self.sizes[item]) // (self.edits[item] + 1)
+                code = (text * len(self.sizes) + item) * longest + band + 1  # the band before may be -1
+                yield np.r_[code, code - 1]
+                start = stop
+
+        totals = list(tallied(portions(), held=1 << 62))
+        code, counts = totals[0] if totals else (np.zeros(0, np.int64), np.zeros(0, np.int64))
+        pair, band = np.divmod(code, longest)
+        text, item = np.divmod(pair, len(self.sizes))
+        enough = counts >= self.sizes[item] + 1 - Q - self.edits[item] * Q
+        return np.stack([text, item, band - 1], axis=1)[enough]
 
     def aligned(self, text: np.ndarray, item: int, band: int) -> tuple[int, int] | None:
         """The fewest edits between the item and any part of the text within the band, and where that part ends."""
@@ -108,7 +122,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     Upper and lower case A-Z and kinds of white space count as equal. Returns
     one row per document and item found: the id column, ``item_id``, ``edits``
     and ``end_char``, the place behind the item in the text. Null or empty
-    texts and items match nothing, nor do items under ``Q`` characters; an item
+    texts and items match nothing, nor do items under ``Q`` characters; items under
+    2 * ``Q`` characters are found without edits only; an item
     listed twice is found under each id. The benchmark is searched for in
     blocks of about ``BLOCK_CHARS`` characters, so that each block fits in
     memory whatever its size; each takes one pass over the documents.
@@ -132,9 +147,14 @@ def _finder(block):
         for batch in slices(batches, "text"):
             points, offsets = characters(batch["text"])
             best: dict[tuple[int, int], tuple[int, int]] = {}
+            whole: dict[tuple[int, int], int] = {}  # the band that holds an item without edits; later ones hold none better
             for text, item, band in items.bands(points, offsets).tolist():
+                if band > whole.get((text, item), band):
+                    continue
                 if hit := items.aligned(points[offsets[text]:offsets[text + 1]], item, band):
                     best[text, item] = min(hit, best.get((text, item), hit))
+                    if not hit[0]:
+                        whole.setdefault((text, item), band + 1)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc"].take(pa.array([t for t, _ in best], pa.int64())), items.ids.take(pa.array([i for _, i in best], pa.int64())),
                  *(pa.array([hit[i] for hit in best.values()], pa.int64()) for i in (0, 1))], ["doc", "item", "edits", "end_char"])

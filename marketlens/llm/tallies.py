@@ -31,7 +31,7 @@ def tallied(parts: Iterable[np.ndarray], held: int = HELD) -> Iterator[tuple[np.
     for keys in parts:
         waiting.append(np.unique(keys, return_counts=True))
         size += len(waiting[-1][0])
-        if size > held:
+        if len(waiting) > 30 or size > held:
             waiting = [merged(waiting)]
             size = len(waiting[0][0])
             if size > held // 2:

@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -236,3 +237,25 @@ def test_derived_records_refer_to_their_source(spark):
     assert text.block == "Some text" and text.source_headers["x-a"] == "b" and text.source_digest == warc.digest(html)
     assert f"WARC-Refers-To: {text.refers_to}\r\n" in text.header and text.content_length == 9
     assert hashlib.sha1(html).digest() == base64.b32decode(text.source_digest[5:])
+
+
+def test_long_repetitive_texts_and_items_take_bounded_memory():
+    import pyarrow as pa
+
+    points, offsets = contamination.characters(pa.array(["-" * 100_000, "x" + "-" * 300, "-" * 90 + "x" + "-" * 309]))
+    items = contamination.Items(pa.array([1, 2]), pa.array(["-" * 400, "abcdefghijklmno"]))
+    tracemalloc.start()
+    bands = items.bands(points, offsets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 400e6
+    # The item and a text share all their q-grams on the diagonals where it fits, fewer at the ends.
+    found = {(t, b) for t, i, b in bands.tolist() if i == 0}
+    width = 25
+    for text, size in ((0, 100_000),):
+        expected = set()
+        for band in range(-1, (size + 400) // width + 1):
+            shared = sum(max(0, min(size - 10, d + 390) - max(0, d) + 1) for d in range(band * width - 400, (band + 2) * width - 400))
+            if shared >= 400 + 1 - 10 - 24 * 10:
+                expected.add((text, band))
+        assert {x for x in found if x[0] == text} == expected
