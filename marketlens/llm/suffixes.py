@@ -73,13 +73,15 @@ def _repeats(docs: DataFrame) -> DataFrame:
     """Spans (doc, start, end in words) of repeated passages, with the first document that holds them."""
     chosen = docs.mapInArrow(_stretches, "doc long, low long, high long, core long, stretch long")
     common = chosen.groupBy("core").agg(F.count("*").alias("n"), F.min("doc").alias("first_doc"), (F.min("stretch") == F.max("stretch")).alias("alike"))
-    shared = saved(chosen.drop("stretch").join(common.where("n > 1").drop("n"), "core"), "shared-stretches")
+    # Stored first, so that the join is a stage of its own, in which Spark splits a core that very many documents share.
+    common = saved(common.where("n > 1").drop("n"), "common-cores")
+    shared = saved(chosen.drop("stretch").join(common, "core"), "shared-stretches")
     whole = shared.where("alike").select("doc", F.col("low").alias("start"), (F.col("high") + PASSAGE).alias("end"), "first_doc")
 
     mixed = shared.where("not alike").groupBy("doc").agg(F.collect_list(F.struct("low", "high")).alias("stretches"))
     passages = saved(docs.join(mixed, "doc").mapInArrow(_passages, "doc long, start long, passage long"), "passages")
     again = passages.groupBy("passage").agg(F.count("*").alias("n"), F.min("doc").alias("first_doc")).where("n > 1").drop("n")
-    single = passages.join(again, "passage").select("doc", "start", (F.col("start") + PASSAGE).alias("end"), "first_doc")
+    single = passages.join(saved(again, "common-passages"), "passage").select("doc", "start", (F.col("start") + PASSAGE).alias("end"), "first_doc")
     return saved(whole.union(single), "repeats")
 
 
