@@ -46,7 +46,7 @@ def is_valid_interval(interval) -> Column:
     """True for <n>m and <n>h with n >= 1, 1d, 1wk, 1mo and 3mo; false otherwise."""
     i = _col(interval)
     n = F.regexp_extract(i, r"^([0-9]+)(m|h)$", 1)
-    intraday = i.rlike(r"^([0-9]+)(m|h)$") & (n.try_cast("int") >= 1)
+    intraday = i.rlike(r"^([0-9]+)(m|h)$") & (_count(n) >= 1)
     return F.coalesce(intraday | i.isin(*CALENDAR_INTERVALS), F.lit(False))
 
 

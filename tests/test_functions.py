@@ -30,8 +30,8 @@ def test_periods(spark):
     df = spark.createDataFrame([(p,) for p in ok + bad], "p string")
     got = [r[0] for r in df.select(is_valid_period("p")).collect()]
     assert got == [True] * len(ok) + [False] * len(bad)
-    iv = spark.createDataFrame([(i,) for i in ["5m", "1h", "1d", "1wk", "1mo", "3mo", "1min", "daily", ""]], "i string")
-    assert [r[0] for r in iv.select(is_valid_interval("i")).collect()] == [True] * 6 + [False] * 3
+    iv = spark.createDataFrame([(i,) for i in ["5m", "1h", "1d", "1wk", "1mo", "3mo", "3000000000m", "1min", "daily", ""]], "i string")
+    assert [r[0] for r in iv.select(is_valid_interval("i")).collect()] == [True] * 7 + [False] * 3
     a = dt.datetime(2024, 12, 31)
     rows = spark.createDataFrame([(dt.datetime(2023, 12, 31),), (dt.datetime(2024, 1, 1),)], "ts timestamp")
     one_year = [r[0] for r in rows.select(in_period(F.col("ts"), F.lit(a), F.lit("1y"))).collect()]

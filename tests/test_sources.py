@@ -5,6 +5,7 @@ import tempfile
 
 import pytest
 
+from marketlens.sources import sinks
 from marketlens.sources.tables import read_bars
 
 # made-up bars: a corrected load of one key and a missing volume
@@ -47,3 +48,10 @@ def test_list_files_round_trip(spark):
     from marketlens.sources.lists import read_sector_lists, read_symbol_lists
     assert sorted(tuple(r) for r in read_symbol_lists(spark, root).collect()) == [("ABC.NS", "A"), ("ABD.NS", "A")]
     assert sorted(tuple(r) for r in read_sector_lists(spark, root).collect()) == [("ABC.NS", "IT"), ("XYZ.NS", "IT")]
+
+
+def test_named_files_are_written_where_spark_reads(spark, tmp_path):
+    path = str(tmp_path / "reports")
+    assert sinks.qualified(spark, path) == f"file:{path}"
+    sinks.write_named_files(spark.createDataFrame([("S", "s.html", "<p>é")], "symbol string, file_name string, html string"), path).collect()
+    assert [(r.file_name, r.stored_text) for r in sinks.read_back_files(spark, path).collect()] == [("s.html", "<p>é")]
