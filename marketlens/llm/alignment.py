@@ -10,6 +10,7 @@ text is aligned chunk by chunk, and a chunk seen before is remembered.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -33,6 +34,7 @@ class Aligner:
         import sentencepiece
         from tokenizers import Tokenizer
 
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already keeps every core busy
         self.a = Tokenizer.from_str(tokenizer_json)
         self.a.encode_special_tokens = True  # their strings in a text are ordinary text
         self.a.no_truncation()
