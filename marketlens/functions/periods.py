@@ -133,6 +133,17 @@ def period_condition(source: DataFrame, period: str, ts: str = "ts") -> Column:
     return cond & ((t >= lo) if period == "ytd" else (t > lo))
 
 
+def interval_start(ts, interval) -> Column:
+    """Start of the bar holding ``ts`` where each row names its own valid ``interval``; under a day counted from 1970."""
+    t, i = _col(ts), _col(interval)
+    unit = F.when(F.endswith(i, F.lit("h")), F.lit(3600)).otherwise(F.lit(60)).cast("long")
+    seconds = F.when(is_intraday(i), _count(F.regexp_extract(i, r"^([0-9]+)(m|h)$", 1)) * unit)
+    start = F.timestamp_seconds(F.unix_seconds(t) - F.pmod(F.unix_seconds(t), seconds))
+    for name, unit in CALENDAR_INTERVALS.items():
+        start = F.when(i == name, F.date_trunc(unit, t)).otherwise(start)
+    return start
+
+
 def interval_bucket(ts, interval: str) -> Column:
     """Start of the interval holding ``ts``: ``window`` below a day, ``date_trunc`` above."""
     if interval in CALENDAR_INTERVALS:
