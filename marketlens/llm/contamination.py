@@ -34,21 +34,26 @@ def characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return points, np.r_[0, np.cumsum((data & 0xC0) != 0x80)][offsets]
 
 
-def qgrams(points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def qgrams(points: np.ndarray, offsets: np.ndarray, q: int = Q) -> tuple[np.ndarray, np.ndarray]:
     """Places and hashes of all q-grams that lie within one text."""
-    if len(points) < Q:
+    if len(points) < q:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    values, code = points.astype(np.uint64), np.zeros(len(points) - Q + 1, np.uint64)
-    for i in range(Q):
+    values, code = points.astype(np.uint64), np.zeros(len(points) - q + 1, np.uint64)
+    for i in range(q):
         code = code * np.uint64(0x9E3779B97F4A7C15) + values[i:len(code) + i]
     inside = np.ones(len(points), bool)
-    for back in range(1, Q):
+    for back in range(1, q):
         at = offsets[1:] - back
         inside[at[at >= 0]] = False
     at = np.flatnonzero(inside[:len(code)])
     return at, mix(code[at])
 
 
+def in_word(points: np.ndarray) -> np.ndarray:
+    """Whether each code point is a digit or a Latin letter, which blanks set apart from other words."""
+    return ((points >= 48) & (points <= 57)) | ((points >= 97) & (points <= 122)) | ((points >= 0xC0) & (points < 0x250))
+
+
 class Items:
     """A searchable block of benchmark items: their characters, edit budgets and sorted q-grams."""
 
@@ -65,6 +70,25 @@ class Items:
         self.mask = np.zeros(1 << max(16, 4 + int(len(grams)).bit_length()), bool)
         self.mask[self._slot(grams)] = True
 
+    def short(self, points: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Text, item and the place behind it wherever an item under ``Q`` characters stands, not as a part of longer words."""
+        word = np.r_[False, in_word(points), False]
+        for size in np.unique(self.sizes[(self.sizes > 0) & (self.sizes < Q)]).tolist():
+            some = np.flatnonzero(self.sizes == size)
+            own, known = qgrams(self.points, self.offsets, size)
+            known = known[np.searchsorted(own, self.offsets[some])]
+            order = np.argsort(known, kind="stable")
+            known, some = known[order], some[order]
+            at, grams = qgrams(points, offsets, size)
+            low, high = np.searchsorted(known, grams), np.searchsorted(known, grams, side="right")
+            hit = high > low
+            at, low, high = at[hit], low[hit], high[hit]
+            text = np.searchsorted(offsets, at, side="right") - 1
+            joined = (word[at] & word[at + 1] & (at > offsets[text])) | (word[at + size] & word[at + size + 1] & (at + size < offsets[text + 1]))
+            for place, t, a, b in zip(*(x[~joined].tolist() for x in (at - offsets[text], text, low, high))):
+                for item in some[a:b].tolist():
+                    yield t, item, place + size
+
     def _slot(self, grams: np.ndarray) -> np.ndarray:
         return (grams & np.uint64(len(self.mask) - 1)).astype(np.int64)
 
@@ -116,20 +140,21 @@ class Items:
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-               item_column: str = "item_id", item_text: str = "text") -> DataFrame:
+               item_column: str = "item_id", item_text: str = "text", least_chars: int = 1) -> DataFrame:
     """Benchmark items that stand in documents with edits of at most ``EDIT_SHARE`` of their length.
 
     Upper and lower case A-Z and kinds of white space count as equal. Returns
     one row per document and item found: the id column, ``item_id``, ``edits``
     and ``end_char``, the place behind the item in the text. Null or empty
-    texts and items match nothing, nor do items under ``Q`` characters; items under
-    2 * ``Q`` characters are found without edits only; an item
+    texts and items match nothing, nor do items of white space or under
+    ``least_chars`` characters. Items under 2 * ``Q`` characters are found
+    without edits only, and those under ``Q`` only as whole words; an item
     listed twice is found under each id. The benchmark is searched for in
     blocks of about ``BLOCK_CHARS`` characters, so that each block fits in
     memory whatever its size; each takes one pass over the documents.
     """
     spark = docs.sparkSession
-    items = benchmark.select(F.col(item_column).alias("item"), F.col(item_text).alias("text")).where(F.length("text") >= Q)
+    items = benchmark.select(F.col(item_column).alias("item"), F.col(item_text).alias("text")).where((F.length("text") >= least_chars) & F.col("text").rlike(r"\S"))
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     rows = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text")).where("text is not null")
     kinds = f"doc {rows.schema['doc'].dataType.simpleString()}, item {items.schema['item'].dataType.simpleString()}, edits long, end_char long"
@@ -155,6 +180,8 @@ def _finder(block):
                     best[text, item] = min(hit, best.get((text, item), hit))
                     if not hit[0]:
                         whole.setdefault((text, item), band + 1)
+            for text, item, end in items.short(points, offsets):
+                best[text, item] = min((0, end), best.get((text, item), (0, end)))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc"].take(pa.array([t for t, _ in best], pa.int64())), items.ids.take(pa.array([i for _, i in best], pa.int64())),
                  *(pa.array([hit[i] for hit in best.values()], pa.int64()) for i in (0, 1))], ["doc", "item", "edits", "end_char"])

@@ -37,7 +37,7 @@ NOTICES = {
     "cc-by-sa": "this work is licensed under the creative commons attribution sharealike 4 0 international license to view a copy of "
                 "this license visit http creativecommons org licenses by sa 4 0",
 }
-#: Share of a notice's different words that a block must hold, and the words of a block; a new block starts every half block.
+#: Share of a notice's different words that a block must hold, and the least words of a block; a new block starts every half block.
 CONTAINMENT, BLOCK_WORDS = 0.8, 200
 
 
@@ -62,7 +62,18 @@ def _places(words: Column, phrases: dict[str, str]) -> Column:
                       for phrase, label in phrases.items()))
 
 
-def _notice_blocks(rows: DataFrame, notices: dict[str, str], containment: float) -> DataFrame:
+def by_block_words(notices: dict[str, str]) -> dict[int, dict[str, str]]:
+    """The notices by the words of the blocks that they are looked for in: at least twice their own, so that half a block holds them."""
+    sizes: dict[int, dict[str, str]] = {}
+    for label, text in notices.items():
+        block = BLOCK_WORDS
+        while block < 2 * len(text.split(" ")):
+            block *= 2
+        sizes.setdefault(block, {})[label] = text
+    return sizes
+
+
+def _notice_blocks(rows: DataFrame, notices: dict[str, str], containment: float, block_words: int) -> DataFrame:
     """The notices (doc, label, share) of which a block of a document holds at least the share ``containment``."""
     wanted = {label: sorted(set(text.split(" "))) for label, text in notices.items()}
     least = {label: ceil(containment * len(words)) for label, words in wanted.items()}
@@ -75,9 +86,9 @@ def _notice_blocks(rows: DataFrame, notices: dict[str, str], containment: float)
     index = rows.sparkSession.createDataFrame(index, "label string, word string, place int, size int, least int, notice array<string>")
 
     fewest = min(least.values())
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(BLOCK_WORDS // 2))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(block_words // 2))
     blocks = rows.where(F.size("words") >= fewest).select("doc", "words", F.explode(starts).alias("start"))
-    blocks = blocks.select("doc", "start", F.array_intersect(_texts(order), F.slice("words", F.col("start") + 1, F.lit(BLOCK_WORDS))).alias("held"))
+    blocks = blocks.select("doc", "start", F.array_intersect(_texts(order), F.slice("words", F.col("start") + 1, F.lit(block_words))).alias("held"))
     heads = blocks.where(F.size("held") >= fewest).select("*", F.posexplode("held").alias("at", "word"))
     room = F.least(F.col("size") - F.col("place"), F.size("held") - F.col("at"))
     near = heads.join(index, "word").where((F.size("held") >= F.col("least")) & (room >= F.col("least")))
@@ -96,8 +107,8 @@ def scan_licences(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     ``last_word`` (the smallest and largest place, counted in words from 0;
     null without any), ``base_labels`` and ``labels`` (sorted, comma-joined;
     the second with the labels of ``notices`` found) and ``score``: 1 with a
-    phrase, else the largest share of a notice found, else 0. A notice of up to
-    half a block of words is found wherever it stands. Null and empty texts
+    phrase, else the largest share of a notice found, else 0. A notice is
+    found wherever it stands, whatever its length. Null and empty texts
     have no words. Ids must be unique.
     """
     known = sorted({w for text in notices.values() for w in text.split(" ")})
@@ -110,7 +121,8 @@ def scan_licences(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     labels = F.array_distinct("places.label")
     rows_out = rows.select("doc", "n_words", "places", labels.alias("base"))
     if notices:
-        held = _notice_blocks(rows, notices, containment).groupBy("doc").agg(F.collect_set("label").alias("more"), F.max("share").alias("share"))
+        found = reduce(DataFrame.union, (_notice_blocks(rows, some, containment, block) for block, some in by_block_words(notices).items()))
+        held = found.groupBy("doc").agg(F.collect_set("label").alias("more"), F.max("share").alias("share"))
         rows_out = rows_out.join(held, "doc", "left")
     else:
         rows_out = rows_out.withColumns({"more": _texts([]), "share": F.lit(None).cast("double")})

@@ -1,14 +1,17 @@
 """Corpus operators on small rows made up for the tests, against plain versions and the tokenizers' own libraries."""
 
 import base64
+import gzip
 import hashlib
 import os
 import random
 import re
 import tracemalloc
+import zlib
 from collections import Counter
 
 import numpy as np
+import zstandard
 
 from marketlens.llm import contamination, encoding, jaccard, language, licences, quality, suffixes, warc, wrappers
 from marketlens.llm.graph import connected_components
@@ -239,6 +242,46 @@ def test_derived_records_refer_to_their_source(spark):
     assert hashlib.sha1(html).digest() == base64.b32decode(text.source_digest[5:])
 
 
+def test_packed_bodies_and_charsets_of_archived_responses():
+    page = "<meta charset=windows-1251><p>Добрый день</p>".encode("cp1251")
+    bare = zlib.compressobj(wbits=-15)
+    chunked = b"5;x=y\r\n" + page[:5] + b"\r\n" + b"%X\r\n" % len(page[5:]) + page[5:] + b"\r\n0\r\n\r\n"
+    for codings, body in (({}, page), ({"content-encoding": "gzip"}, gzip.compress(page[:9]) + gzip.compress(page[9:])),
+                          ({"content-encoding": "gzip"}, page), ({"content-encoding": "deflate"}, zlib.compress(page)),
+                          ({"content-encoding": "deflate"}, bare.compress(page) + bare.flush()),
+                          ({"content-encoding": "zstd"}, zstandard.compress(page)), ({"transfer-encoding": "chunked"}, chunked),
+                          ({"transfer-encoding": "chunked"}, page), ({"transfer-encoding": "gzip, chunked"}, b"%x\r\n" % len(gzip.compress(page)) + gzip.compress(page) + b"\r\n0\r\n\r\n")):
+        assert warc.plain_body(codings, body) == page, codings
+    assert warc.plain_body({"content-encoding": "br"}, page) is None and warc.plain_body({"content-encoding": "gzip"}, gzip.compress(b"")) == b""
+    assert "Добрый день" in warc.decoded(page, "text/html")
+    assert warc.decoded("é".encode("latin-1"), 'text/html; Charset="ISO-8859-1"') == "é"
+    assert warc.decoded("\ufeffé".encode("utf-16"), "text/html").endswith("é") and warc.decoded("é".encode(), "text/html; charset=undefined") == "é"
+
+
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    items = ["Paris", "a b", " ", "", None, "北京大学", "paris", "x"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = [*ODD, "comparison parish", "In PARIS, a  b", "paris", "我在北京大学学习", "été a b", "a bé", "x" * 50_000 + " x"]
+    found = {(r.doc_id, r.item_id, r.edits, r.end_char) for r in contamination.find_items(_docs(spark, texts), benchmark).collect()}
+    expected = set()
+    for doc, text in enumerate(texts):
+        for item, sought in enumerate(items):
+            if text and sought and sought.strip():
+                edge = r"[0-9a-z\u00C0-\u024F]"
+                a, b = (f"(?<!{edge})", f"(?!{edge})") if sought.isascii() else ("", "")
+                if hit := re.search(a + re.escape(sought.lower()) + b, text.lower()):
+                    expected.add((doc, item, 0, hit.end()))
+    assert found == expected and len({d for d, *_ in found}) >= 5
+    assert contamination.find_items(_docs(spark, texts), benchmark, least_chars=10).count() == 0
+
+
+def test_long_notices_are_found_wherever_they_stand(spark):
+    notice = " ".join(f"term{i}" for i in range(450))
+    texts = ["yy " * before + notice + " zz" * 700 for before in (0, 333, 799)] + [notice[:len(notice) // 2]]
+    found = licences.scan_licences(_docs(spark, texts), notices=licences.NOTICES | {"long": notice}).orderBy("doc_id").collect()
+    assert [r.labels for r in found] == ["long", "long", "long", ""]
+
+
 def test_long_repetitive_texts_and_items_take_bounded_memory():
     import pyarrow as pa
 
