@@ -44,8 +44,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item, not even slightly edited."""
-    leaks = contamination.find_items(docs, table(spark, tables_dir, "benchmark")).select(F.col("doc_id").alias("leaked"))
+    """Documents that hold no benchmark item, not even slightly edited; items as short as a word or two also stand in clean texts and don't count."""
+    found = contamination.find_items(docs, table(spark, tables_dir, "benchmark"), least_chars=contamination.Q)
+    leaks = found.select(F.col("doc_id").alias("leaked"))
     return docs.join(leaks, docs["doc_id"] == leaks["leaked"], "left_anti")
 
 
