@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, functions as F
 from marketlens.llm.bpe import SINGLE_SPACE, WIDE_SPACE, byte_characters
 from marketlens.llm.graph import saved
 from marketlens.llm.tallies import Lookup, most_frequent, tallied
-from marketlens.llm.texts import slices
+from marketlens.llm.texts import SLICE_BYTES, slices
 
 #: Chunks, and links within them, remembered per Python worker; a full memory is emptied and refilled.
 CHUNKS, LINKS = 300_000, 3_000_000
@@ -147,7 +147,7 @@ def align_texts(docs: DataFrame, tokenizer_json: str, piece_model: bytes, id_col
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*shared.value)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", limit=4 * SLICE_BYTES):
             sizes, groups, links = zip(*aligner.align(batch["text"].to_pylist()))
             n_links = np.array([len(x) // 8 for x in links])
             text, link = np.repeat(np.arange(len(batch)), n_links), np.frombuffer(b"".join(links), np.int64)

@@ -15,17 +15,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once; a single longer text makes a slice of its own.
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 250_000
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in slices with about ``limit`` bytes of ``column``."""
+    """The rows of ``batches`` in slices with about ``limit`` bytes of ``column``.
+
+    A Python worker lives on after its task, so what the batches took goes back to the system at their end.
+    """
     for batch in batches:
         sizes = np.asarray(pc.fill_null(pc.binary_length(batch[column]), 0), np.int64)
         group = (np.cumsum(sizes) - 1) // limit
         starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]]) if len(group) else []
         for a, b in zip(starts, [*starts[1:], len(group)]):
             yield batch.slice(a, b - a)
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from marketlens.llm.html import MAIN, Page, leaves_article
-from marketlens.llm.texts import slices
+from marketlens.llm.texts import SLICE_BYTES, slices
 
 #: The most elements in a group that is recognised as repeated.
 GROUP = 4
@@ -138,7 +138,7 @@ def _infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def out() -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(wrappers, pa.string()), pa.array(map(json.dumps, wrappers.values()), pa.string())], ["host", "wrapper"])
 
-    for batch in slices(batches, "html"):
+    for batch in slices(batches, "html", limit=4 * SLICE_BYTES):
         for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
             page = Page(html)
             if not page.blocks:
@@ -170,7 +170,7 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     slots: dict[str, tuple[set[str], set[str]]] = {}
-    for batch in slices(batches, "html"):
+    for batch in slices(batches, "html", limit=4 * SLICE_BYTES):
         texts = []
         for html, wrapper in zip(batch["html"].to_pylist(), batch["wrapper"].to_pylist()):
             if wrapper not in slots:
