@@ -95,10 +95,11 @@ def analyze_intraday(spark: SparkSession, base: str) -> DataFrame:
 def approx_active_symbols_per_session(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
     """Per UTC session: exact distinct tick count and an estimate of distinct symbols."""
     ticks = tables.trade_ticks(spark, base).select("symbol", "seq", F.to_date("ts").alias("session"))
-    return ticks.groupBy("session").agg(
-        F.count_distinct("seq").alias("ticks"),
-        F.approx_count_distinct("symbol", rsd).alias("symbols"),
-    )
+    # Apart from each other: next to a distinct count, every tick would carry a sketch of its own through the shuffle.
+    symbols = ticks.groupBy("session").agg(F.approx_count_distinct("symbol", rsd).alias("symbols"))
+    counts = ticks.groupBy("session").agg(F.count_distinct("seq").alias("ticks"))
+    both = counts.alias("c").join(symbols.alias("s"), F.equal_null("c.session", "s.session"))
+    return both.select("c.session", "ticks", "symbols")
 
 
 def tick_quality_report(spark: SparkSession, base: str, late_after_s: int = 60) -> DataFrame:

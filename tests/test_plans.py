@@ -2,7 +2,7 @@
 
 import re
 
-from marketlens.plans import market, signals
+from marketlens.plans import market, signals, ticks
 
 
 def plan(df, capsys):
@@ -42,3 +42,9 @@ def test_period_bounds_reach_the_scan(spark, small, capsys):
     text = plan(signals.summarize_signals(spark, small), capsys)
     pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", text)
     assert any("GreaterThan(ts," in p and "LessThanOrEqual(ts," in p for p in pushed)
+
+
+def test_ticks_carry_no_sketch_of_their_own(spark, small, capsys):
+    text = plan(ticks.approx_active_symbols_per_session(spark, small), capsys)
+    keys = re.findall(r"^Keys \[\d+\]: \[(.*)\]\nFunctions \[\d+\]: \[.*approx_count_distinct", text, flags=re.M)
+    assert keys and not any("seq" in k for k in keys)
