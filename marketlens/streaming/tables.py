@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -29,6 +30,8 @@ def file_stream(spark: SparkSession, schema: StructType, path: str, pattern: str
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     path = path.rstrip("/")
+    if set(path) & set("*?[{"):
+        return reader.parquet(path)
     # Streams take a plain path for a folder only; a pattern may also match a single file.
     return reader.option("basePath", path.rpartition("/")[0]).parquet(f"{path[:-1]}[{path[-1]}]")
 
@@ -38,6 +41,22 @@ def write_epoch(batch: DataFrame, epoch_id: int, table_dir: str) -> None:
     batch.write.mode("overwrite").parquet(f"{table_dir}/epoch={epoch_id}")
 
 
+def commit_epoch(spark: SparkSession, epoch_id: int, table_dir: str) -> None:
+    """Note that micro-batch ``epoch_id`` has written all its rows, for tables whose last folder is read by itself."""
+    spark.range(1).write.mode("overwrite").parquet(f"{table_dir}/_commits/epoch={epoch_id}")
+
+
+def latest_version(spark: SparkSession, table_dir: str) -> str | None:
+    """The folder of the newest committed micro-batch, or None before the first."""
+    try:
+        commits = spark.read.parquet(f"{table_dir}/_commits")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # anything else must not pass for an empty table
+            raise
+        return None
+    return f"{table_dir}/epoch={commits.agg(F.max('epoch')).first()[0]}"
+
+
 def newest(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Per key, the row with the largest ``order``."""
     others = [c for c in rows.columns if c not in keys]

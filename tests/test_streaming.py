@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import os
 import tempfile
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import indicators as ind
 from marketlens.operators.clean import clean_bars
 from marketlens.plans import streams, ticks as tick_jobs
-from marketlens.schemas import DAILY_BARS
+from marketlens.schemas import DAILY_BARS, TRADE_TICKS
 from marketlens.streaming import bar_store, signals, ticks
 from marketlens.streaming.tables import newest, read_epochs, write_epoch
 
@@ -78,6 +79,19 @@ def test_tick_bars_stream_equals_batch(spark, tiny):
     assert sorted(streamed.collect()) == sorted(batch.select(*streamed.columns).collect())
 
 
+def test_tick_bars_hold_no_ticks_in_memory_and_go_on_after_their_end(spark):
+    # made-up ticks: a bar closed at the end of the input gets another tick, and a copy, when the feed goes on
+    land, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    at = dt.datetime(2024, 12, 2, 4, 0)
+    tick = lambda seq, seconds: ("A", at + dt.timedelta(seconds=seconds), seq, float(seq), 1, at)
+    for i, rows in enumerate([[tick(1, 5)], [tick(1, 5), tick(2, 30)], [tick(3, 661)]]):
+        spark.createDataFrame(rows, TRADE_TICKS).coalesce(1).write.parquet(f"{land}/part={i}")
+        bars = ticks.run_tick_bars(spark, land, out, "*.parquet").collect()
+        assert sorted((b.bucket.minute, b.open, b.close, b.trades) for b in bars) == [
+            [(0, 1.0, 1.0, 1)], [(0, 1.0, 2.0, 2)], [(0, 1.0, 2.0, 2), (11, 3.0, 3.0, 1)]][i]
+    assert not os.path.exists(f"{out}/_checkpoint/state")
+
+
 def test_quotes_stream_equals_batch(spark, tiny):
     got = ticks.run_upserting(spark, ticks.quotes_stream(ticks.read_tick_stream(spark, tiny, "trade_ticks.parquet")),
                               tempfile.mkdtemp(), ["symbol"])
