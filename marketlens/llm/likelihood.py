@@ -159,16 +159,15 @@ def improved(chain: Chain, sequences: DataFrame, share: np.ndarray) -> Chain:
 
 
 def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column: str = "text", states: int = 8, own_words: int = 8192,
-                at_hand: int = 1 << 17, rounds: int = 2, first_rounds: int = 10, first_texts: int = 5000) -> DataFrame:
+                at_hand: int = 1 << 17, rounds: int = 2, first_rounds: int = 10) -> DataFrame:
     """The log10 probability of every whole text, learned from the texts where ``learn`` holds.
 
     Returns one row per row of ``docs``: the id column, ``learned_from``,
     ``n_tokens`` (words and one end), ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (words by themselves, add-one counts) and
-    ``score`` (the hidden Markov model). Word counts and the last ``rounds`` of
-    training cover all texts to learn from; the ``first_rounds`` find their
-    direction on about ``first_texts`` of them. A null or empty text is its end
-    only; where ``learn`` is null, a text is not learned from. With nothing to
+    ``score`` (the hidden Markov model). Word counts and every round of
+    training, ``first_rounds`` and then ``rounds`` more, cover all texts to
+    learn from. A null or empty text is its end only; where ``learn`` is null, a text is not learned from. With nothing to
     learn from, all words are equally new. Repeated rows stay, other columns
     are left out.
     """
@@ -182,10 +181,7 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_
     noisy = known.share * np.exp(rng.normal(0, 1, (states, len(known.share))))
     chain = Chain(np.full(states, 1 / states), (np.eye(states) + 1 / states) / 2, noisy / noisy.sum(axis=1, keepdims=True))
     training = encoded.where("learned_from")
-    part = min(1.0, first_texts / max(1, known.words.values["n"][known.words.keys == END][0]))
-    for _ in range(first_rounds):
-        chain = improved(chain, training.where(F.pmod(F.xxhash64("row"), F.lit(1 << 30)) < part * (1 << 30)), known.share)
-    for _ in range(rounds):
+    for _ in range(first_rounds + rounds):
         chain = improved(chain, training, known.share)
 
     shared = docs.sparkSession.sparkContext.broadcast(chain)

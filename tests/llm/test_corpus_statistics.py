@@ -149,3 +149,16 @@ def test_tokens_aligned_by_bytes(spark):
         assert r.n_best == sum(n for x, n in links.items() if holding[x] == best[x // len(tools.b_bytes)])
     assert alignment.align_texts(_docs(spark, []), definition, model).count() == 0
     assert alignment.link_support(stored.limit(0), len(tools.b_bytes)).count() == 0
+
+
+def test_every_round_of_training_covers_all_texts(spark, monkeypatch):
+    seen, improved = [], likelihood.improved
+
+    def counting(chain, sequences, share):
+        seen.append(sequences.count())
+        return improved(chain, sequences, share)
+
+    monkeypatch.setattr(likelihood, "improved", counting)
+    docs = spark.range(7000).select(F.col("id").alias("doc_id"), F.concat(F.lit("word w"), F.col("id") % 9).alias("text"))
+    likelihood.score_texts(docs, F.col("doc_id") < 6500, states=2, own_words=3, at_hand=4, first_rounds=2, rounds=1)
+    assert seen == [6500] * 3
