@@ -3,25 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
 from marketlens.llm.bpe import ByteLevelBpe, PieceCounter
-from marketlens.llm.texts import slices
-
-
-@lru_cache(1)
-def _encoder(definition: str) -> ByteLevelBpe:
-    """One tokenizer per Python worker, so that the words it remembers serve all tasks."""
-    return ByteLevelBpe(definition)
-
-
-@lru_cache(1)
-def _counter(model: bytes) -> PieceCounter:
-    return PieceCounter(model)
+from marketlens.llm.texts import slices, worker_tool
 
 
 def _whole(value: Column | str) -> Column:
@@ -42,8 +30,8 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id"
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _encoder(definition.value)
-        for batch in slices(batches, "text"):
+        bpe = worker_tool(ByteLevelBpe, definition.value)
+        for batch in slices(batches, "text", tool=bpe):
             ids = [bpe.encode(text) for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[1:], pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()),
@@ -67,8 +55,8 @@ def count_tokens(docs: DataFrame, piece_model: bytes, budget: int, id_column: st
     model = docs.sparkSession.sparkContext.broadcast(piece_model)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = _counter(model.value)
-        for batch in slices(batches, "text"):
+        counter = worker_tool(PieceCounter, model.value)
+        for batch in slices(batches, "text", tool=counter):
             found = [counter.count(text, budget) for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], pc.cast(pc.binary_length(batch["text"]), pa.int64()),

@@ -6,7 +6,7 @@ one NumPy pass serves thousands of short texts or one very long text.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -18,11 +18,30 @@ import pyarrow.compute as pc
 SLICE_BYTES = 250_000
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+#: The tool that this Python worker keeps, by how it was made.
+_kept: dict[tuple, object] = {}
+
+
+def worker_tool(make: Callable, *args):
+    """``make(*args)``, a tool such as a tokenizer that serves all tasks of an operator in this Python worker with what it remembers.
+
+    A worker keeps one tool at most, and none once it works on ``slices`` for another operator.
+    """
+    key = (make, *args)
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make(*args)
+    return _kept[key]
+
+
+def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES, tool: object = None) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in slices with about ``limit`` bytes of ``column``.
 
     A Python worker lives on after its task, so what the batches took goes back to the system at their end.
+    So does what an earlier task kept, unless it is the ``tool`` of this one.
     """
+    if all(other is not tool for other in _kept.values()):
+        _kept.clear()
     for batch in batches:
         sizes = np.asarray(pc.fill_null(pc.binary_length(batch[column]), 0), np.int64)
         group = (np.cumsum(sizes) - 1) // limit

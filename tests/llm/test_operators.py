@@ -7,13 +7,15 @@ import os
 import random
 import re
 import tracemalloc
+import weakref
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 
-from marketlens.llm import contamination, encoding, jaccard, language, licences, quality, suffixes, warc, wrappers
+from marketlens.llm import contamination, encoding, jaccard, language, licences, quality, suffixes, texts, warc, wrappers
 from marketlens.llm.graph import connected_components
 from tests.conftest import data_dir
 
@@ -302,3 +304,16 @@ def test_long_repetitive_texts_and_items_take_bounded_memory():
             if shared >= 400 + 1 - 10 - 24 * 10:
                 expected.add((text, band))
         assert {x for x in found if x[0] == text} == expected
+
+
+def test_a_worker_gives_up_a_tool_that_other_work_does_not_need():
+    class Tool:
+        """Stands for a tokenizer with the words that it remembers."""
+
+    batch = pa.RecordBatch.from_arrays([pa.array(["a"])], ["text"])
+    tool = texts.worker_tool(Tool)
+    assert [b.num_rows for b in texts.slices([batch], "text", tool=tool)] == [1] and texts.worker_tool(Tool) is tool
+    gone = weakref.ref(tool)
+    del tool
+    assert [b.num_rows for b in texts.slices([batch], "text")] == [1]
+    assert gone() is None
