@@ -1,8 +1,9 @@
 """Hidden Markov chains over sequences of symbols: expected counts and exact likelihoods with NumPy.
 
 Many sequences advance together, one symbol at a time: they are laid out so
-that the symbols at one place of all sequences lie side by side. Each step is
-scaled to a sum of one, and the scales give the likelihood.
+that the symbols at one place of all sequences lie side by side. Likelihoods
+scale each step to a sum of one and add up the scales. Expected counts only need
+ratios, so there every few steps are scaled, before numbers get too small.
 """
 
 from __future__ import annotations
@@ -12,6 +13,10 @@ from dataclasses import dataclass
 import numpy as np
 
 
+#: Steps between two scalings. One step makes a sum smaller by the least likely change of state at most, as each symbol's largest probability counts as one.
+SCALED_EVERY = 8
+
+
 @dataclass
 class Chain:
     """Probabilities of the first state, of the next state (rows: from), and of each symbol (states x symbols)."""
@@ -47,23 +52,28 @@ def expected_counts(chain: Chain, symbols: np.ndarray, starts: np.ndarray, lengt
     starts, reach = starts[order], alive(lengths[order])
     offsets = np.r_[0, np.cumsum(reach)]
     at = np.concatenate([starts[:n] + t for t, n in enumerate(reach)])
-    seen = chain.emit[:, symbols[at]]
-    states, turn, now = np.empty_like(seen), np.ascontiguousarray(chain.step.T), np.repeat(chain.start[:, None], len(starts), axis=1)
-    for a, b in zip(offsets, offsets[1:]):
-        now = (turn @ now[:, :b - a] if a else now) * seen[:, a:b]
-        scale = now.sum(axis=0)
-        now /= scale
-        states[:, a:b] = now
-        seen[:, a:b] /= scale
+    symbols = symbols[at]
+    seen = (chain.emit / chain.emit.max(axis=0)).take(symbols, axis=1)
+    states, turn = np.empty_like(seen), np.ascontiguousarray(chain.step.T)
+    now = np.repeat(chain.start[:, None], len(starts), axis=1)
+    for t, (a, b) in enumerate(zip(offsets.tolist(), offsets[1:].tolist())):
+        now = np.multiply(turn @ now[:, :b - a] if t else now, seen[:, a:b], out=states[:, a:b])
+        if t % SCALED_EVERY == 0:
+            now /= now.sum(axis=0)
     after = np.ones_like(states)
-    for a, b, c in zip(offsets[-3::-1], offsets[-2::-1], offsets[:0:-1]):
-        seen[:, b:c] *= after[:, b:c]
-        after[:, a:a + c - b] = chain.step @ seen[:, b:c]
-    later = np.arange(offsets[1], offsets[-1])
-    previous = later - np.repeat(reach[:-1], reach[1:])
-    steps = chain.step * (states[:, previous] @ seen[:, later].T)
-    states *= after
-    return states[:, :offsets[1]].sum(axis=1), steps, np.stack([np.bincount(symbols[at], row, chain.emit.shape[1]) for row in states])
+    for t, (a, b, c) in enumerate(zip(offsets[-3::-1].tolist(), offsets[-2::-1].tolist(), offsets[:0:-1].tolist())):
+        later = seen[:, b:c]
+        later *= after[:, b:c]
+        if t % SCALED_EVERY == 0:
+            later /= later.sum(axis=0)
+        np.matmul(chain.step, later, out=after[:, a:a + c - b])
+    after *= states
+    share = 1 / after.sum(axis=0)
+    after *= share
+    states *= share
+    previous = np.arange(offsets[1], offsets[-1]) - np.repeat(reach[:-1], reach[1:])
+    steps = chain.step * (states.take(previous, axis=1) @ seen[:, offsets[1]:].T)
+    return after[:, :offsets[1]].sum(axis=1), steps, np.stack([np.bincount(symbols, row, chain.emit.shape[1]) for row in after])
 
 
 def log_likelihoods(chain: Chain, symbols: np.ndarray, first: np.ndarray, longest: int = 2048) -> np.ndarray:

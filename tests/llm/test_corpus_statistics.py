@@ -57,6 +57,13 @@ def test_likelihood_and_expected_counts_equal_all_paths():
         assert np.allclose(ours, plain)
 
 
+def test_expected_counts_of_improbable_steps_stay_finite():
+    chain = Chain(np.array([1 - 1e-12, 1e-12]), np.array([[1 - 1e-12, 1e-12], [1e-12, 1 - 1e-12]]), np.array([[1e-9, 1.0], [1.0, 1e-9]]))
+    symbols, first = np.arange(600) % 2, np.array([0, 257, 600])
+    start, step, emit = expected_counts(chain, symbols, first[:-1], np.diff(first))
+    assert np.allclose([start.sum(), step.sum()], [2, 598]) and np.allclose(emit.sum(axis=0), [300, 300])
+
+
 def test_scores_of_texts(spark):
     rng = random.Random(4)
     kinds = [["sun", "rain", "wind", "snow"], ["loan", "bond", "fund", "stock"]]
