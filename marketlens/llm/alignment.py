@@ -1,8 +1,8 @@
 """Tokens of two tokenizers aligned by the bytes that they cover.
 
-Both libraries say where in the text a token stands. Those spans are coarse:
-tokens that share a character of several bytes have the same span or none. There
-the bytes that each token stands for tell where it ends.
+The tokens of a text stand for bytes that spell it, so adding up their lengths
+tells at which byte each token ends. The spans that the libraries report are
+coarser: tokens that share a character of several bytes have the same span or none.
 
 A single space between two words starts a new token in either tokenizer, so a
 text is aligned chunk by chunk, and a chunk seen before is remembered.
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, functions as F
 from marketlens.llm.bpe import SINGLE_SPACE, WIDE_SPACE, byte_characters
 from marketlens.llm.graph import saved
 from marketlens.llm.tallies import Lookup, most_frequent, tallied
-from marketlens.llm.texts import SLICE_BYTES, slices
+from marketlens.llm.texts import SLICE_BYTES, slices, worker_tool
 
 #: Chunks, and links within them, remembered per Python worker; a full memory is emptied and refilled.
 CHUNKS, LINKS = 300_000, 3_000_000
@@ -45,6 +45,9 @@ class Aligner:
         self.a_bytes = [bytes(byte_of[c] for c in t) if all(c in byte_of for c in t) else t.encode() for t in tokens]
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.a_sizes, self.b_sizes = (np.array([len(x) for x in of], np.int64) for of in (self.a_bytes, self.b_bytes))
+        ids = np.array([str(i) for i in range(max(len(tokens), len(pieces)))], object)
+        self.inside, self.a_last, self.b_last = ids + ",", ids + "|", ids + ";"  # as they stand in the text of a group
         self.forget()
 
     def forget(self) -> None:
@@ -57,22 +60,19 @@ class Aligner:
     def learn(self, chunks: list[str]) -> None:
         """Align chunks that were not seen before, all at once."""
         raw = [b" " + c.encode() for c in chunks]
-        a_side = self.a.encode_batch([" " + c for c in chunks], add_special_tokens=False)
-        b_side = [p.pieces for p in self.b.encode(chunks, return_type="proto", num_threads=1)]
-        a_ids, b_ids = [x.ids for x in a_side], [[p.id for p in x] for x in b_side]
-        spelled = np.array([b"".join([self.a_bytes[i] for i in a]) == text == b"".join([self.b_bytes[i] for i in b]) for text, a, b in zip(raw, a_ids, b_ids)])
-        plain = np.array([c.isascii() for c in chunks])
         first = np.r_[0, np.cumsum([len(text) for text in raw])]  # where each chunk begins when they stand in a row
-        # B's spans leave out the space before the text.
-        a, n_a, a_ends = self._tokens(a_ids, [end for x in a_side for _, end in x.offsets], self.a_bytes, spelled, plain, first)
-        b, n_b, b_ends = self._tokens(b_ids, [p.end + 1 for x in b_side for p in x], self.b_bytes, spelled, plain, first)
+        a_ids = [x.ids for x in self.a.encode_batch_fast([" " + c for c in chunks], add_special_tokens=False)]
+        b_ids = self.b.encode(chunks, num_threads=1)
+        spelled = self._spelled(a_ids, self.a_bytes, raw) & self._spelled(b_ids, self.b_bytes, raw)
+        a, n_a, a_ends = self._tokens(a_ids, self.a_sizes, spelled, first)
+        b, n_b, b_ends = self._tokens(b_ids, self.b_sizes, spelled, first)
 
         both = np.intersect1d(a_ends, b_ends, assume_unique=True)
         a_group, b_group = np.searchsorted(both, a_ends), np.searchsorted(both, b_ends)
         places = np.empty(len(a) + len(b), object)  # ids of A, then ids of B, group by group
         a_last, b_last = both[a_group] == a_ends if len(a) else a, both[b_group] == b_ends if len(b) else b
-        places[np.arange(len(a)) + np.searchsorted(b_group, a_group)] = [f"{i}{'|' if last else ','}" for i, last in zip(a.tolist(), a_last.tolist())]
-        places[np.arange(len(b)) + np.searchsorted(a_group, b_group, side="right")] = [f"{i}{';' if last else ','}" for i, last in zip(b.tolist(), b_last.tolist())]
+        places[np.arange(len(a)) + np.searchsorted(b_group, a_group)] = np.where(a_last, self.a_last[a], self.inside[a])
+        places[np.arange(len(b)) + np.searchsorted(a_group, b_group, side="right")] = np.where(b_last, self.b_last[b], self.inside[b])
         parts, at = places.tolist(), np.r_[0, np.cumsum(n_a + n_b)].tolist()
 
         low = np.searchsorted(b_ends, np.r_[0, a_ends[:-1]], side="right")  # the first and last token of B on each of A
@@ -90,40 +90,35 @@ class Aligner:
         self.n_links += len(links) // 8
 
     @staticmethod
-    def _tokens(ids: list[list[int]], span_ends: list[int], of: list[bytes], spelled: np.ndarray, plain: np.ndarray,
-                first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _spelled(ids: list[list[int]], of: list[bytes], raw: list[bytes]) -> np.ndarray:
+        """Whether the bytes of each chunk's tokens are those of the chunk."""
+        return np.array([b"".join([of[i] for i in x]) == text for x, text in zip(ids, raw)], bool)
+
+    @staticmethod
+    def _tokens(ids: list[list[int]], sizes: np.ndarray, spelled: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Tokens of the chunks that are spelled by them, their number in each chunk and the byte where each token ends."""
         n = np.array([len(x) for x in ids])
-        chunk = np.repeat(np.arange(len(ids)), n)
-        flat = [i for x in ids for i in x]
-        sizes = np.array([len(of[i]) for i in flat], np.int64)
-        before = np.r_[0, np.cumsum(sizes)]
-        refined = before[1:] - before[np.r_[0, np.cumsum(n)[:-1]]][chunk]
-        ends = first[chunk] + np.where(plain[chunk], np.array(span_ends, np.int64), refined)
-        kept = spelled[chunk]
-        return np.array(flat, np.int64)[kept], n * spelled, ends[kept]
+        flat = np.fromiter(chain.from_iterable(ids), np.int64, n.sum())
+        before = np.r_[0, np.cumsum(sizes[flat])]
+        ends = before[1:] + np.repeat(first[:-1] - before[np.r_[0, np.cumsum(n)[:-1]]], n)
+        kept = np.repeat(spelled, n)
+        return flat[kept], n * spelled, ends[kept]
 
     def align(self, texts: list[str]) -> Iterator[tuple[np.ndarray, str, bytes]]:
         """For each text its tokens of A, of B and groups, the groups as text, and its links."""
         parts = [(SINGLE_SPACE.split(t) if WIDE_SPACE.search(t) else t.split(" ")) if t else [] for t in texts]
         if len(self.known) > CHUNKS or self.n_links > LINKS:
             self.forget()
-        new = {c for chunks in parts for c in chunks if c not in self.known}
+        new = set().union(*parts).difference(self.known)
         if new:
             self.learn(list(new))
         for chunks in parts:
-            at = [self.known[c] for c in chunks]
+            at = list(map(self.known.__getitem__, chunks))
             sizes = self.sizes[at].sum(axis=0)
             if sizes[3] or not at:
                 yield np.zeros(3, np.int64), "", b""
             else:
-                yield sizes[:3], ";".join([self.groups[i] for i in at]), b"".join([self.links[i] for i in at])
-
-
-@lru_cache(1)
-def _aligner(tokenizer_json: str, piece_model: bytes) -> Aligner:
-    """One aligner per Python worker, so that the chunks it remembers serve all tasks."""
-    return Aligner(tokenizer_json, piece_model)
+                yield sizes[:3], ";".join(map(self.groups.__getitem__, at)), b"".join(map(self.links.__getitem__, at))
 
 
 def vocabulary_size(piece_model: bytes) -> int:
@@ -146,8 +141,8 @@ def align_texts(docs: DataFrame, tokenizer_json: str, piece_model: bytes, id_col
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer_json, piece_model))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _aligner(*shared.value)
-        for batch in slices(batches, "text", limit=4 * SLICE_BYTES):
+        aligner = worker_tool(Aligner, *shared.value)
+        for batch in slices(batches, "text", limit=4 * SLICE_BYTES, tool=aligner):
             sizes, groups, links = zip(*aligner.align(batch["text"].to_pylist()))
             n_links = np.array([len(x) // 8 for x in links])
             text, link = np.repeat(np.arange(len(batch)), n_links), np.frombuffer(b"".join(links), np.int64)
