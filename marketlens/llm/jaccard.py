@@ -24,7 +24,12 @@ from marketlens.llm.texts import shingle_spans, slices, span_hashes, words
 SKETCH = [f"sketch{i}" for i in range(4)]
 
 #: Shingles are counted in this many hashed buckets: a table of this size, not of the corpus's, orders them.
-COUNT_BUCKETS = 1 << 18
+#: A shingle stands out from its bucket if about as many documents hold it as hold the bucket's others. Both grow
+#: with the corpus, so passages that a fixed share of all documents hold are told from rare text at any size.
+COUNT_BUCKETS = 1 << 22
+
+#: The counts of this many buckets are added up in one row.
+COUNTS_IN_ROW = 1 << 12
 
 
 def _sets(texts: pa.Array, size: int, counts: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
@@ -37,7 +42,7 @@ def _sets(texts: pa.Array, size: int, counts: np.ndarray | None) -> tuple[np.nda
     starts, ends, text = shingle_spans(found, size)
     keys = span_hashes(found.hashes, starts, ends)
     if counts is not None:
-        keys = (counts[(keys % np.uint64(len(counts))).astype(np.int64)] << np.uint64(55)) | (keys >> np.uint64(9))
+        keys = (counts[(keys % np.uint64(len(counts))).astype(np.int64)].astype(np.uint64) << np.uint64(55)) | (keys >> np.uint64(9))
     order = np.lexsort((keys, text))
     keys, text = keys[order], text[order]
     new = np.r_[True, (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])][:len(keys)]
@@ -69,17 +74,29 @@ def _list_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def _shingle_frequencies(docs: DataFrame, size: int) -> np.ndarray:
     """For each bucket of shingles, the logarithm of its number of documents, in quarter steps."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNT_BUCKETS, np.int64)
+        total = np.zeros(COUNT_BUCKETS, np.uint32)
         for batch in slices(batches, "text"):
             keys, _ = _sets(batch["text"], size, None)
-            total += np.bincount((keys % np.uint64(COUNT_BUCKETS)).astype(np.int64), minlength=COUNT_BUCKETS)
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["bucket", "n"])
-
-    counts = docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(COUNT_BUCKETS, np.uint64)
-    out[counts["bucket"].to_numpy()] = np.minimum(4 * np.log2(1 + counts["n"].to_numpy()), 255).astype(np.uint64)
-    return out
+            np.add.at(total, (keys % np.uint64(COUNT_BUCKETS)).astype(np.int64), np.uint32(1))
+        rows = total.reshape(-1, COUNTS_IN_ROW)
+        most = rows.max(axis=1)
+        some = np.flatnonzero(most)
+        packed = [rows[i].astype(np.min_scalar_type(most[i])).tobytes() for i in some]
+        yield pa.RecordBatch.from_arrays([pa.array(some, pa.int64()), pa.array(packed, pa.binary())], ["row", "counts"])
+
+    def add(rows: pa.Table) -> pa.Table:
+        total = np.zeros(COUNTS_IN_ROW, np.int64)
+        for packed in rows["counts"]:
+            counts = packed.as_py()
+            total += np.frombuffer(counts, f"u{len(counts) // COUNTS_IN_ROW}")
+        steps = np.minimum(4 * np.log2(1 + total), 255).astype(np.uint8)
+        return pa.table({"row": rows["row"][:1], "steps": pa.array([steps.tobytes()], pa.binary())})
+
+    counted = docs.select("text").mapInArrow(count, "row long, counts binary").groupBy("row").applyInArrow(add, "row long, steps binary").toArrow()
+    out = np.zeros((COUNT_BUCKETS // COUNTS_IN_ROW, COUNTS_IN_ROW), np.uint8)
+    for row, steps in zip(counted["row"].to_pylist(), counted["steps"].to_pylist(), strict=True):
+        out[row] = np.frombuffer(steps, np.uint8)
+    return out.ravel()
 
 
 def _may_match(n1: str, pos1: str, n2: str, pos2: str, percent: int) -> Column:

@@ -14,6 +14,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import functions as F
 
 from marketlens.llm import contamination, encoding, jaccard, language, licences, quality, suffixes, texts, warc, wrappers
 from marketlens.llm.graph import connected_components
@@ -79,6 +80,15 @@ def test_smallest_similar_sets_of_five_words_are_linked(spark):
     assert found == _all_pairs(texts, 5, 80) == {0: (3, 0), 1: (4, 1), 2: (5, 1)}
 
 
+def test_passages_of_few_documents_rank_after_text_of_one_in_two_million_words(spark):
+    passage = " ".join(_prose(52, 100))
+    text = F.concat_ws(" ", F.expr("transform(sequence(1, 1000), k -> concat(id, '-', k))"), F.when(F.col("id") < 4, F.lit(passage)))
+    docs = spark.range(2000).select(text.alias("text"))
+    steps = jaccard._shingle_frequencies(docs, 3)
+    shared, own = (jaccard._sets(pa.array([t]), 3, steps)[0] >> np.uint64(55) for t in (passage, " ".join(f"9-{k}" for k in range(1, 1001))))
+    assert np.mean(shared > np.percentile(own, 95)) > 0.9
+
+
 def test_repeated_passages_and_their_removal(spark):
     passage, own = _prose(2, 70), [_prose(10 + i, 40) for i in range(4)]
     texts = [*ODD, *(" ".join([*w, *passage, *w[::-1]]) for w in own[:3]), " ".join(own[3] + passage[:40])]
